@@ -102,3 +102,114 @@ def multi_item_relations(spark: SparkSession, base_dir: str) -> DataFrame:
 def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     """Products that appear in any multi-item relation, and how many."""
     return M.rule_coverage(multi_item_relations(spark, base_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+#
+# DuckDB statements over views named after the tables, stating what each
+# job returns. Itemsets are found by brute force: every subset of each
+# basket's frequent items is listed and counted, which is exact because
+# every item of a frequent itemset is itself frequent.
+
+
+def itemset_ctes(min_support: float, lines_sql: str = "SELECT DISTINCT order_id, product_id AS item FROM order_lines") -> str:
+    """WITH-clause bodies defining ``n``, ``itemsets`` and ``rules``."""
+    return f"""
+lines AS ({lines_sql}),
+n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines),
+frequent_items AS (
+  SELECT item FROM lines GROUP BY item HAVING count(*) / (SELECT n FROM n) >= {min_support!r}),
+frequent_lines AS (SELECT order_id, item FROM lines JOIN frequent_items USING (item)),
+subsets AS (
+  SELECT order_id, [item] AS items, item AS last FROM frequent_lines
+  UNION ALL
+  SELECT s.order_id, list_append(s.items, f.item), f.item
+  FROM subsets s JOIN frequent_lines f ON f.order_id = s.order_id AND f.item > s.last),
+itemsets AS (
+  SELECT items, count(*)::BIGINT AS freq, count(*) / (SELECT n FROM n) AS support
+  FROM subsets GROUP BY items HAVING count(*) / (SELECT n FROM n) >= {min_support!r}),
+masks AS (
+  SELECT items, support, unnest(range(1, (1 << len(items))::BIGINT)) AS mask FROM itemsets),
+splits AS (
+  SELECT items, support,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS antecedent,
+         list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS consequent
+  FROM masks),
+rules AS (
+  SELECT s.items, s.antecedent, s.consequent, s.support,
+         coalesce(a.support, 1.0) AS antecedent_support, c.support AS consequent_support,
+         s.support / coalesce(a.support, 1.0) AS confidence,
+         s.support / coalesce(a.support, 1.0) / c.support AS lift
+  FROM splits s LEFT JOIN itemsets a ON a.items = s.antecedent
+  JOIN itemsets c ON c.items = s.consequent)"""
+
+
+BASKETS_SQL = """
+SELECT order_id, list(DISTINCT product_id ORDER BY product_id) AS items
+FROM order_lines GROUP BY order_id"""
+
+ITEM_SUPPORTS_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+     n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines)
+SELECT product_id, count(*)::BIGINT AS freq, count(*) / (SELECT n FROM n) AS support
+FROM lines GROUP BY product_id"""
+
+ENCODE_BASKETS_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+     vocab AS (SELECT product_id, (row_number() OVER (ORDER BY product_id) - 1)::INT AS idx
+               FROM (SELECT DISTINCT product_id FROM lines))
+SELECT order_id, (SELECT count(*) FROM vocab)::INT AS size, list(idx ORDER BY idx) AS indices
+FROM lines JOIN vocab USING (product_id) GROUP BY order_id"""
+
+FREQUENT_ITEMSETS_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+SELECT items, freq, support FROM itemsets"""
+
+ASSOCIATION_RULES_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+SELECT antecedent, consequent, support, confidence, lift FROM rules"""
+
+FILTER_RULES_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+SELECT antecedent, consequent, support, confidence, lift FROM rules
+WHERE confidence >= 0.5 AND lift >= 1.0"""
+
+RULE_METRICS_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+SELECT antecedent, consequent, antecedent_support, consequent_support, support, confidence, lift,
+       support - antecedent_support * consequent_support AS leverage,
+       CASE WHEN confidence = 1.0 THEN NULL ELSE (1 - consequent_support) / (1 - confidence) END AS conviction
+FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001"""
+
+POSITIVE_RULES_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+SELECT antecedent, consequent, support, confidence, lift
+FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001 AND lift > 1.0"""
+
+ITEM_AFFINITY_SQL = f"""
+WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)},
+kept AS (SELECT * FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001 AND lift > 1.0),
+sides AS (SELECT unnest(antecedent) AS item, consequent, confidence FROM kept),
+pairs AS (SELECT item, unnest(consequent) AS related_item, confidence FROM sides)
+SELECT item, related_item, max(confidence) AS confidence FROM pairs GROUP BY item, related_item"""
+
+
+def relations_sql(min_support: float, min_confidence: float, min_items: int = 1) -> str:
+    return f"""
+WITH RECURSIVE {itemset_ctes(min_support)}
+SELECT items, support,
+       list(struct_pack(items_base := antecedent, items_add := consequent,
+                        confidence := confidence, lift := lift)
+            ORDER BY len(antecedent), antecedent) AS ordered_statistics
+FROM rules WHERE confidence >= {min_confidence!r} AND lift >= 0.0 AND len(items) >= {min_items}
+GROUP BY items, support"""
+
+
+MINE_RELATIONS_SQL = relations_sql(REPORT_MIN_SUPPORT, RELATION_MIN_CONFIDENCE)
+
+MULTI_ITEM_RELATIONS_SQL = relations_sql(REPORT_MIN_SUPPORT, RELATION_MIN_CONFIDENCE, 2)
+
+RULE_COVERAGE_SQL = f"""
+WITH relations AS ({MULTI_ITEM_RELATIONS_SQL}),
+     items AS (SELECT DISTINCT unnest(items) AS item FROM relations)
+SELECT count(item)::BIGINT AS n_items, coalesce(list(item ORDER BY item), []) AS items FROM items"""
