@@ -114,6 +114,8 @@ def frequent_itemsets(
         items_long = basket_df.select("order_id", F.explode("items").alias("item"))
         out = _pair_itemsets(items_long, min_count, n_baskets, cap)
     else:
+        if min_count == 1:
+            _check_single_basket_threshold(basket_df, min_support, n_baskets)
         fp = FPGrowth(
             itemsCol="items",
             minSupport=(min_count - 0.5) / n_baskets,
@@ -132,6 +134,25 @@ def frequent_itemsets(
     return out.select("items", F.col("freq").cast("long").alias("freq"), "support")
 
 
+# Above this many itemsets a single-basket threshold is refused (see below).
+MAX_SINGLE_BASKET_ITEMSETS = 10**8
+
+
+def _check_single_basket_threshold(basket_df: DataFrame, min_support: float, n_baskets: int) -> None:
+    """Refuse a threshold of one basket when the largest basket alone exceeds the bound.
+
+    With a threshold of one basket every subset of every basket is frequent,
+    so the answer holds at least ``2^m - 1`` itemsets for a largest basket
+    of m items. Rather than run out of memory, the miner stops and says so.
+    """
+    largest = basket_df.agg(F.max(F.size("items"))).first()[0] or 0
+    if largest >= 64 or (1 << largest) - 1 > MAX_SINGLE_BASKET_ITEMSETS:
+        raise ValueError(
+            f"min_support {min_support} is a single basket of {n_baskets}; the largest basket "
+            f"({largest} items) alone would give 2^{largest} - 1 itemsets. Raise min_support or set max_length."
+        )
+
+
 def itemset_splits(itemsets: DataFrame) -> DataFrame:
     """All ``2^n - 1`` splits of each itemset into antecedent and consequent.
 

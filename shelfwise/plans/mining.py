@@ -107,41 +107,59 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over views named after the tables, stating what each
-# job returns. Itemsets are found by brute force: every subset of each
-# basket's frequent items is listed and counted, which is exact because
-# every item of a frequent itemset is itself frequent.
+# job returns. Itemsets are found level by level (Apriori): the frequent
+# k-itemsets held by each basket are extended by a larger frequent item of
+# the same basket and counted. The statements stop at SQL_LEVELS items; a
+# result with no itemset of that size is therefore complete.
 
+SQL_LEVELS = 12
+PRODUCT_LINES_SQL = "SELECT DISTINCT order_id, product_id AS item FROM order_lines"
 
-def itemset_ctes(min_support: float, lines_sql: str = "SELECT DISTINCT order_id, product_id AS item FROM order_lines") -> str:
+
+def itemset_ctes(min_support: float, lines_sql: str = PRODUCT_LINES_SQL, levels: int = SQL_LEVELS) -> str:
     """WITH-clause bodies defining ``n``, ``itemsets`` and ``rules``."""
-    return f"""
-lines AS ({lines_sql}),
-n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines),
-frequent_items AS (
-  SELECT item FROM lines GROUP BY item HAVING count(*) / (SELECT n FROM n) >= {min_support!r}),
-frequent_lines AS (SELECT order_id, item FROM lines JOIN frequent_items USING (item)),
-subsets AS (
-  SELECT order_id, [item] AS items, item AS last FROM frequent_lines
-  UNION ALL
-  SELECT s.order_id, list_append(s.items, f.item), f.item
-  FROM subsets s JOIN frequent_lines f ON f.order_id = s.order_id AND f.item > s.last),
-itemsets AS (
-  SELECT items, count(*)::BIGINT AS freq, count(*) / (SELECT n FROM n) AS support
-  FROM subsets GROUP BY items HAVING count(*) / (SELECT n FROM n) >= {min_support!r}),
-masks AS (
-  SELECT items, support, unnest(range(1, (1 << len(items))::BIGINT)) AS mask FROM itemsets),
-splits AS (
+    s = repr(min_support)
+    parts = [
+        f"lines AS ({lines_sql})",
+        "n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines)",
+        f"""f1 AS (SELECT [item] AS items, count(*)::BIGINT AS freq FROM lines GROUP BY item
+           HAVING count(*) / (SELECT n FROM n) >= {s})""",
+        "frequent_lines AS (SELECT l.order_id, l.item FROM lines l JOIN f1 ON f1.items = [l.item])",
+        "o1 AS (SELECT order_id, [item] AS items, item AS last FROM frequent_lines)",
+    ]
+    for k in range(2, levels + 1):
+        parts.append(
+            f"""c{k} AS (SELECT o.order_id, list_append(o.items, l.item) AS items, l.item AS last
+           FROM o{k - 1} o JOIN frequent_lines l ON l.order_id = o.order_id AND l.item > o.last)"""
+        )
+        parts.append(
+            f"""f{k} AS (SELECT items, count(*)::BIGINT AS freq FROM c{k} GROUP BY items
+           HAVING count(*) / (SELECT n FROM n) >= {s})"""
+        )
+        parts.append(f"o{k} AS (SELECT c.* FROM c{k} c SEMI JOIN f{k} USING (items))")
+    union = " UNION ALL ".join(f"SELECT items, freq FROM f{k}" for k in range(1, levels + 1))
+    parts.append(f"itemsets AS (SELECT items, freq, freq / (SELECT n FROM n) AS support FROM ({union}))")
+    parts.append(
+        """masks AS (
+  SELECT items, support, unnest(range(1, (1 << len(items))::BIGINT)) AS mask FROM itemsets)"""
+    )
+    parts.append(
+        """splits AS (
   SELECT items, support,
          list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 0) AS antecedent,
          list_filter(items, lambda x, i: ((mask >> (i - 1)) & 1) = 1) AS consequent
-  FROM masks),
-rules AS (
+  FROM masks)"""
+    )
+    parts.append(
+        """rules AS (
   SELECT s.items, s.antecedent, s.consequent, s.support,
          coalesce(a.support, 1.0) AS antecedent_support, c.support AS consequent_support,
          s.support / coalesce(a.support, 1.0) AS confidence,
          s.support / coalesce(a.support, 1.0) / c.support AS lift
   FROM splits s LEFT JOIN itemsets a ON a.items = s.antecedent
   JOIN itemsets c ON c.items = s.consequent)"""
+    )
+    return ",\n".join(parts)
 
 
 BASKETS_SQL = """
@@ -162,32 +180,32 @@ SELECT order_id, (SELECT count(*) FROM vocab)::INT AS size, list(idx ORDER BY id
 FROM lines JOIN vocab USING (product_id) GROUP BY order_id"""
 
 FREQUENT_ITEMSETS_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)}
 SELECT items, freq, support FROM itemsets"""
 
 ASSOCIATION_RULES_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)}
 SELECT antecedent, consequent, support, confidence, lift FROM rules"""
 
 FILTER_RULES_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)}
 SELECT antecedent, consequent, support, confidence, lift FROM rules
 WHERE confidence >= 0.5 AND lift >= 1.0"""
 
 RULE_METRICS_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)}
 SELECT antecedent, consequent, antecedent_support, consequent_support, support, confidence, lift,
        support - antecedent_support * consequent_support AS leverage,
        CASE WHEN confidence = 1.0 THEN NULL ELSE (1 - consequent_support) / (1 - confidence) END AS conviction
 FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001"""
 
 POSITIVE_RULES_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)}
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)}
 SELECT antecedent, consequent, support, confidence, lift
 FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001 AND lift > 1.0"""
 
 ITEM_AFFINITY_SQL = f"""
-WITH RECURSIVE {itemset_ctes(REPORT_MIN_SUPPORT)},
+WITH {itemset_ctes(REPORT_MIN_SUPPORT)},
 kept AS (SELECT * FROM rules WHERE len(antecedent) > 0 AND confidence >= 0.001 AND lift > 1.0),
 sides AS (SELECT unnest(antecedent) AS item, consequent, confidence FROM kept),
 pairs AS (SELECT item, unnest(consequent) AS related_item, confidence FROM sides)
@@ -196,7 +214,7 @@ SELECT item, related_item, max(confidence) AS confidence FROM pairs GROUP BY ite
 
 def relations_sql(min_support: float, min_confidence: float, min_items: int = 1) -> str:
     return f"""
-WITH RECURSIVE {itemset_ctes(min_support)}
+WITH {itemset_ctes(min_support)}
 SELECT items, support,
        list(struct_pack(items_base := antecedent, items_add := consequent,
                         confidence := confidence, lift := lift)

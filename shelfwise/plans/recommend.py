@@ -16,6 +16,8 @@ from shelfwise.operators import mining as M
 from shelfwise.operators import recommend as Rec
 from shelfwise.operators import segments as S
 from shelfwise.plans import segments as PS
+from shelfwise.plans.mining import itemset_ctes
+from shelfwise.plans.segments import READ_USER_SEGMENTS_SQL, SEGMENT_BESTSELLERS_SQL, TOP_PRODUCTS_SQL
 from shelfwise.session import fresh_folder, output_root
 from shelfwise.sources import files as Files
 from shelfwise.sources import model_store as Store
@@ -46,8 +48,10 @@ def _known_lines(t: ShopTables) -> DataFrame:
 
 def multi_item_rules(basket_df: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules of itemsets of two or more items, confidence at least ``min_confidence``."""
-    itemsets = M.frequent_itemsets(basket_df, min_support).where(F.size("items") >= 2)
-    rules = M.association_rules(itemsets).where(F.col("confidence") >= min_confidence)
+    itemsets = M.frequent_itemsets(basket_df, min_support)
+    rules = M.association_rules(itemsets).where(
+        (F.size("items") >= 2) & (F.col("confidence") >= min_confidence)
+    )
     return rules.select(*RULE_TABLE)
 
 
@@ -221,3 +225,147 @@ def popularity_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
     folder = fresh_folder(spark, "popular_products")
     top.write.mode("errorifexists").parquet(folder)
     return spark.read.parquet(folder).select("rank", "product_id", "purchase_count")
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+KNOWN_PRODUCT_LINES_SQL = """
+SELECT DISTINCT l.order_id, l.product_id AS item
+FROM order_lines l JOIN products p USING (product_id) JOIN aisles a ON a.aisle_id = p.aisle_id"""
+
+KNOWN_AISLE_LINES_SQL = """
+SELECT DISTINCT l.order_id, p.aisle_id AS item
+FROM order_lines l JOIN products p USING (product_id) JOIN aisles a ON a.aisle_id = p.aisle_id"""
+
+BASKET_COMPLETION_JOB_SQL = f"""
+WITH {itemset_ctes(COMPLETION_MIN_SUPPORT, KNOWN_PRODUCT_LINES_SQL)}
+SELECT items, antecedent, consequent, support, confidence, lift FROM rules
+WHERE len(items) >= 2 AND confidence >= {COMPLETION_MIN_CONFIDENCE!r}"""
+
+AISLE_BASKET_RULES_SQL = f"""
+WITH {itemset_ctes(AISLE_MIN_SUPPORT, KNOWN_AISLE_LINES_SQL)}
+SELECT items, antecedent, consequent, support, confidence, lift FROM rules
+WHERE len(items) >= 2 AND confidence >= {AISLE_MIN_CONFIDENCE!r}"""
+
+ITEM_TO_ITEM_EDGES_SQL = f"""
+WITH lines AS (
+  SELECT DISTINCT l.order_id, l.product_id AS item
+  FROM order_lines l JOIN products p USING (product_id) WHERE l.eval_set = 'train'),
+n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines),
+singles AS (SELECT item, count(*) / (SELECT n FROM n) AS support FROM lines GROUP BY item),
+pairs AS (
+  SELECT a.item AS a, b.item AS b, count(*) / (SELECT n FROM n) AS support
+  FROM lines a JOIN lines b ON a.order_id = b.order_id AND a.item < b.item
+  GROUP BY a.item, b.item HAVING count(*) / (SELECT n FROM n) >= {PAIR_MIN_SUPPORT!r}),
+directed AS (
+  SELECT a AS item, b AS related_item, support FROM pairs
+  UNION ALL SELECT b AS item, a AS related_item, support FROM pairs),
+rules AS (
+  SELECT d.item, d.related_item, d.support / si.support AS confidence,
+         d.support / si.support / sr.support AS lift
+  FROM directed d JOIN singles si ON si.item = d.item JOIN singles sr ON sr.item = d.related_item)
+SELECT item, related_item, confidence FROM rules
+WHERE confidence >= {PAIR_MIN_CONFIDENCE!r} AND lift > 1.0"""
+
+CART_ITEMS_SQL = """
+SELECT user_id, position, product_id FROM (
+  SELECT user_id, (generate_subscripts(keys, 1) - 1)::INT AS position, unnest(keys) AS key
+  FROM (SELECT user_id, json_keys(cart) AS keys FROM cart_cookies
+        WHERE CASE WHEN json_valid(cart) THEN json_type(cart) = 'OBJECT' ELSE false END))
+CROSS JOIN LATERAL (SELECT TRY_CAST(trim(key) AS BIGINT) AS product_id)
+WHERE regexp_full_match(trim(key), '[0-9]+')"""
+
+CART_RECOMMENDATIONS_SQL = f"""
+WITH edges AS ({ITEM_TO_ITEM_EDGES_SQL}),
+cart AS (SELECT DISTINCT user_id, product_id FROM ({CART_ITEMS_SQL})),
+cands AS (
+  SELECT c.user_id, e.related_item AS product_id, max(e.confidence) AS confidence
+  FROM cart c JOIN edges e ON e.item = c.product_id GROUP BY c.user_id, e.related_item),
+known AS (
+  SELECT c.*, p.product_name, p.aisle_id, d.department
+  FROM cands c JOIN products p USING (product_id) JOIN departments d ON d.department_id = p.department_id),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY user_id ORDER BY product_id DESC)::INT AS rank FROM known)
+SELECT user_id, product_id, confidence, rank, product_name, aisle_id, department FROM ranked WHERE rank <= 100"""
+
+ITEMSET_SUPPORT_SQL = f"""
+WITH lines AS (SELECT DISTINCT order_id, product_id FROM order_lines),
+n AS (SELECT count(DISTINCT order_id)::DOUBLE AS n FROM lines),
+cart AS (SELECT DISTINCT user_id, product_id FROM ({CART_ITEMS_SQL})),
+sets AS (
+  SELECT c.user_id, coalesce(list(DISTINCT i.product_id ORDER BY i.product_id)
+                               FILTER (WHERE i.product_id IS NOT NULL), []) AS items
+  FROM cart_cookies c LEFT JOIN cart i USING (user_id) GROUP BY c.user_id),
+members AS (SELECT user_id, unnest(items) AS product_id, len(items) AS k FROM sets),
+hits AS (
+  SELECT m.user_id, l.order_id FROM members m JOIN lines l USING (product_id)
+  GROUP BY m.user_id, l.order_id HAVING count(*) = any_value(m.k)),
+counts AS (SELECT user_id, count(*) AS c FROM hits GROUP BY user_id)
+SELECT s.user_id, s.items,
+       CASE WHEN len(s.items) = 0 THEN 1.0 ELSE coalesce(c.c, 0) / (SELECT n FROM n) END AS support
+FROM sets s LEFT JOIN counts c USING (user_id)"""
+
+_FIRING_RULES = f"""
+{itemset_ctes(SUGGEST_MIN_SUPPORT)},
+relation_rules AS (
+  SELECT items, antecedent, consequent, confidence FROM rules
+  WHERE len(items) >= 2 AND confidence >= {SUGGEST_MIN_CONFIDENCE!r} AND lift >= 0.0),
+firing AS (SELECT * FROM relation_rules WHERE confidence >= {FIRE_MIN_CONFIDENCE!r})"""
+
+COMPLETE_BASKETS_SQL = f"""
+WITH {_FIRING_RULES},
+train AS (SELECT order_id, list(DISTINCT product_id) AS basket FROM order_lines
+          WHERE eval_set = 'train' GROUP BY order_id),
+fired AS (
+  SELECT t.order_id, f.consequent, t.basket FROM train t JOIN firing f
+  ON list_has_all(t.basket, f.antecedent) AND list_has_any(t.basket, f.items)),
+added AS (SELECT order_id, unnest(list_filter(consequent, lambda x: NOT list_contains(basket, x))) AS product_id
+          FROM fired)
+SELECT DISTINCT order_id, product_id FROM added"""
+
+COMPLETION_SWEEP_SQL = f"""
+WITH {_FIRING_RULES},
+items AS (SELECT DISTINCT unnest(items) AS item FROM relation_rules),
+baskets AS (
+  SELECT [item] AS basket FROM items
+  UNION ALL SELECT [a.item, b.item] FROM items a JOIN items b ON a.item < b.item),
+fired AS (
+  SELECT b.basket, f.consequent FROM baskets b JOIN firing f
+  ON list_has_all(b.basket, f.antecedent) AND list_has_any(b.basket, f.items)),
+added AS (SELECT basket, unnest(list_filter(consequent, lambda x: NOT list_contains(basket, x))) AS product_id
+          FROM fired)
+SELECT basket, list(DISTINCT product_id ORDER BY product_id) AS predicted FROM added GROUP BY basket"""
+
+USER_RECOMMENDATIONS_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL}), best AS ({SEGMENT_BESTSELLERS_SQL}),
+users AS (SELECT c.user_id, coalesce(s.cluster, 0)::INT AS cluster FROM cart_cookies c LEFT JOIN seg s USING (user_id)),
+picked AS (
+  SELECT u.user_id, u.cluster, b.product_id,
+         row_number() OVER (PARTITION BY u.user_id
+                            ORDER BY md5('42:' || u.user_id::VARCHAR || ':' || b.product_id::VARCHAR), b.product_id) AS r
+  FROM users u JOIN best b USING (cluster)),
+known AS (
+  SELECT p.user_id, p.cluster, p.product_id, pr.product_name, pr.aisle_id, d.department
+  FROM picked p JOIN products pr USING (product_id) JOIN departments d ON d.department_id = pr.department_id
+  WHERE p.r <= 20)
+SELECT user_id, cluster, row_number() OVER (PARTITION BY user_id ORDER BY product_id DESC)::INT AS rank,
+       product_id, product_name, aisle_id, department
+FROM known"""
+
+VISITOR_RECOMMENDATIONS_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL}), best AS ({SEGMENT_BESTSELLERS_SQL}), top AS ({TOP_PRODUCTS_SQL}),
+v AS (SELECT visit_id, user_id, coalesce(s.cluster, 0)::INT AS cluster FROM visits LEFT JOIN seg s USING (user_id)),
+cands AS (
+  SELECT v.visit_id, b.product_id FROM v JOIN best b ON v.user_id IS NOT NULL AND b.cluster = v.cluster
+  UNION ALL
+  SELECT v.visit_id, t.product_id FROM v JOIN top t ON v.user_id IS NULL),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY visit_id
+                               ORDER BY md5('42:' || visit_id::VARCHAR || ':' || product_id::VARCHAR), product_id) AS r
+  FROM cands)
+SELECT r.visit_id, r.product_id, p.product_name
+FROM ranked r JOIN products p USING (product_id) JOIN departments d ON d.department_id = p.department_id
+WHERE r.r <= 4"""
+
+SEGMENT_MODEL_BUNDLE_SQL = SEGMENT_BESTSELLERS_SQL
+POPULARITY_LIST_JOB_SQL = TOP_PRODUCTS_SQL

@@ -119,3 +119,95 @@ def sample_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three seeded visits per signed-in user."""
     visits = ShopTables(spark, base_dir).visits.where(F.col("user_id").isNotNull())
     return R.sample_per_key(visits.select("user_id", "visit_id"), ["user_id"], "visit_id", n=3, seed=SEED)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+_FACTS = """
+facts AS (
+  SELECT l.order_id, l.product_id, o.user_id, o.order_number
+  FROM (SELECT DISTINCT order_id, product_id FROM order_lines) l JOIN shop_orders o USING (order_id))"""
+
+USER_PURCHASE_FEATURES_SQL = f"""
+WITH {_FACTS}
+SELECT user_id, max(order_number)::BIGINT AS total_orders, count(*)::BIGINT AS total_products,
+       count(DISTINCT product_id)::BIGINT AS total_unique_products,
+       count(*)::DOUBLE / count(DISTINCT product_id) AS avg_products_per_order
+FROM facts GROUP BY user_id"""
+
+USER_CADENCE_FEATURES_SQL = """
+SELECT user_id,
+       avg(CASE WHEN isnan(days_since_prior_order) THEN NULL ELSE days_since_prior_order END)
+         AS avg_days_since_prior,
+       avg(order_dow::DOUBLE) AS avg_order_dow
+FROM shop_orders GROUP BY user_id"""
+
+USER_FEATURES_SQL = f"""
+WITH purchase AS ({USER_PURCHASE_FEATURES_SQL}), cadence AS ({USER_CADENCE_FEATURES_SQL})
+SELECT user_id, total_orders, total_products, total_unique_products, avg_products_per_order,
+       coalesce(avg_days_since_prior, 0.0) AS avg_days_since_prior,
+       coalesce(avg_order_dow, 0.0) AS avg_order_dow
+FROM purchase JOIN cadence USING (user_id)"""
+
+
+def _z(col: str) -> str:
+    return (
+        f"CASE WHEN stddev_pop({col}) OVER () = 0 THEN 0.0 "
+        f"ELSE ({col} - avg({col}) OVER ()) / stddev_pop({col}) OVER () END AS {col}"
+    )
+
+
+STANDARDIZE_FEATURES_SQL = f"""
+WITH f AS ({USER_FEATURES_SQL})
+SELECT user_id, {", ".join(_z(c) for c in ["total_orders", "total_products", "total_unique_products",
+                                          "avg_products_per_order", "avg_days_since_prior", "avg_order_dow"])}
+FROM f"""
+
+READ_USER_SEGMENTS_SQL = """
+SELECT trim(user_id)::BIGINT AS user_id, arg_max(trim(cluster)::INT, line_no) AS cluster
+FROM cluster_exports
+WHERE regexp_full_match(trim(user_id), '[+-]?[0-9]+') AND regexp_full_match(trim(cluster), '[+-]?[0-9]+')
+GROUP BY trim(user_id)::BIGINT"""
+
+LOOKUP_SEGMENT_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL})
+SELECT v.user_id, coalesce(s.cluster, 0)::INT AS cluster
+FROM (SELECT DISTINCT user_id FROM visits WHERE user_id IS NOT NULL) v LEFT JOIN seg s USING (user_id)"""
+
+USER_PROFILE_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL}), f AS ({USER_FEATURES_SQL})
+SELECT f.*, s.cluster
+FROM (SELECT DISTINCT user_id FROM visits WHERE user_id IS NOT NULL) v
+JOIN f USING (user_id) LEFT JOIN seg s USING (user_id)"""
+
+SEGMENT_FACTS_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL}), {_FACTS}
+SELECT f.order_id, f.product_id, f.user_id, s.cluster FROM facts f JOIN seg s USING (user_id)"""
+
+SEGMENT_PRODUCT_COUNTS_SQL = f"""
+WITH sf AS ({SEGMENT_FACTS_SQL})
+SELECT cluster, product_id, count(*)::BIGINT AS purchase_count FROM sf GROUP BY cluster, product_id"""
+
+SEGMENT_BESTSELLERS_SQL = f"""
+WITH c AS ({SEGMENT_PRODUCT_COUNTS_SQL}),
+r AS (SELECT *, row_number() OVER (PARTITION BY cluster ORDER BY purchase_count DESC, product_id)::INT AS rank
+      FROM c)
+SELECT cluster, rank, product_id, purchase_count FROM r WHERE rank <= 20"""
+
+PRODUCT_FREQUENCY_SQL = """
+SELECT product_id, count(*)::BIGINT AS purchase_count
+FROM (SELECT DISTINCT order_id, product_id FROM order_lines) GROUP BY product_id"""
+
+TOP_PRODUCTS_SQL = f"""
+WITH f AS ({PRODUCT_FREQUENCY_SQL}),
+r AS (SELECT *, row_number() OVER (ORDER BY purchase_count DESC, product_id)::INT AS rank FROM f)
+SELECT rank, product_id, purchase_count FROM r WHERE rank <= 1000"""
+
+SAMPLE_PER_KEY_SQL = """
+WITH h AS (
+  SELECT user_id, visit_id,
+         row_number() OVER (PARTITION BY user_id
+                            ORDER BY md5('42:' || user_id::VARCHAR || ':' || visit_id::VARCHAR), visit_id) AS r
+  FROM visits WHERE user_id IS NOT NULL)
+SELECT user_id, visit_id FROM h WHERE r <= 3"""

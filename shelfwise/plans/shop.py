@@ -111,3 +111,93 @@ def product_cards(spark: SparkSession, base_dir: str) -> DataFrame:
 def explode_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Stored cart cookies as one row per item."""
     return C.explode_carts(ShopTables(spark, base_dir).cart_cookies)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+UNION_ORDER_LINES_SQL = """
+SELECT * FROM order_lines WHERE eval_set = 'prior'
+UNION ALL
+SELECT * FROM order_lines WHERE eval_set = 'train'"""
+
+ENRICH_LINES_SQL = """
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, l.eval_set,
+       p.product_name, p.aisle_id, p.department_id, a.aisle
+FROM order_lines l JOIN products p USING (product_id) JOIN aisles a ON a.aisle_id = p.aisle_id"""
+
+NAMED_BASKETS_SQL = """
+SELECT l.order_id, list(p.product_name ORDER BY l.add_to_cart_order, l.product_id) AS names
+FROM (SELECT DISTINCT * FROM order_lines) l LEFT JOIN products p USING (product_id)
+GROUP BY l.order_id"""
+
+ORDER_FACTS_SQL = """
+SELECT l.order_id, l.product_id, l.add_to_cart_order, l.reordered, l.eval_set,
+       o.user_id, o.order_number, o.order_dow, o.order_hour_of_day,
+       CASE WHEN isnan(o.days_since_prior_order) THEN NULL
+            ELSE o.days_since_prior_order::INT END AS days_since_prior_order
+FROM (SELECT DISTINCT * FROM order_lines) l JOIN shop_orders o USING (order_id)"""
+
+FILTER_PRODUCTS_SQL = f"""
+SELECT * FROM products
+WHERE aisle_id = {EXAMPLE_AISLE}
+  AND product_id IN (SELECT product_id FROM cart_events WHERE product_id IS NOT NULL)"""
+
+PRODUCT_LISTING_SQL = """
+WITH catalog AS (
+  SELECT p.aisle_id, p.product_id, p.product_name, a.aisle, d.department,
+         row_number() OVER (PARTITION BY p.aisle_id ORDER BY p.product_id DESC)::INT AS position
+  FROM products p JOIN aisles a ON a.aisle_id = p.aisle_id
+  JOIN departments d ON d.department_id = p.department_id)
+SELECT aisle_id, position, product_id, product_name, aisle, department
+FROM catalog WHERE position <= 10"""
+
+LIST_AISLES_SQL = """
+SELECT row_number() OVER (ORDER BY aisle_id DESC)::INT AS position, aisle_id, aisle FROM aisles"""
+
+LIST_DEPARTMENTS_SQL = """
+SELECT row_number() OVER (ORDER BY department_id DESC)::INT AS position, department_id, department
+FROM departments"""
+
+PAGINATE_SQL = """
+SELECT (row_number() OVER (ORDER BY product_id DESC) + 20)::INT AS position, *
+FROM (SELECT * FROM products ORDER BY product_id DESC LIMIT 10 OFFSET 20)"""
+
+PAGE_INFO_SQL = """
+WITH counts AS (
+  SELECT a.aisle_id, count(p.product_id)::BIGINT AS total_records
+  FROM aisles a LEFT JOIN products p ON p.aisle_id = a.aisle_id GROUP BY a.aisle_id)
+SELECT aisle_id, total_records, 2 AS current_page, ceil(total_records / 10)::BIGINT AS total_pages,
+       CASE WHEN 2 < ceil(total_records / 10) THEN 3 END::INT AS next_page, 1 AS prev_page
+FROM counts"""
+
+ORDER_LINE_DETAILS_SQL = """
+SELECT DISTINCT l.order_id, l.product_id, p.product_name, p.aisle_id, d.department, l.add_to_cart_order
+FROM order_lines l JOIN products p USING (product_id)
+JOIN departments d ON d.department_id = p.department_id
+WHERE l.order_id IN (SELECT order_id FROM shop_orders WHERE eval_set = 'train')"""
+
+ORDER_HISTORY_SQL = """
+WITH paged AS (
+  SELECT user_id, order_id, order_dow, order_hour_of_day,
+         row_number() OVER (PARTITION BY user_id ORDER BY order_id DESC)::INT AS position
+  FROM shop_orders),
+lines AS (
+  SELECT DISTINCT l.order_id, l.product_id, p.product_name, p.aisle_id, d.department, l.add_to_cart_order
+  FROM order_lines l JOIN products p USING (product_id)
+  JOIN departments d ON d.department_id = p.department_id),
+nested AS (
+  SELECT order_id,
+         list(struct_pack(product_id := product_id, product_name := product_name,
+                          aisle_id := aisle_id, department := department)
+              ORDER BY add_to_cart_order, product_id) AS products
+  FROM lines GROUP BY order_id)
+SELECT p.user_id, p.position, p.order_id, p.order_dow, p.order_hour_of_day,
+       coalesce(n.products, []) AS products
+FROM paged p LEFT JOIN nested n USING (order_id) WHERE p.position <= 10"""
+
+PRODUCT_CARDS_SQL = """
+SELECT p.product_id, p.product_name, d.department,
+       '/images/' || d.department || '.png' AS image,
+       ((10 + (('0x' || substr(md5('42:' || p.product_id::VARCHAR), 1, 8))::UBIGINT % 191)) * 10)::INT AS price
+FROM products p LEFT JOIN departments d USING (department_id)"""
