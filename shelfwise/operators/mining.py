@@ -11,12 +11,14 @@ All quantities are doubles computed in that order and are never rounded
 before a threshold is applied, so ``(1/100) / (10/100)`` stays just below
 0.1 as it does in plain floating point.
 
-Mining runs Spark MLlib's parallel FP-growth (Li et al., RecSys 2008) on the
-basket arrays. A support threshold is first turned into the smallest basket
-count that meets it, so MLlib's own rounding of ``minSupport * N`` can not
-drop an itemset exactly at the threshold. When itemsets are capped at two
-items, pairs are counted directly: baskets are pruned to frequent items and
-pairs are counted with a partial aggregate, which needs no FP-tree.
+Itemsets are mined level by level (Agrawal and Srikant, VLDB 1994) with
+DataFrame joins and partial aggregates (see :func:`levelwise_itemsets`):
+on the shop's baskets it beats MLlib's FP-growth (Li et al., RecSys 2008),
+which remains available as ``method="fpgrowth"``, and it spills like any
+join or aggregate instead of holding FP-trees in memory. A support
+threshold is first turned into the smallest basket count that meets it, so
+no rounding of ``min_support * N`` can drop an itemset exactly at the
+threshold; a cap on itemset length stops the levels early.
 """
 
 from __future__ import annotations
@@ -28,6 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwise.session import reliable_checkpoint
+
 RULE_COLUMNS = ["antecedent", "consequent", "support", "confidence", "lift"]
 
 
@@ -61,95 +65,129 @@ def item_supports(items_long: DataFrame, n_baskets: int | None = None) -> DataFr
     )
 
 
-def _pair_itemsets(items_long: DataFrame, min_count: int, n_baskets: int, max_length: int) -> DataFrame:
-    """Itemsets of one and two items with at least ``min_count`` baskets."""
-    singles = items_long.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(
-        F.col("freq") >= min_count
+def levelwise_itemsets(items_long: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
+    """Frequent itemsets level by level (Apriori) as DataFrame operations.
+
+    ``items_long`` holds distinct ``(order_id, item)`` pairs. Level k keeps
+    the *occurrences* of frequent k-itemsets, one row per (basket, itemset)
+    with the items as k columns ``i1 < ... < ik``. Level k + 1 extends each
+    occurrence by a larger frequent item of the same basket (an equi-join
+    on ``order_id``) and counts the new itemsets with a partial aggregate
+    on fixed-width columns, so a popular itemset is counted map-side. The
+    occurrence tables stay partitioned by order, so baskets are shuffled
+    once; only the per-itemset counts move between levels. Each level is
+    checkpointed to the session's checkpoint folder, so lineage stays short
+    and a lost executor costs one level, not the whole run.
+    Returns ``(items, freq)`` with items sorted ascending.
+    """
+    counts = reliable_checkpoint(
+        items_long.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
     )
-    out = singles.select(F.array("item").alias("items"), "freq")
-    if max_length >= 2:
-        # Only frequent items can be in a frequent pair. The frequent-item set
-        # is bounded by (mean basket size / min_support) rows, whatever N is,
-        # and AQE broadcasts it when it is small.
-        pruned = items_long.join(singles.select("item"), "item", "left_semi")
-        a = pruned.select("order_id", F.col("item").alias("a"))
-        b = pruned.select("order_id", F.col("item").alias("b"))
-        pairs = (
-            a.join(b, "order_id")
-            .where(F.col("a") < F.col("b"))
-            .groupBy("a", "b")
-            .agg(F.count(F.lit(1)).alias("freq"))
-            .where(F.col("freq") >= min_count)
-            .select(F.array("a", "b").alias("items"), "freq")
+    lines = reliable_checkpoint(
+        items_long.join(F.broadcast(counts.select("item")), "item", "left_semi").repartition("order_id")
+    )
+    occurrences = lines.select("order_id", F.col("item").alias("i1"))
+    results = [counts.select(F.array("item").alias("items"), "freq")]
+    k = 1
+    while max_length is None or k < max_length:
+        k += 1
+        cols = [f"i{j}" for j in range(1, k + 1)]
+        ext = lines.select("order_id", F.col("item").alias(cols[-1]))
+        candidates = occurrences.join(ext, "order_id").where(F.col(cols[-1]) > F.col(cols[-2]))
+        level = reliable_checkpoint(
+            candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
         )
-        out = out.unionByName(pairs)
-    return out.withColumn("support", F.col("freq") / F.lit(float(n_baskets)))
+        if level.isEmpty():
+            break
+        results.append(level.select(F.array(*cols).alias("items"), "freq"))
+        occurrences = reliable_checkpoint(candidates.join(level.select(*cols), cols, "left_semi"))
+    out = results[0]
+    for level in results[1:]:
+        out = out.unionByName(level)
+    return out
+
+
+def as_items_long(baskets_or_items: DataFrame) -> DataFrame:
+    """Long-form baskets ``(order_id, item)`` from either form.
+
+    Long-form input must already hold distinct pairs (as
+    :func:`shelfwise.operators.lines.basket_items` makes them).
+    """
+    if "items" in baskets_or_items.columns:
+        return baskets_or_items.select("order_id", F.explode(F.array_distinct("items")).alias("item"))
+    return baskets_or_items.select("order_id", "item")
 
 
 def frequent_itemsets(
-    basket_df: DataFrame,
+    baskets: DataFrame,
     min_support: float = 0.1,
     max_length: int | None = None,
     n_baskets: int | None = None,
-    num_partitions: int | None = None,
+    method: str = "levelwise",
 ) -> DataFrame:
     """Every itemset with ``support >= min_support``: ``(items, freq, support)``.
 
-    ``basket_df`` has ``order_id`` and ``items`` (distinct items). ``items``
-    of the result are sorted ascending. ``max_length`` of ``None`` or 0 means
-    no cap. The basket count is computed once (a metadata-light aggregate)
-    and returned rows carry it implicitly through ``support``.
+    ``baskets`` is either one row per basket (``order_id``, ``items``) or the
+    long form, distinct ``(order_id, item)`` pairs. ``items`` of the result
+    are sorted ascending; ``max_length`` of ``None`` or 0 means no cap.
+    ``method`` is ``"levelwise"`` (DataFrame joins and aggregates, see
+    :func:`levelwise_itemsets`) or ``"fpgrowth"`` (MLlib's parallel
+    FP-growth). The support threshold is first turned into the smallest
+    basket count that meets it in doubles.
     """
     if min_support <= 0:
         raise ValueError("min_support must be positive")
+    array_input = "items" in baskets.columns
     if n_baskets is None:
-        n_baskets = basket_df.count()
+        n_baskets = baskets.count() if array_input else baskets.select("order_id").distinct().count()
     if n_baskets == 0:
-        return basket_df.sparkSession.createDataFrame(
-            [], "items array<bigint>, freq bigint, support double"
-        )
+        return baskets.sparkSession.createDataFrame([], "items array<bigint>, freq bigint, support double")
     min_count = min_count_for_support(n_baskets, min_support)
     cap = max_length if max_length else None
-    if cap is not None and cap <= 2:
-        items_long = basket_df.select("order_id", F.explode("items").alias("item"))
-        out = _pair_itemsets(items_long, min_count, n_baskets, cap)
-    else:
-        if min_count == 1:
-            _check_single_basket_threshold(basket_df, min_support, n_baskets)
-        fp = FPGrowth(
-            itemsCol="items",
-            minSupport=(min_count - 0.5) / n_baskets,
-            minConfidence=1.0,
+    if min_count == 1 and (cap is None or cap > 2):
+        _check_single_basket_threshold(baskets, min_support, n_baskets, cap)
+    if method == "fpgrowth":
+        source = baskets if array_input else baskets.groupBy("order_id").agg(F.collect_set("item").alias("items"))
+        model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets, minConfidence=1.0).fit(
+            source.select(F.array_distinct("items").alias("items"))
         )
-        if num_partitions:
-            fp = fp.setNumPartitions(num_partitions)
-        model = fp.fit(basket_df.select("items"))
         out = model.freqItemsets.where(F.col("freq") >= min_count)
         if cap is not None:
             out = out.where(F.size("items") <= cap)
-        out = out.select(
-            F.array_sort("items").alias("items"),
-            F.col("freq").cast("long").alias("freq"),
-        ).withColumn("support", F.col("freq") / F.lit(float(n_baskets)))
-    return out.select("items", F.col("freq").cast("long").alias("freq"), "support")
+        out = out.select(F.array_sort("items").alias("items"), "freq")
+    elif method == "levelwise":
+        out = levelwise_itemsets(as_items_long(baskets), min_count, cap)
+    else:
+        raise ValueError(f"unknown method {method!r}")
+    return out.select(
+        "items",
+        F.col("freq").cast("long").alias("freq"),
+        (F.col("freq") / F.lit(float(n_baskets))).alias("support"),
+    )
 
 
 # Above this many itemsets a single-basket threshold is refused (see below).
 MAX_SINGLE_BASKET_ITEMSETS = 10**8
 
 
-def _check_single_basket_threshold(basket_df: DataFrame, min_support: float, n_baskets: int) -> None:
+def _check_single_basket_threshold(baskets: DataFrame, min_support: float, n_baskets: int, cap) -> None:
     """Refuse a threshold of one basket when the largest basket alone exceeds the bound.
 
     With a threshold of one basket every subset of every basket is frequent,
-    so the answer holds at least ``2^m - 1`` itemsets for a largest basket
-    of m items. Rather than run out of memory, the miner stops and says so.
+    so the answer holds at least ``C(m, 1) + ... + C(m, cap)`` itemsets for a
+    largest basket of m items. Rather than run out of memory, the miner
+    stops and says so.
     """
-    largest = basket_df.agg(F.max(F.size("items"))).first()[0] or 0
-    if largest >= 64 or (1 << largest) - 1 > MAX_SINGLE_BASKET_ITEMSETS:
+    if "items" in baskets.columns:
+        largest = baskets.agg(F.max(F.size(F.array_distinct("items")))).first()[0] or 0
+    else:
+        largest = as_items_long(baskets).groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
+    top = largest if cap is None else min(cap, largest)
+    total = sum(math.comb(largest, j) for j in range(1, top + 1))
+    if total > MAX_SINGLE_BASKET_ITEMSETS:
         raise ValueError(
             f"min_support {min_support} is a single basket of {n_baskets}; the largest basket "
-            f"({largest} items) alone would give 2^{largest} - 1 itemsets. Raise min_support or set max_length."
+            f"({largest} items) alone would give {total} itemsets. Raise min_support or set max_length."
         )
 
 
@@ -272,7 +310,7 @@ def nest_relations(rules: DataFrame) -> DataFrame:
 
 
 def mine_relations(
-    basket_df: DataFrame,
+    baskets: DataFrame,
     min_support: float = 0.1,
     min_confidence: float = 0.0,
     min_lift: float = 0.0,
@@ -286,7 +324,7 @@ def mine_relations(
     """
     if min_support <= 0:
         raise ValueError("min_support must be positive")
-    itemsets = frequent_itemsets(basket_df, min_support, max_length, n_baskets)
+    itemsets = frequent_itemsets(baskets, min_support, max_length, n_baskets)
     rules = filter_rules(association_rules(itemsets), min_confidence, min_lift)
     return nest_relations(rules)
 

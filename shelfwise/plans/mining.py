@@ -51,11 +51,11 @@ def encode_baskets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def frequent_itemsets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Product itemsets in at least one percent of baskets."""
-    return M.frequent_itemsets(product_baskets(spark, base_dir), REPORT_MIN_SUPPORT)
+    return M.frequent_itemsets(product_basket_items(spark, base_dir), REPORT_MIN_SUPPORT)
 
 
 def _report_rules(spark: SparkSession, base_dir: str) -> DataFrame:
-    itemsets = M.frequent_itemsets(product_baskets(spark, base_dir), REPORT_MIN_SUPPORT)
+    itemsets = M.frequent_itemsets(product_basket_items(spark, base_dir), REPORT_MIN_SUPPORT)
     return M.association_rules(itemsets)
 
 
@@ -90,7 +90,7 @@ def item_affinity(spark: SparkSession, base_dir: str) -> DataFrame:
 def mine_relations(spark: SparkSession, base_dir: str) -> DataFrame:
     """One-percent itemsets with their rules of confidence at least 0.5, nested."""
     return M.mine_relations(
-        product_baskets(spark, base_dir), REPORT_MIN_SUPPORT, RELATION_MIN_CONFIDENCE, 0.0
+        product_basket_items(spark, base_dir), REPORT_MIN_SUPPORT, RELATION_MIN_CONFIDENCE, 0.0
     )
 
 

@@ -46,9 +46,9 @@ def _known_lines(t: ShopTables) -> DataFrame:
     return L.enrich_lines(t.order_lines, t.products, t.aisles)
 
 
-def multi_item_rules(basket_df: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
+def multi_item_rules(baskets: DataFrame, min_support: float, min_confidence: float) -> DataFrame:
     """Rules of itemsets of two or more items, confidence at least ``min_confidence``."""
-    itemsets = M.frequent_itemsets(basket_df, min_support)
+    itemsets = M.frequent_itemsets(baskets, min_support)
     rules = M.association_rules(itemsets).where(
         (F.size("items") >= 2) & (F.col("confidence") >= min_confidence)
     )
@@ -73,7 +73,7 @@ def basket_completion_rules(spark: SparkSession, base_dir: str, store: str | Non
         store,
         params,
         lambda: multi_item_rules(
-            L.baskets(_known_lines(t), "product_id"), COMPLETION_MIN_SUPPORT, COMPLETION_MIN_CONFIDENCE
+            L.basket_items(_known_lines(t), "product_id"), COMPLETION_MIN_SUPPORT, COMPLETION_MIN_CONFIDENCE
         ),
     )
 
@@ -88,7 +88,7 @@ def item_to_item_edges(t: ShopTables) -> DataFrame:
     train = t.order_lines.where(F.col("eval_set") == "train").join(
         F.broadcast(t.products.select("product_id")), "product_id", "left_semi"
     )
-    itemsets = M.frequent_itemsets(L.baskets(train, "product_id"), PAIR_MIN_SUPPORT, PAIR_MAX_LENGTH)
+    itemsets = M.frequent_itemsets(L.basket_items(train, "product_id"), PAIR_MIN_SUPPORT, PAIR_MAX_LENGTH)
     rules = M.association_rules(itemsets, include_empty_antecedent=False)
     kept = rules.where((F.col("confidence") >= PAIR_MIN_CONFIDENCE) & (F.col("lift") > 1.0))
     return kept.select(
@@ -109,14 +109,14 @@ def item_to_item_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def aisle_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aisle-level rules of itemsets of two or more aisles."""
     t = ShopTables(spark, base_dir)
-    aisle_baskets = L.baskets(_known_lines(t), "aisle_id")
+    aisle_baskets = L.basket_items(_known_lines(t), "aisle_id")
     return multi_item_rules(aisle_baskets, AISLE_MIN_SUPPORT, AISLE_MIN_CONFIDENCE)
 
 
 def suggestion_relations(t: ShopTables) -> DataFrame:
     """Multi-item relations used to complete baskets."""
     relations = M.mine_relations(
-        L.baskets(t.order_lines, "product_id"), SUGGEST_MIN_SUPPORT, SUGGEST_MIN_CONFIDENCE, 0.0
+        L.basket_items(t.order_lines, "product_id"), SUGGEST_MIN_SUPPORT, SUGGEST_MIN_CONFIDENCE, 0.0
     )
     return M.multi_item_relations(relations)
 

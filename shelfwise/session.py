@@ -81,3 +81,21 @@ def output_root(spark: SparkSession) -> str:
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, not yet existing folder below the output root."""
     return f"{output_root(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def reliable_checkpoint(df):
+    """Cut a DataFrame's lineage with a checkpoint in the shared folder.
+
+    The rows are persisted first so they are computed once: an eager
+    checkpoint of an unpersisted plan computes it again to write it. The
+    checkpointed DataFrame keeps the plan's partitioning, so a later join
+    on the same keys needs no new shuffle; the cache is released after.
+    """
+    from pyspark import StorageLevel
+
+    checkpoint_root(df.sparkSession)
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return cached.checkpoint(eager=True)
+    finally:
+        cached.unpersist()
