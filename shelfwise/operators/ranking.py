@@ -61,3 +61,63 @@ def sample_per_key(
         return hashed.orderBy("_h", id_col).limit(n).drop("_h")
     w = Window.partitionBy(*keys).orderBy("_h", id_col)
     return hashed.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= n).drop("_h", "_r")
+
+
+# Expected survivors of the hash cut per pick; the rare request with fewer
+# than it needs is recomputed without the cut.
+CUT_OVERSAMPLE = 8
+
+
+def sample_candidates(
+    requests: DataFrame,
+    key_col: str,
+    lists: DataFrame,
+    list_keys: Sequence[str],
+    n: int,
+    seed: int = 42,
+) -> DataFrame:
+    """For each request, the n candidates of its list with the smallest hash.
+
+    ``requests`` has ``key_col`` and ``list_keys``; ``lists`` maps
+    ``list_keys`` to ``candidates`` (an array of product ids). The hash of a
+    candidate is the lowercase hex MD5 of ``seed:key:product_id``, compared
+    as text, ties by product id; returns ``(key_col, product_id, pick)``
+    with ``pick`` = 1..min(n, list size).
+
+    ``lists`` is a model table of known, small size (k segment lists, one
+    popular list) and is broadcast. Every candidate is hashed in the task
+    that holds its request, as plain generated code. Only hashes below a
+    cut that keeps about ``8 n`` of a list's m candidates (every candidate
+    when ``8 n >= m``) go on to the per-request ranking, so the shuffle
+    carries tens of rows per request, not m. A request with fewer than
+    ``min(n, m)`` survivors is ranked again over all its candidates, which
+    keeps the answer exact.
+    """
+    keyed_lists = lists.select(
+        *list_keys,
+        "candidates",
+        F.size("candidates").alias("_m"),
+    ).withColumn(
+        "_cut",
+        F.when(
+            F.lit(CUT_OVERSAMPLE * n) < F.col("_m"),
+            F.lpad(F.hex(F.ceil(F.lit(65536.0 * CUT_OVERSAMPLE * n) / F.col("_m")).cast("long")), 4, "0"),
+        ),
+    )
+    joined = requests.select(key_col, *list_keys).join(F.broadcast(keyed_lists), list(list_keys), "inner")
+
+    def ranked(rows: DataFrame) -> DataFrame:
+        w = Window.partitionBy(key_col).orderBy("_h", "product_id")
+        return rows.withColumn("pick", F.row_number().over(w)).where(F.col("pick") <= n)
+
+    def hashed(rows: DataFrame) -> DataFrame:
+        exploded = rows.select(key_col, "_m", "_cut", F.explode("candidates").alias("product_id"))
+        return exploded.withColumn("_h", hex_digest(F.lit(seed), F.col(key_col), F.col("product_id")))
+
+    cut_rows = hashed(joined).where(F.col("_cut").isNull() | (F.col("_h") < F.lower(F.col("_cut"))))
+    first = ranked(cut_rows).withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(key_col)))
+    complete = first.where(F.col("_got") >= F.least(F.lit(n), F.col("_m")))
+    short = joined.join(complete.select(key_col).distinct(), key_col, "left_anti")
+    redo = ranked(hashed(short))
+    cols = [key_col, "product_id", F.col("pick").cast("int").alias("pick")]
+    return complete.select(*cols).unionByName(redo.select(*cols))

@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.functions import hex_digest
 from shelfwise.operators.catalog import paginate_by_key
+from shelfwise.operators.ranking import sample_candidates
 
 
 def flatten_relations(relations: DataFrame) -> DataFrame:
@@ -155,14 +155,6 @@ def cart_recommendations(
     )
 
 
-def _pick_by_hash(candidates: str, n: int, *key_parts) -> F.Column:
-    """The ``n`` candidates with the smallest MD5 of ``key parts + candidate``."""
-    keyed = F.transform(
-        candidates, lambda p: F.struct(hex_digest(*key_parts, p).alias("h"), p.alias("product_id"))
-    )
-    return F.transform(F.slice(F.array_sort(keyed), 1, n), lambda s: s["product_id"])
-
-
 def recommend_for_users(
     users: DataFrame,
     user_segments: DataFrame,
@@ -183,11 +175,7 @@ def recommend_for_users(
     seg = users.select("user_id").distinct().join(user_segments, "user_id", "left").select(
         "user_id", F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster")
     )
-    picked = seg.join(F.broadcast(lists), "cluster", "inner").select(
-        "user_id",
-        "cluster",
-        F.explode(_pick_by_hash("candidates", n, F.lit(seed), F.col("user_id"))).alias("product_id"),
-    )
+    picked = sample_candidates(seg, "user_id", lists, ["cluster"], n, seed).join(seg, "user_id", "inner")
     known = picked.join(F.broadcast(_catalog(products, departments)), "product_id", "inner")
     w = Window.partitionBy("user_id").orderBy(F.col("product_id").desc())
     return known.select(
@@ -217,8 +205,9 @@ def recommend_for_visitors(
     visit draws from the overall best sellers. The n candidates with the
     smallest MD5 of ``seed:visit_id:product_id`` are taken, then those
     missing from the catalog drop out, so a visit may show fewer than n.
-    Each visit picks from its list inside its own row (the lists are
-    broadcast), so visits are never shuffled.
+    The lists (k segment lists and one popular list) are broadcast, so
+    visits are only shuffled with the few candidates that survive the hash
+    cut (see :func:`shelfwise.operators.ranking.sample_candidates`).
     """
     seg_lists = bestsellers.groupBy("cluster").agg(F.collect_list("product_id").alias("candidates"))
     seg_lists = seg_lists.select(F.lit(False).alias("anonymous"), "cluster", "candidates")
@@ -233,10 +222,7 @@ def recommend_for_visitors(
             "cluster"
         ),
     )
-    picked = v.join(F.broadcast(lists), ["anonymous", "cluster"], "inner").select(
-        "visit_id",
-        F.explode(_pick_by_hash("candidates", n, F.lit(seed), F.col("visit_id"))).alias("product_id"),
-    )
+    picked = sample_candidates(v, "visit_id", lists, ["anonymous", "cluster"], n, seed)
     return picked.join(F.broadcast(_catalog(products, departments)), "product_id", "inner").select(
         "visit_id", "product_id", "product_name"
     )
