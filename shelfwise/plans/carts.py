@@ -46,10 +46,10 @@ def _exists(spark: SparkSession, path: str) -> bool:
 def append_batch(spark: SparkSession, df: DataFrame, table_dir: str, batch_key: str) -> str:
     """Append ``df`` to a table folder once per batch key.
 
-    The rows go to ``<table_dir>/batch-<key>``; if that batch was already
+    The rows go to ``<table_dir>/batch=<key>``; if that batch was already
     written (a retried job), nothing is appended again.
     """
-    path = f"{table_dir}/batch-{batch_key}"
+    path = f"{table_dir}/batch={batch_key}"
     if not _exists(spark, path):
         df.write.mode("errorifexists").parquet(path)
     return path
@@ -76,21 +76,20 @@ def checkout_carts_into(
     ).first()
     key = hashlib.sha256(f"{max_id}:{digest_row['n']}:{digest_row['h']}".encode()).hexdigest()[:16]
     orders, lines, rejected = C.checkout_carts(cookies, products, max_id)
-    lines_path = f"{tables_dir}/order_lines/batch-{key}"
-    if not _exists(spark, lines_path):
-        # Lines first, then orders: a reader joining lines to orders never
-        # sees an order without its lines.
-        lines.write.mode("errorifexists").parquet(f"{tables_dir}/new_lines_with_user/batch-{key}")
-        stored = spark.read.parquet(f"{tables_dir}/new_lines_with_user/batch-{key}")
-        append_batch(
-            spark,
-            stored.select("order_id", "product_id", "add_to_cart_order", "reordered", F.lit("prod").alias("eval_set")),
-            f"{tables_dir}/order_lines",
-            key,
-        )
-        append_batch(spark, orders, f"{tables_dir}/shop_orders", key)
-        append_batch(spark, rejected, f"{tables_dir}/rejected_carts", key)
-    return spark.read.parquet(f"{tables_dir}/new_lines_with_user/batch-{key}")
+    # Each append is idempotent on its own, so a retry after a crash between
+    # them completes the batch. Lines go before orders: a reader joining
+    # lines to orders never sees an order without its lines.
+    stored_path = append_batch(spark, lines, f"{tables_dir}/new_lines_with_user", key)
+    stored = spark.read.parquet(stored_path)
+    append_batch(
+        spark,
+        stored.select("order_id", "product_id", "add_to_cart_order", "reordered", F.lit("prod").alias("eval_set")),
+        f"{tables_dir}/order_lines",
+        key,
+    )
+    append_batch(spark, orders, f"{tables_dir}/shop_orders", key)
+    append_batch(spark, rejected, f"{tables_dir}/rejected_carts", key)
+    return stored
 
 
 def checkout_carts(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -100,3 +100,76 @@ def load_retail_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         rows, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_kept bigint"
     )
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over views named after the tables.
+
+WRITE_PAIR_RULES_TSV_SQL = f"""
+WITH rules AS ({PM.ASSOCIATION_RULES_SQL})
+SELECT antecedent[1] AS base, consequent[1] AS "add",
+       printf('%.8f', support) AS support, printf('%.8f', confidence) AS confidence,
+       printf('%.8f', lift) AS lift
+FROM rules WHERE len(antecedent) = 1 AND len(consequent) = 1"""
+
+WRITE_RELATIONS_JSON_SQL = PM.MINE_RELATIONS_SQL
+
+
+def _key_check(table: str, cols: str, rule: str) -> str:
+    where = " AND ".join(f"{c.strip()} IS NOT NULL" for c in cols.split(","))
+    return f"""
+SELECT '{table}' AS table_name, '{rule}' AS rule, '{cols}' AS column_name, coalesce(sum(n), 0)::BIGINT AS violations
+FROM (SELECT count(*) AS n FROM {table} WHERE {where} GROUP BY {cols} HAVING count(*) >= 2)"""
+
+
+def _null_check(table: str, col: str) -> str:
+    return f"""
+SELECT '{table}', 'not_null', '{col}', count(*)::BIGINT FROM {table} WHERE {col} IS NULL"""
+
+
+def _fk_check(table: str, col: str, parent: str, pcol: str) -> str:
+    return f"""
+SELECT '{table}', 'foreign_key', '{col}', count(*)::BIGINT FROM {table}
+WHERE {col} IS NOT NULL AND {col} NOT IN (SELECT {pcol} FROM {parent} WHERE {pcol} IS NOT NULL)"""
+
+
+CONSTRAINT_CHECK_SQL = "SELECT * FROM (" + " UNION ALL ".join(
+    [
+        _key_check("aisles", "aisle_id", "primary_key"),
+        _null_check("aisles", "aisle_id"),
+        _null_check("aisles", "aisle"),
+        _key_check("aisles", "aisle", "unique"),
+        _key_check("departments", "department_id", "primary_key"),
+        _null_check("departments", "department_id"),
+        _null_check("departments", "department"),
+        _key_check("departments", "department", "unique"),
+        _key_check("products", "product_id", "primary_key"),
+        *[_null_check("products", c) for c in ("product_id", "product_name", "aisle_id", "department_id")],
+        _key_check("products", "product_name", "unique"),
+        _fk_check("products", "aisle_id", "aisles", "aisle_id"),
+        _fk_check("products", "department_id", "departments", "department_id"),
+        _key_check("shop_orders", "order_id", "primary_key"),
+        *[
+            _null_check("shop_orders", c)
+            for c in ("order_id", "user_id", "eval_set", "order_number", "order_dow", "order_hour_of_day")
+        ],
+        _key_check("order_lines", "order_id,product_id", "primary_key"),
+        *[
+            _null_check("order_lines", c)
+            for c in ("order_id", "product_id", "add_to_cart_order", "reordered", "eval_set")
+        ],
+        _fk_check("order_lines", "order_id", "shop_orders", "order_id"),
+        _fk_check("order_lines", "product_id", "products", "product_id"),
+    ]
+) + ") WHERE violations > 0"
+
+CASCADE_DELETE_SQL = """
+WITH gone AS (SELECT DISTINCT product_id FROM products WHERE aisle_id = 54)
+SELECT 'aisles' AS table_name, (SELECT count(*) FROM aisles)::BIGINT AS rows_before,
+       (SELECT count(*) FROM aisles WHERE aisle_id IS DISTINCT FROM 54)::BIGINT AS rows_after
+UNION ALL SELECT 'departments', (SELECT count(*) FROM departments), (SELECT count(*) FROM departments)
+UNION ALL SELECT 'products', (SELECT count(*) FROM products),
+                 (SELECT count(*) FROM products WHERE aisle_id IS DISTINCT FROM 54)
+UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM shop_orders)
+UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines),
+                 (SELECT count(*) FROM order_lines WHERE product_id NOT IN (SELECT product_id FROM gone))"""
