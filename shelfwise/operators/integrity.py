@@ -164,21 +164,44 @@ def quarantine_split(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame,
     return out
 
 
-def cascade_delete_aisle(tables: dict[str, DataFrame], aisle_id: int) -> dict[str, DataFrame]:
-    """New tables with an aisle and everything that depends on it removed.
-
-    The aisle's rows go, its products go, and the order lines of those
-    products go. Orders, departments and all other rows stay, also rows
-    that already broke a reference. Copies count as separate rows.
+def cascade_delete(tables: dict[str, DataFrame], table: str, keys: DataFrame) -> dict[str, DataFrame]:
+    """New tables with the given rows of ``table`` and everything that depends on them removed.
+
+    ``keys`` holds the key values to delete (one column named as the
+    table's key). Deletes follow the schema's cascading references: an
+    aisle or department takes its products, a product its order lines, an
+    order its lines. Rows not reached stay, also rows that already broke a
+    reference. Copies count as separate rows. Keys are applied with anti
+    joins, so a delete of many keys works like a delete of one.
     """
-    aisles = tables["aisles"].where(~F.col("aisle_id").eqNullSafe(F.lit(aisle_id)))
-    gone = tables["products"].where(F.col("aisle_id") == F.lit(aisle_id)).select("product_id").distinct()
-    products = tables["products"].where(~F.col("aisle_id").eqNullSafe(F.lit(aisle_id)))
-    lines = tables["order_lines"].join(gone, "product_id", "left_anti").select(*tables["order_lines"].columns)
-    return {
-        "aisles": aisles,
-        "departments": tables["departments"],
-        "products": products,
-        "shop_orders": tables["shop_orders"],
-        "order_lines": lines,
+    children = {
+        "aisles": [("products", "aisle_id")],
+        "departments": [("products", "department_id")],
+        "products": [("order_lines", "product_id")],
+        "shop_orders": [("order_lines", "order_id")],
+        "order_lines": [],
     }
+    key_of = {r.name: r.key[0] for r in SHOP_RULES}
+    out = dict(tables)
+    pending = [(table, key_of[table], keys.select(F.col(keys.columns[0]).alias(key_of[table])).distinct())]
+    while pending:
+        name, col, gone = pending.pop(0)
+        before = out[name]
+        out[name] = before.join(gone, col, "left_anti").select(*before.columns)
+        for child, ref in children[name]:
+            if name in ("aisles", "departments", "shop_orders"):
+                child_gone = gone.select(F.col(col).alias(ref))
+                if child == "products":
+                    removed = out["products"].join(child_gone, ref, "left_semi").select("product_id").distinct()
+                    pending.append(("products", "product_id", removed))
+                else:
+                    pending.append((child, ref, child_gone))
+            else:
+                pending.append((child, ref, gone.select(F.col(col).alias(ref))))
+    return out
+
+
+def cascade_delete_aisle(tables: dict[str, DataFrame], aisle_id: int) -> dict[str, DataFrame]:
+    """:func:`cascade_delete` of one aisle."""
+    keys = tables["aisles"].sparkSession.createDataFrame([(aisle_id,)], "aisle_id bigint")
+    return cascade_delete(tables, "aisles", keys)

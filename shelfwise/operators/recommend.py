@@ -123,33 +123,48 @@ def cart_recommendations(
     products: DataFrame,
     departments: DataFrame,
     limit: int = 100,
+    rank_by: str = "product_id",
+    exclude_cart: bool = False,
 ) -> DataFrame:
-    """Products related to any cart item, the ``limit`` highest ids per user.
-
-    Candidates keep their highest edge confidence; products already in the
-    cart stay; candidates missing from the catalog drop out. Ranked by
-    product id descending (rank 1 = highest id), as the shop's cart page
-    shows them. An item's edges are first cut to its ``limit`` highest
-    known related ids: a candidate among a user's top ``limit`` is among the
-    top ``limit`` of every item that points to it, so the cut is exact and
-    bounds the join at ``limit`` rows per cart item, however popular.
+    """Products related to any cart item, the ``limit`` best per user.
+
+    Candidates keep their highest edge confidence; candidates missing from
+    the catalog drop out. By default products already in the cart stay and
+    the ``limit`` highest product ids are kept, rank 1 for the highest, as
+    the shop's cart page shows them; ``rank_by="confidence"`` ranks by
+    confidence (ties to the higher id) and ``exclude_cart=True`` leaves out
+    what the cart already holds.
+
+    With the default ranking an item's edges are first cut to its
+    ``limit`` highest known related ids: a candidate among a user's top
+    ``limit`` is among the top ``limit`` of every item that points to it,
+    so the cut is exact and bounds the join at ``limit`` rows per cart item,
+    however popular the item.
     """
+    if rank_by not in ("product_id", "confidence"):
+        raise ValueError("rank_by must be 'product_id' or 'confidence'")
     catalog = _catalog(products, departments)
     known_edges = edges.join(
         F.broadcast(catalog.select(F.col("product_id").alias("related_item"))), "related_item", "left_semi"
     )
-    w_item = Window.partitionBy("item").orderBy(F.col("related_item").desc())
-    top_edges = known_edges.withColumn("_r", F.row_number().over(w_item)).where(F.col("_r") <= limit)
     cart = cart_items.select("user_id", F.col("product_id").alias("item")).dropDuplicates()
+    if rank_by == "product_id" and not exclude_cart:
+        w_item = Window.partitionBy("item").orderBy(F.col("related_item").desc())
+        known_edges = known_edges.withColumn("_r", F.row_number().over(w_item)).where(F.col("_r") <= limit)
     cands = (
-        cart.join(top_edges, "item", "inner")
+        cart.join(known_edges, "item", "inner")
         .groupBy("user_id", "related_item")
         .agg(F.max("confidence").alias("confidence"))
         .select("user_id", F.col("related_item").alias("product_id"), "confidence")
     )
-    ranked = paginate_by_key(cands, ["user_id"], [F.col("product_id").desc()], limit, 1).withColumnRenamed(
-        "position", "rank"
+    if exclude_cart:
+        cands = cands.join(cart.select("user_id", F.col("item").alias("product_id")), ["user_id", "product_id"], "left_anti")
+    order = (
+        [F.col("product_id").desc()]
+        if rank_by == "product_id"
+        else [F.col("confidence").desc(), F.col("product_id").desc()]
     )
+    ranked = paginate_by_key(cands, ["user_id"], order, limit, 1).withColumnRenamed("position", "rank")
     return ranked.join(F.broadcast(catalog), "product_id", "inner").select(
         "user_id", "product_id", "confidence", "rank", "product_name", "aisle_id", "department"
     )

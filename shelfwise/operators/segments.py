@@ -167,8 +167,16 @@ def kmeans_centers(
     seed: int = 42,
     cols: list[str] = FEATURES,
     max_iter: int = 100,
+    n_init: int = 1,
 ) -> list[list[float]]:
-    """k-means centres on scaled features: MLlib fit, then exact Lloyd steps."""
+    """k-means centres on scaled features: MLlib fit, then exact Lloyd steps.
+
+    With ``n_init > 1`` the fit is repeated with seeds ``seed``,
+    ``seed + 1``, ... and the centres with the lowest inertia are kept.
+    """
+    if n_init > 1 and k > 1:
+        fits = [kmeans_centers(scaled, k, seed + i, cols, max_iter) for i in range(n_init)]
+        return min(fits, key=lambda c: inertia(scaled, c, cols))
     if k == 1:
         row = scaled.agg(*[F.avg(c).alias(c) for c in cols]).first()
         return [[float(row[c]) for c in cols]]
@@ -197,6 +205,7 @@ def segment_users(
     k: int = 10,
     seed: int = 42,
     cols: list[str] = FEATURES,
+    n_init: int = 1,
 ) -> DataFrame:
     """``cluster`` for every user, from k-means on the z-scored features.
 
@@ -207,7 +216,7 @@ def segment_users(
     params = scaling_params(features, cols)
     scaled = apply_scaling(features, params).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        centers = kmeans_centers(scaled, k, seed, cols)
+        centers = kmeans_centers(scaled, k, seed, cols, n_init=n_init)
     finally:
         scaled.unpersist()
     label, _ = _nearest(cols, centers)

@@ -9,12 +9,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from shelfwise.operators import integrity as I
+from shelfwise.operators.lines import union_order_lines
 from shelfwise.plans import mining as PM
 from shelfwise.session import fresh_folder
 from shelfwise.sources import files as Files
-from shelfwise.tables import TYPED_SHOP_ORDERS, ShopTables
+from shelfwise.tables import (
+    AISLES,
+    DEPARTMENTS,
+    ORDER_LINES,
+    PRODUCTS,
+    SHOP_ORDERS,
+    TYPED_SHOP_ORDERS,
+    ShopTables,
+)
 
 SHOP_TABLES = ["aisles", "departments", "products", "shop_orders", "order_lines"]
 
@@ -82,24 +92,7 @@ def load_retail_tables(spark: SparkSession, base_dir: str) -> DataFrame:
     Kept rows go to ``<out>/tables/<name>``, quarantined rows with their rule
     to ``<out>/quarantine/<name>``. Returns one count row per table.
     """
-    raw = _shop_tables(spark, base_dir)
-    split = I.quarantine_split(raw)
-    folder = fresh_folder(spark, "typed_tables")
-    rows = []
-    for name in SHOP_TABLES:
-        kept, quarantined, once = split[name]
-        kept.write.mode("errorifexists").parquet(f"{folder}/tables/{name}")
-        quarantined.withColumn("table_name", F.lit(name)).write.mode("errorifexists").parquet(
-            f"{folder}/quarantine/{name}"
-        )
-        rows_in = raw[name].count()
-        n_once = once.count()
-        n_kept = spark.read.parquet(f"{folder}/tables/{name}").count()
-        n_quarantined = spark.read.parquet(f"{folder}/quarantine/{name}").count()
-        rows.append((name, rows_in, rows_in - n_once, n_quarantined, n_kept))
-    return spark.createDataFrame(
-        rows, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_kept bigint"
-    )
+    return load_tables_into(spark, _shop_tables(spark, base_dir), fresh_folder(spark, "typed_tables"))
 
 
 # ---------------------------------------------------------------- reference SQL
@@ -173,3 +166,61 @@ UNION ALL SELECT 'products', (SELECT count(*) FROM products),
 UNION ALL SELECT 'shop_orders', (SELECT count(*) FROM shop_orders), (SELECT count(*) FROM shop_orders)
 UNION ALL SELECT 'order_lines', (SELECT count(*) FROM order_lines),
                  (SELECT count(*) FROM order_lines WHERE product_id NOT IN (SELECT product_id FROM gone))"""
+
+
+# File names of the shop's CSV exports.
+CSV_EXPORTS = {
+    "aisles": "aisles.csv",
+    "departments": "departments.csv",
+    "products": "products.csv",
+    "shop_orders": "orders.csv",
+    "prior_lines": "order_products__prior.csv",
+    "train_lines": "order_products__train.csv",
+}
+
+
+def read_csv_exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
+    """The shop tables from its CSV exports, typed and named as here.
+
+    Prior and train lines come in two files without an ``eval_set`` column;
+    each is tagged with its set and the two are stacked.
+    """
+
+    def read(name, schema):
+        return Files.read_retail_csv(spark, f"{csv_dir.rstrip('/')}/{CSV_EXPORTS[name]}", schema)
+
+    line_schema = T.StructType([f for f in ORDER_LINES.fields if f.name != "eval_set"])
+    prior = read("prior_lines", line_schema).withColumn("eval_set", F.lit("prior"))
+    train = read("train_lines", line_schema).withColumn("eval_set", F.lit("train"))
+    return {
+        "aisles": read("aisles", AISLES),
+        "departments": read("departments", DEPARTMENTS),
+        "products": read("products", PRODUCTS),
+        "shop_orders": read("shop_orders", SHOP_ORDERS),
+        "order_lines": union_order_lines(prior, train),
+    }
+
+
+def load_tables_into(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
+    """Write typed tables and quarantined rows below ``out_dir``; return the counts."""
+    split = I.quarantine_split(tables)
+    rows = []
+    for name in SHOP_TABLES:
+        kept, quarantined, once = split[name]
+        kept.write.mode("errorifexists").parquet(f"{out_dir}/tables/{name}")
+        quarantined.withColumn("table_name", F.lit(name)).write.mode("errorifexists").parquet(
+            f"{out_dir}/quarantine/{name}"
+        )
+        rows_in = tables[name].count()
+        n_once = once.count()
+        n_kept = spark.read.parquet(f"{out_dir}/tables/{name}").count()
+        n_quarantined = spark.read.parquet(f"{out_dir}/quarantine/{name}").count()
+        rows.append((name, rows_in, rows_in - n_once, n_quarantined, n_kept))
+    return spark.createDataFrame(
+        rows, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_kept bigint"
+    )
+
+
+def load_retail_csvs(spark: SparkSession, csv_dir: str, out_dir: str) -> DataFrame:
+    """Load the shop's CSV exports into typed tables with quarantine (see :func:`load_retail_tables`)."""
+    return load_tables_into(spark, read_csv_exports(spark, csv_dir), out_dir)
