@@ -227,12 +227,17 @@ class CartLogStream:
         events = C.valid_events(final).withColumn("qty", F.lit(1).cast("long"))
         replay = C.replay_open_carts(carts)
         folded = replay.unionByName(events)
-        segmented = C.segment_events(folded, self.ttl_days)
-        C.open_carts(segmented).write.mode("errorifexists").parquet(f"{folder}/carts")
-        if self.products is not None:
-            lines, rejected = self._orders_of(segmented)
-            lines.write.mode("errorifexists").parquet(f"{folder}/orders")
-            rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
+        # The segmented events feed the carts, the orders and the rejects;
+        # they are kept for the length of this batch only.
+        segmented = C.segment_events(folded, self.ttl_days).persist()
+        try:
+            C.open_carts(segmented).write.mode("errorifexists").parquet(f"{folder}/carts")
+            if self.products is not None:
+                lines, rejected = self._orders_of(segmented)
+                lines.write.mode("errorifexists").parquet(f"{folder}/orders")
+                rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
+        finally:
+            segmented.unpersist()
 
     def _orders_of(self, segmented: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Orders at the checkouts of the given (segmented) events; replayed adds are not checkouts."""
