@@ -241,7 +241,7 @@ class CartLogStream:
 
     def _orders_of(self, segmented: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Orders at the checkouts of the given (segmented) events; replayed adds are not checkouts."""
-        checkouts = segmented.where(F.col("action") == "checkout").select("user_id", "seg", "event_id")
+        checkouts = segmented.where(F.col("code") == C.CHECKOUT).select("user_id", "seg", "event_id")
         lines = C.segment_lines(segmented).join(checkouts, ["user_id", "seg"], "inner")
         known = F.broadcast(self.products.select("product_id", F.lit(True).alias("known")))
         lines = lines.join(known, "product_id", "left")
