@@ -121,3 +121,26 @@ def sample_candidates(
     redo = ranked(hashed(short))
     cols = [key_col, "product_id", F.col("pick").cast("int").alias("pick")]
     return complete.select(*cols).unionByName(redo.select(*cols))
+
+
+def reorder_rates(order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """Share of each product's (distinct) lines that are reorders.
+
+    ``(product_id, aisle_id, department_id, n_lines, n_reordered,
+    reorder_rate)``; aisle and department are NULL for a product missing
+    from the catalog. Counts are partial aggregates, so a product in most
+    orders is counted map-side; the catalog side is broadcast.
+    """
+    counts = distinct_lines(order_lines).groupBy("product_id").agg(
+        F.count(F.lit(1)).alias("n_lines"),
+        F.count_if(F.col("reordered")).alias("n_reordered"),
+    )
+    catalog = F.broadcast(products.select("product_id", "aisle_id", "department_id"))
+    return counts.join(catalog, "product_id", "left").select(
+        "product_id",
+        "aisle_id",
+        "department_id",
+        F.col("n_lines").cast("long").alias("n_lines"),
+        F.col("n_reordered").cast("long").alias("n_reordered"),
+        (F.col("n_reordered") / F.col("n_lines")).alias("reorder_rate"),
+    )

@@ -211,3 +211,19 @@ WITH h AS (
                             ORDER BY md5('42:' || user_id::VARCHAR || ':' || visit_id::VARCHAR), visit_id) AS r
   FROM visits WHERE user_id IS NOT NULL)
 SELECT user_id, visit_id FROM h WHERE r <= 3"""
+
+
+def reorder_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often each product is bought again, with its aisle and department."""
+    t = ShopTables(spark, base_dir)
+    return R.reorder_rates(t.order_lines, t.products)
+
+
+REORDER_RATES_SQL = """
+WITH lines AS (SELECT DISTINCT order_id, product_id, reordered FROM order_lines),
+counts AS (SELECT product_id, count(*)::BIGINT AS n_lines,
+                  count(*) FILTER (WHERE reordered)::BIGINT AS n_reordered
+           FROM lines GROUP BY product_id)
+SELECT c.product_id, p.aisle_id, p.department_id, c.n_lines, c.n_reordered,
+       c.n_reordered / c.n_lines AS reorder_rate
+FROM counts c LEFT JOIN products p USING (product_id)"""

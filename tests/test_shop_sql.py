@@ -36,6 +36,7 @@ CASES = [
     ("product_frequency", PS.product_frequency, PS.PRODUCT_FREQUENCY_SQL),
     ("top_products", PS.top_products, PS.TOP_PRODUCTS_SQL),
     ("sample_per_key", PS.sample_per_key, PS.SAMPLE_PER_KEY_SQL),
+    ("reorder_rates", PS.reorder_rates, PS.REORDER_RATES_SQL),
     ("basket_completion_job", PR.basket_completion_job, PR.BASKET_COMPLETION_JOB_SQL),
     ("aisle_basket_rules", PR.aisle_basket_rules, PR.AISLE_BASKET_RULES_SQL),
     ("item_to_item_job", PR.item_to_item_job, PR.ITEM_TO_ITEM_EDGES_SQL),
