@@ -180,19 +180,48 @@ def read_pair_rules_tsv(spark: SparkSession, path: str) -> DataFrame:
 # ---------------------------------------------------------------- records
 
 
-def json_records(df: DataFrame, key: str) -> DataFrame:
-    """``(key, record)``: each row as a JSON object without null fields.
+def clean_nested_json(text) -> "F.Column":
+    """JSON text with, in a list, non-objects and null fields left out.
 
-    Doubles that are NaN are treated as missing. Spark's JSON writer leaves
-    out null fields, so no field is ever written as null.
+    ``[{"a":1,"b":null},3]`` becomes ``[{"a":1}]``; a value that is not a
+    list (``{"a":null}``) is left as it is, and so are objects nested deeper.
+    Values keep their JSON types (they pass through Spark's variant type).
+    """
+    items = F.from_json(text, "array<string>")
+    objects = F.filter(items, lambda e: F.ltrim(e).startswith("{"))
+    cleaned = F.transform(
+        objects,
+        lambda e: F.map_filter(F.from_json(e, "map<string,variant>"), lambda k, v: ~F.is_variant_null(v)),
+    )
+    return F.when(F.ltrim(text).startswith("["), F.to_json(cleaned)).otherwise(text)
+
+
+def json_records(
+    df: DataFrame,
+    key: str,
+    drop_nulls: bool = True,
+    date_format: str = "yyyy-MM-dd",
+    nested: tuple[str, ...] = (),
+) -> DataFrame:
+    """``(key, record)``: each row as a JSON object.
+
+    With ``drop_nulls`` a NULL (or NaN) value leaves its field out, so no
+    field is ever null. Dates are written with ``date_format``. Columns
+    named in ``nested`` hold JSON text and are inlined as JSON, cleaned as
+    :func:`clean_nested_json` describes.
     """
     cols = []
     for f in df.schema.fields:
         c = F.col(f.name)
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.when(F.isnan(c), F.lit(None)).otherwise(c)
+        elif isinstance(f.dataType, (T.DateType, T.TimestampType, T.TimestampNTZType)):
+            c = F.date_format(c, date_format)
+        if f.name in nested:
+            c = F.try_parse_json(clean_nested_json(c))
         cols.append(c.alias(f.name))
-    return df.select(F.col(key), F.to_json(F.struct(*cols), {"ignoreNullFields": "true"}).alias("record"))
+    options = {"ignoreNullFields": "true" if drop_nulls else "false"}
+    return df.select(F.col(key), F.to_json(F.struct(*cols), options).alias("record"))
 
 
 def write_json_records(records: DataFrame, path: str) -> None:

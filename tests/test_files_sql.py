@@ -8,6 +8,7 @@ import json
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from shelfwise.plans import files as PF
 from shelfwise.plans import mining as PM
@@ -92,3 +93,16 @@ def test_mine_relations_rejects_non_positive_support(spark, sf_dir):
 
     with pytest.raises(ValueError):
         M.mine_relations(PM.product_basket_items(spark, sf_dir), 0.0)
+
+
+def test_nested_json_export(spark):
+    # Made-up rows: a nested list with a null field and a non-object, a
+    # nested object, a date and a missing number.
+    rows = [(1, '[{"a":1,"b":null},3]', "2026-03-01", 2.5), (2, '{"a":null}', None, float("nan"))]
+    df = spark.createDataFrame(rows, "id long, payload string, day string, x double").withColumn(
+        "day", F.to_date("day")
+    )
+    got = {r.id: json.loads(r.record) for r in Files.json_records(df, "id", nested=("payload",)).collect()}
+    assert got == {1: {"id": 1, "payload": [{"a": 1}], "day": "2026-03-01", "x": 2.5}, 2: {"id": 2, "payload": {"a": None}}}
+    kept = {r.id: json.loads(r.record) for r in Files.json_records(df, "id", drop_nulls=False).collect()}
+    assert kept[2] == {"id": 2, "payload": '{"a":null}', "day": None, "x": None}
