@@ -75,36 +75,45 @@ def levelwise_itemsets(items_long: DataFrame, min_count: int, max_length: int |
     on ``order_id``) and counts the new itemsets with a partial aggregate
     on fixed-width columns, so a popular itemset is counted map-side. The
     occurrence tables stay partitioned by order, so baskets are shuffled
-    once; only the per-itemset counts move between levels. Each level is
+    once; only the per-itemset counts move between levels.
+
+    Recovery: the occurrence tables and the final itemset table are
     checkpointed to the session's checkpoint folder, so lineage stays short
-    and a lost executor costs one level, not the whole run.
+    and a lost executor costs at most one level; the small per-level counts
+    are only cached while the levels run.
     Returns ``(items, freq)`` with items sorted ascending.
     """
-    counts = reliable_checkpoint(
-        items_long.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-    )
-    lines = reliable_checkpoint(
-        items_long.join(F.broadcast(counts.select("item")), "item", "left_semi").repartition("order_id")
-    )
-    occurrences = lines.select("order_id", F.col("item").alias("i1"))
-    results = [counts.select(F.array("item").alias("items"), "freq")]
-    k = 1
-    while max_length is None or k < max_length:
-        k += 1
-        cols = [f"i{j}" for j in range(1, k + 1)]
-        ext = lines.select("order_id", F.col("item").alias(cols[-1]))
-        candidates = occurrences.join(ext, "order_id").where(F.col(cols[-1]) > F.col(cols[-2]))
-        level = reliable_checkpoint(
-            candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-        )
-        if level.isEmpty():
-            break
-        results.append(level.select(F.array(*cols).alias("items"), "freq"))
-        occurrences = reliable_checkpoint(candidates.join(level.select(*cols), cols, "left_semi"))
-    out = results[0]
-    for level in results[1:]:
-        out = out.unionByName(level)
-    return out
+    from pyspark import StorageLevel
+
+    pairs = items_long.select("order_id", "item").persist(StorageLevel.MEMORY_AND_DISK)
+    cached = [pairs]
+    try:
+        counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
+        cached.append(counts)
+        lines = reliable_checkpoint(pairs.join(F.broadcast(counts.select("item")), "item", "left_semi").repartition("order_id"))
+        occurrences = lines.select("order_id", F.col("item").alias("i1"))
+        results = [counts.select(F.array("item").alias("items"), "freq")]
+        k = 1
+        while max_length is None or k < max_length:
+            k += 1
+            cols = [f"i{j}" for j in range(1, k + 1)]
+            ext = lines.select("order_id", F.col("item").alias(cols[-1]))
+            candidates = occurrences.join(ext, "order_id").where(F.col(cols[-1]) > F.col(cols[-2]))
+            level = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
+            level = level.persist(StorageLevel.MEMORY_AND_DISK)
+            cached.append(level)
+            if level.isEmpty():
+                break
+            results.append(level.select(F.array(*cols).alias("items"), "freq"))
+            occurrences = reliable_checkpoint(candidates.join(level.select(*cols), cols, "left_semi"))
+        out = results[0]
+        for level in results[1:]:
+            out = out.unionByName(level)
+        return reliable_checkpoint(out)
+    finally:
+        for df in cached:
+            df.unpersist()
 
 
 def as_items_long(baskets_or_items: DataFrame) -> DataFrame:
