@@ -58,7 +58,7 @@ def test_job_matches_sql(spark, sf_dir, name, job, sql):
 
 @pytest.mark.parametrize("sql", [PR.BASKET_COMPLETION_JOB_SQL, PR.AISLE_BASKET_RULES_SQL])
 def test_level_wise_sql_is_complete(sf_dir, sql):
-    """The reference stops at a fixed itemset size; no itemset may reach it."""
+    """The SQL stops at a fixed itemset size; no itemset may reach it, or it would be incomplete."""
     from shelfwise.plans.mining import SQL_LEVELS
 
     _, rows = run_duckdb(sf_dir, f"SELECT max(len(items)) FROM ({sql})")
