@@ -104,6 +104,7 @@ class CartLogStream:
         self.lateness_days = lateness_days
         self.ttl_days = ttl_days
         self.files_per_batch = files_per_batch
+        self._last = None
 
     # ------------------------------------------------------------ running
 
@@ -177,14 +178,26 @@ class CartLogStream:
 
     # ------------------------------------------------------------ one batch
 
+    def _previous(self, batch_id: int):
+        """The committed meta before ``batch_id``, or "done" if this batch is committed.
+
+        After the first batch of a run the last commit is known in memory,
+        so a long-running stream does not re-read every earlier meta.
+        """
+        if self._last is not None and self._last["batch_id"] == batch_id - 1:
+            return self._last
+        if self._committed(batch_id) is not None:
+            return "done"
+        return self.last_meta(before=batch_id)
+
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self._budget is not None:
             if self._budget <= 0:
                 raise InterruptedError("stopped on request")
             self._budget -= 1
-        if self._committed(batch_id) is not None:
+        prev = self._previous(batch_id)
+        if prev == "done":
             return
-        prev = self.last_meta(before=batch_id)
         prior_max = prev["max_us"] if prev is not None else None
         dropped_before = prev["dropped"] if prev is not None else 0
         carts, pending = self._state(prev)
@@ -214,6 +227,7 @@ class CartLogStream:
         self.spark.createDataFrame([json.dumps(meta)], "string").coalesce(1).write.mode("errorifexists").text(
             f"{folder}/meta"
         )
+        self._last = meta
 
     def _fold_and_write(self, carts: DataFrame, candidates: DataFrame, max_us: int | None, folder: str) -> None:
         if max_us is None:
@@ -221,9 +235,16 @@ class CartLogStream:
         else:
             horizon = F.lit(max_us - self.lateness_days * DAY_MICROS)
         final_mask = F.unix_micros("ts") < horizon
-        final = candidates.where(F.coalesce(final_mask, F.lit(False)))
-        still_pending = candidates.where(~F.coalesce(final_mask, F.lit(False)))
-        still_pending.write.mode("errorifexists").parquet(f"{folder}/pending")
+        candidates = candidates.persist()
+        try:
+            final = candidates.where(F.coalesce(final_mask, F.lit(False)))
+            still_pending = candidates.where(~F.coalesce(final_mask, F.lit(False)))
+            still_pending.write.mode("errorifexists").parquet(f"{folder}/pending")
+            self._fold_final(carts, final, folder)
+        finally:
+            candidates.unpersist()
+
+    def _fold_final(self, carts: DataFrame, final: DataFrame, folder: str) -> None:
         events = C.valid_events(final).withColumn("qty", F.lit(1).cast("long"))
         replay = C.replay_open_carts(carts)
         folded = replay.unionByName(events)
