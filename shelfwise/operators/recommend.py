@@ -19,6 +19,7 @@ from pyspark.sql.window import Window
 
 from shelfwise.operators.catalog import paginate_by_key
 from shelfwise.operators.ranking import sample_candidates
+from shelfwise.session import reliable_checkpoint
 
 
 def flatten_relations(relations: DataFrame) -> DataFrame:
@@ -95,15 +96,16 @@ def completion_sweep(items: DataFrame, relations: DataFrame, min_confidence: flo
     ``items`` (one ``item`` column) is the set of products found in the
     relations, which is bounded by ``mean basket size / min_support`` and
     not by the number of orders; the pairs of that set are the baskets the
-    sweep is asked about, so they are enumerated as a self join on
-    ``a < b`` of that bounded set.
+    sweep is asked about, so they are enumerated once, as a broadcast
+    nested-loop join on ``a < b`` of that bounded set, and checkpointed:
+    the completion step reads them several times.
     """
     single = items.select(F.array("item").alias("basket"))
     a = items.select(F.col("item").alias("a"))
-    b = items.select(F.col("item").alias("b"))
+    b = F.broadcast(items.select(F.col("item").alias("b")))
     pairs = a.join(b, F.col("a") < F.col("b")).select(F.array("a", "b").alias("basket"))
     baskets = single.unionByName(pairs)
-    basket_lines = baskets.select("basket", F.explode("basket").alias("item"))
+    basket_lines = reliable_checkpoint(baskets.select("basket", F.explode("basket").alias("item")))
     suggested = complete_baskets(basket_lines, relations, min_confidence, basket_col="basket")
     return suggested.groupBy("basket").agg(
         F.array_sort(F.collect_set("product_id")).alias("predicted")
