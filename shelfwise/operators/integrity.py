@@ -114,53 +114,55 @@ def _typed(name: str, df: DataFrame) -> DataFrame:
     return df
 
 
-def quarantine_split(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame, DataFrame]]:
-    """Split each table into kept rows, quarantined rows and the deduplicated input.
-
-    Exact copies are kept once (they are dropped, not quarantined). A row is
-    quarantined, with the first rule it breaks, when a column other than the
-    gap is NULL (``not_null``), its key is shared with a different row
-    (``primary_key``), its name is shared (``unique``, all rows sharing it
-    go), or a reference does not resolve against the *kept* rows of the
-    parent (``foreign_key``). Parents are settled before their children.
-    Returns ``{name: (kept, quarantined, deduplicated)}``; quarantined rows
-    carry ``rule``.
+def flag_rows(rules: TableRules, df: DataFrame, parents_kept: dict[str, DataFrame]) -> DataFrame:
+    """One table's rows, copies removed, each with the first rule it breaks (or NULL).
+
+    Exact copies are kept once (they are dropped, not quarantined). A row
+    breaks ``not_null`` when a column other than the gap is NULL,
+    ``primary_key`` when its key is shared with a different row,
+    ``unique`` when its name is shared (all rows sharing it), and
+    ``foreign_key`` when a reference does not resolve against
+    ``parents_kept``, the kept rows of the parent tables.
     """
-    out: dict[str, tuple[DataFrame, DataFrame, DataFrame]] = {}
-    for r in SHOP_RULES:
-        once = _typed(r.name, tables[r.name]).dropDuplicates()
-        rule = F.lit(None).cast("string")
-        checks = []
-        null_any = F.lit(False)
-        for c in r.not_null:
-            null_any = null_any | F.col(c).isNull()
-        checks.append(("not_null", null_any))
-        w_key = Window.partitionBy(*r.key)
-        checks.append(("primary_key", F.count(F.lit(1)).over(w_key) > 1))
-        for c in r.unique:
-            checks.append(("unique", F.col(c).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(c)) > 1)))
-        flagged = once
-        for i, (name, cond) in enumerate(checks):
-            flagged = flagged.withColumn(f"_c{i}", cond)
-        for i, (name, _) in enumerate(checks):
-            rule = F.when(rule.isNull() & F.col(f"_c{i}"), F.lit(name)).otherwise(rule)
-        flagged = flagged.withColumn("rule", rule).drop(*[f"_c{i}" for i in range(len(checks))])
-        for col, parent, pcol in r.foreign:
-            parent_keys = out[parent][0].select(F.col(pcol).alias(col), F.lit(True).alias("_ok")).distinct()
-            flagged = (
-                flagged.join(parent_keys, col, "left")
-                .withColumn(
-                    "rule",
-                    F.when(F.col("rule").isNull() & F.col("_ok").isNull(), F.lit("foreign_key")).otherwise(
-                        F.col("rule")
-                    ),
-                )
-                .drop("_ok")
+    once = _typed(rules.name, df).dropDuplicates()
+    null_any = F.lit(False)
+    for c in rules.not_null:
+        null_any = null_any | F.col(c).isNull()
+    checks = [("not_null", null_any)]
+    checks.append(("primary_key", F.count(F.lit(1)).over(Window.partitionBy(*rules.key)) > 1))
+    for c in rules.unique:
+        checks.append(("unique", F.col(c).isNotNull() & (F.count(F.lit(1)).over(Window.partitionBy(c)) > 1)))
+    flagged = once
+    for i, (_, cond) in enumerate(checks):
+        flagged = flagged.withColumn(f"_c{i}", cond)
+    rule = F.lit(None).cast("string")
+    for i, (name, _) in enumerate(checks):
+        rule = F.when(rule.isNull() & F.col(f"_c{i}"), F.lit(name)).otherwise(rule)
+    flagged = flagged.withColumn("rule", rule).drop(*[f"_c{i}" for i in range(len(checks))])
+    for col, parent, pcol in rules.foreign:
+        parent_keys = parents_kept[parent].select(F.col(pcol).alias(col)).distinct().withColumn("_ok", F.lit(True))
+        flagged = (
+            flagged.join(parent_keys, col, "left")
+            .withColumn(
+                "rule",
+                F.when(F.col("rule").isNull() & F.col("_ok").isNull(), F.lit("foreign_key")).otherwise(F.col("rule")),
             )
-        cols = tables[r.name].columns
-        kept = flagged.where(F.col("rule").isNull()).select(*cols)
-        quarantined = flagged.where(F.col("rule").isNotNull()).select(*cols, "rule")
-        out[r.name] = (kept, quarantined, once)
+            .drop("_ok")
+        )
+    return flagged.select(*df.columns, "rule")
+
+
+def quarantine_split(tables: dict[str, DataFrame]) -> dict[str, tuple[DataFrame, DataFrame]]:
+    """Split each table into kept and quarantined rows (see :func:`flag_rows`).
+
+    Parents are settled before their children. Returns ``{name: (kept,
+    quarantined)}``; quarantined rows carry ``rule``.
+    """
+    out: dict[str, tuple[DataFrame, DataFrame]] = {}
+    for r in SHOP_RULES:
+        flagged = flag_rows(r, tables[r.name], {name: pair[0] for name, pair in out.items()})
+        kept = flagged.where(F.col("rule").isNull()).drop("rule")
+        out[r.name] = (kept, flagged.where(F.col("rule").isNotNull()))
     return out
 
 

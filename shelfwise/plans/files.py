@@ -202,20 +202,38 @@ def read_csv_exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
 
 
 def load_tables_into(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Write typed tables and quarantined rows below ``out_dir``; return the counts."""
-    split = I.quarantine_split(tables)
+    """Write typed tables and quarantined rows below ``out_dir``; return the counts.
+
+    Each table is flagged once and kept in memory while its kept rows
+    (``tables/<name>``) and quarantined rows with their rule
+    (``quarantine/<name>``) are written and counted. A child checks its
+    references against its parents' kept rows as written, so no parent is
+    recomputed.
+    """
+    from pyspark import StorageLevel
+
+    written: dict[str, DataFrame] = {}
     rows = []
-    for name in SHOP_TABLES:
-        kept, quarantined, once = split[name]
-        kept.write.mode("errorifexists").parquet(f"{out_dir}/tables/{name}")
-        quarantined.withColumn("table_name", F.lit(name)).write.mode("errorifexists").parquet(
-            f"{out_dir}/quarantine/{name}"
-        )
+    for rules in I.SHOP_RULES:
+        name = rules.name
+        flagged = I.flag_rows(rules, tables[name], written).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            flagged.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(
+                f"{out_dir}/tables/{name}"
+            )
+            flagged.where(F.col("rule").isNotNull()).withColumn("table_name", F.lit(name)).write.mode(
+                "errorifexists"
+            ).parquet(f"{out_dir}/quarantine/{name}")
+            stats = flagged.agg(
+                F.count(F.lit(1)).alias("once"), F.count_if(F.col("rule").isNotNull()).alias("quarantined")
+            ).first()
+        finally:
+            flagged.unpersist()
+        written[name] = spark.read.parquet(f"{out_dir}/tables/{name}")
         rows_in = tables[name].count()
-        n_once = once.count()
-        n_kept = spark.read.parquet(f"{out_dir}/tables/{name}").count()
-        n_quarantined = spark.read.parquet(f"{out_dir}/quarantine/{name}").count()
-        rows.append((name, rows_in, rows_in - n_once, n_quarantined, n_kept))
+        rows.append(
+            (name, rows_in, rows_in - stats["once"], stats["quarantined"], stats["once"] - stats["quarantined"])
+        )
     return spark.createDataFrame(
         rows, "table_name string, rows_in bigint, copies_dropped bigint, rows_quarantined bigint, rows_kept bigint"
     )
