@@ -16,11 +16,13 @@ order (file, then row within the file). Each micro-batch goes through
    than ``lateness`` before the running maximum) into the stored open
    carts, and keeps the rest pending. Checkouts among the folded events
    become orders;
-4. writes the new state (open carts, pending events, the maximum, the
-   dropped count) and the batch's orders into a new attempt folder, and
-   last a ``meta`` row that commits it.
+4. appends the batch's orders (and rejected checkouts) to output tables
+   partitioned by batch, writes the new state (open carts, pending events,
+   the maximum, the dropped count) into a new attempt folder, and last a
+   ``meta`` row that commits the batch.
 
-A batch whose ``meta`` exists is never applied again, so a restart from the
+A batch whose ``meta`` exists is never applied again, and only committed
+batches' orders are read from the output table, so a restart from the
 checkpoint (which may replay the last batch) neither loses nor repeats an
 order. When the input is finished, :meth:`CartLogStream.current_carts` and
 :meth:`CartLogStream.orders` fold the pending events too.
@@ -214,7 +216,7 @@ class CartLogStream:
             fresh = fresh.join(pending.select("event_id"), "event_id", "left_anti")
             candidates = pending.unionByName(fresh).dropDuplicates(["event_id"])
             folder = f"{self.out_dir}/state/batch-{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
-            self._fold_and_write(carts, candidates, new_max, folder)
+            self._fold_and_write(carts, candidates, new_max, folder, batch_id)
         finally:
             flagged.unpersist()
         meta = {
@@ -229,7 +231,9 @@ class CartLogStream:
         )
         self._last = meta
 
-    def _fold_and_write(self, carts: DataFrame, candidates: DataFrame, max_us: int | None, folder: str) -> None:
+    def _fold_and_write(
+        self, carts: DataFrame, candidates: DataFrame, max_us: int | None, folder: str, batch_id: int
+    ) -> None:
         if max_us is None:
             horizon = F.lit(None).cast("long")
         else:
@@ -240,11 +244,11 @@ class CartLogStream:
             final = candidates.where(F.coalesce(final_mask, F.lit(False)))
             still_pending = candidates.where(~F.coalesce(final_mask, F.lit(False)))
             still_pending.write.mode("errorifexists").parquet(f"{folder}/pending")
-            self._fold_final(carts, final, folder)
+            self._fold_final(carts, final, folder, batch_id)
         finally:
             candidates.unpersist()
 
-    def _fold_final(self, carts: DataFrame, final: DataFrame, folder: str) -> None:
+    def _fold_final(self, carts: DataFrame, final: DataFrame, folder: str, batch_id: int) -> None:
         events = C.valid_events(final).withColumn("qty", F.lit(1).cast("long"))
         replay = C.replay_open_carts(carts)
         folded = replay.unionByName(events)
@@ -255,11 +259,19 @@ class CartLogStream:
             C.open_carts(segmented).write.mode("errorifexists").parquet(f"{folder}/carts")
             if self.products is not None:
                 lines, rejected = self._orders_of(segmented)
-                lines.write.mode("errorifexists").parquet(f"{folder}/orders")
-                rejected.write.mode("errorifexists").parquet(f"{folder}/rejected")
+                # The output tables are partitioned by batch. A batch's rows
+                # depend only on its input and the committed state, so a
+                # retried batch whose rows were already written skips them.
+                self._append(lines, "orders", batch_id)
+                self._append(rejected, "rejected_checkouts", batch_id)
         finally:
             segmented.unpersist()
 
+    def _append(self, df: DataFrame, table: str, batch_id: int) -> None:
+        path = f"{self.out_dir}/{table}/batch={batch_id}"
+        if self._read(path) is None:
+            df.write.mode("errorifexists").parquet(path)
+
     def _orders_of(self, segmented: DataFrame) -> tuple[DataFrame, DataFrame]:
         """Orders at the checkouts of the given (segmented) events; replayed adds are not checkouts."""
         checkouts = segmented.where(F.col("code") == C.CHECKOUT).select("user_id", "seg", "event_id")
@@ -297,12 +309,13 @@ class CartLogStream:
         return C.cart_state_of_valid(events, as_of, self.ttl_days)
 
     def committed_orders(self) -> DataFrame:
-        """Orders written by committed batches (each exactly once)."""
+        """Rows of the ``orders`` table written by committed batches (each exactly once)."""
         metas = self._metas()
-        if metas is None:
+        table = self._read(f"{self.out_dir}/orders")
+        if metas is None or table is None:
             return self.spark.createDataFrame([], ORDER_LINES)
-        folders = [r["folder"] for r in metas.select("folder").distinct().collect()]
-        return self.spark.read.schema(ORDER_LINES).parquet(*[f"{f}/orders" for f in folders])
+        done = metas.select(F.col("batch_id").cast("int").alias("batch")).distinct()
+        return table.join(F.broadcast(done), "batch", "left_semi").select(*[c.split(" ")[0] for c in ORDER_LINES.split(", ")])
 
     def orders(self) -> DataFrame:
         """All orders once the input is finished: committed ones plus those of pending checkouts."""
