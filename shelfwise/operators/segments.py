@@ -251,15 +251,16 @@ def read_user_segments(exports: DataFrame) -> DataFrame:
     """One cluster per user from the export; the last valid line wins.
 
     A line is valid when both fields, trimmed, are whole decimal numbers
-    with an optional sign (so ``3.0``, empty text and header lines are not).
+    with an optional sign (so ``3.0``, empty text and header lines are not);
+    a number too large for its column makes the line invalid too.
     """
     parsed = exports.select(
         "line_no",
         whole_number("user_id", signed=True).alias("uid"),
-        whole_number("cluster", signed=True).alias("cl"),
+        whole_number("cluster", signed=True).try_cast("int").alias("cl"),
     ).where(F.col("uid").isNotNull() & F.col("cl").isNotNull())
     return parsed.groupBy("uid").agg(F.max_by("cl", "line_no").alias("cl")).select(
-        F.col("uid").alias("user_id"), F.col("cl").cast("int").alias("cluster")
+        F.col("uid").alias("user_id"), F.col("cl").alias("cluster")
     )
 
 

@@ -51,7 +51,7 @@ def _cast_text(text, target: T.DataType):
     if isinstance(target, (T.IntegerType, T.LongType, T.ShortType)):
         direct = trimmed.try_cast(target)
         via_decimal = trimmed.try_cast("decimal(38,9)")
-        whole = F.when(via_decimal == F.floor(via_decimal), via_decimal.cast(target))
+        whole = F.when(via_decimal == F.floor(via_decimal), via_decimal.try_cast(target))
         value = F.coalesce(direct, whole)
     elif isinstance(target, T.BooleanType):
         value = F.when(trimmed.isin("1", "true", "True", "TRUE", "t"), F.lit(True)).when(

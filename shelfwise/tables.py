@@ -124,9 +124,13 @@ class ShopTables:
 
 
 def clean_gap(col: Column | str = "days_since_prior_order") -> Column:
-    """``days_since_prior_order`` as int, with NaN and NULL both NULL."""
+    """``days_since_prior_order`` as int, with NaN and NULL both NULL.
+
+    A value no int can hold (an infinity) also reads as NULL instead of
+    failing the job.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.when(F.isnan(c), F.lit(None)).otherwise(c).cast("int")
+    return F.when(F.isnan(c), F.lit(None)).otherwise(c).try_cast("int")
 
 
 def typed_orders(shop_orders: DataFrame) -> DataFrame:
