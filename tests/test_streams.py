@@ -81,3 +81,17 @@ def test_restart_gives_same_result(spark, log):
     got = [tuple(r) for r in resumed.orders().collect()]
     assert len(got) == len(set(got))
     assert sorted(got) == sorted(orders)
+
+
+def test_stream_on_odd_tables(spark, data_root):
+    odd = f"{data_root}/odd"
+    path = os.path.join(odd, "cart_events.parquet")
+    rows = [r.asDict() for r in read_table(spark, odd, "cart_events").collect()]
+    products = read_table(spark, odd, "products")
+    ids = {r.product_id for r in products.select("product_id").collect()}
+    stream = CartLogStream(spark, split_log(path, 3), tempfile.mkdtemp(prefix="shelfwise-out-"), products=products)
+    stream.run_available()
+    kept = not_late(rows)
+    carts, orders = replay(kept, products=ids, as_of=max(r["ts"] for r in rows))
+    assert _carts(stream.current_carts()) == carts
+    assert sorted(tuple(r) for r in stream.orders().collect()) == sorted(orders)
