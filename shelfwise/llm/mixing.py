@@ -196,14 +196,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     such a column, is the new text's length.
     """
     taken, _ = mix(documents, **options)
-    runs = taken.groupBy(F.col("doc_id").alias("_id"), "pass").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias("_runs"))
-    joined = documents.join(runs, documents["doc_id"] == runs["_id"]).drop("_id", "pass")
+    id_name, runs_name = (f"{name}_{'_'.join(documents.columns)}" for name in ("id", "runs"))
+    runs = taken.groupBy("doc_id", "pass").agg(F.sort_array(F.collect_list(F.struct("start", "words"))).alias(runs_name))
+    runs = runs.select(F.col("doc_id").alias(id_name), runs_name)
+    joined = documents.join(runs, documents["doc_id"] == runs[id_name]).drop(id_name)
     word = re.compile(WORD)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
-            for text, runs in zip(batch["text"], batch.pop("_runs")):
+            for text, runs in zip(batch["text"], batch.pop(runs_name)):
                 spans = [m.span() for m in word.finditer(text)]
                 merged: list[list[int]] = []
                 for run in runs:

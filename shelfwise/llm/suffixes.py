@@ -150,6 +150,19 @@ def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text:
     return out.withColumnRenamed("kept", "text") if keep_text else out
 
 
+def shortened_documents(documents: DataFrame, window: int = 100) -> DataFrame:
+    """The documents, with all their columns, without strings that start earlier too.
+
+    ``n_chars``, if there is such a column, is the new text's length.
+    """
+    kept = remove_repeated_strings(documents, window, keep_text=True).select(F.struct("doc_id", "text").alias("kept"))
+    rest = documents.select(F.struct(*[c for c in documents.columns if c != "text"]).alias("rest"))
+    new = {"text": F.col("kept.text"), "n_chars": F.char_length("kept.text").cast(dict(documents.dtypes).get("n_chars", "bigint"))}
+    return rest.join(kept, F.col("rest.doc_id") == F.col("kept.doc_id")).select(
+        *[new.get(c, F.col("rest").getField(c)).alias(c) for c in documents.columns]
+    )
+
+
 def deduplicated_bytes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document without the strings of 100 bytes that also start earlier."""
     return remove_repeated_strings(read_table(spark, tables_dir, "documents"))
