@@ -123,34 +123,50 @@ def common_shingles(documents: DataFrame) -> Weights:
     return Weights({r["h"] % 2**64: r["n"] / total for r in rows})
 
 
-def candidates(drawn: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of ``id, drawn`` that agree on a band and on half of all values.
+def band_buckets(drawn: DataFrame) -> DataFrame:
+    """``id, key, next`` for ``id, drawn``: a bucket for each band shared with another document."""
+    key = lambda i: F.xxhash64(F.lit(i), *[F.col("drawn")[i * BAND_VALUES + j] for j in range(BAND_VALUES)])
+    buckets = drawn.select("id", F.posexplode(F.array(*map(key, range(BANDS)))).alias("band", "key"))
+    buckets = stored(buckets.select("id", "key", ((F.col("band") + 1) * BAND_VALUES).alias("next")), "buckets")
+    shared = stored(buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"), "shared-buckets")
+    return stored(buckets.join(shared, "key").select("id", "key", "next", "first"), "buckets")
+
+
+def agreeing(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Distinct pairs ``a, b`` that agree on half of all values."""
+    ends = [drawn.select(F.col("id").alias(c), F.col("drawn").alias(f"drawn_{c}")) for c in ("a", "b")]
+    same = sum((F.col("drawn_a")[i] == F.col("drawn_b")[i]).cast("int") for i in range(VALUES))
+    return pairs.distinct().join(ends[0], "a").join(ends[1], "b").where(same >= LEAST_AGREEING).select("a", "b")
+
 
-    Small buckets give all their pairs. In a large one every document is
-    compared with the first; then the bucket is split by a further value, in
-    two ways, until its parts are small or their values equal.
+def pairs_between(buckets: DataFrame, groups: DataFrame, drawn: DataFrame) -> DataFrame:
+    """Pairs ``a < b`` of bucket mates that are not in one group ``id, component`` yet.
+
+    Buckets that lie within one group are done. Small ones give all pairs
+    between groups. In a large one every document is compared with the first,
+    then a further value splits it (the first time in two ways), until its
+    parts are small or have no value left to differ in.
     """
-    key = lambda i: F.xxhash64(F.lit(i), *[F.col("drawn")[i * BAND_VALUES + j] for j in range(BAND_VALUES)])
-    buckets = drawn.select("id", F.posexplode(F.array(*map(key, range(BANDS)))).alias("next", "key"))
-    buckets = stored(buckets.withColumn("next", (F.col("next") + 1) * BAND_VALUES), "buckets")
-    found = None
-    for _ in range(VALUES // 2):
-        sizes = stored(buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"), "bucket-sizes")
-        small = buckets.join(sizes.where(F.col("n") <= FULL_BUCKET), "key").select("key", "id")
-        large = stored(buckets.join(sizes.where(F.col("n") > FULL_BUCKET), "key"), "large-buckets")
-        pairs = small.select("key", F.col("id").alias("a")).join(small.select("key", F.col("id").alias("b")), "key").where("a < b").select("a", "b")
-        pairs = pairs.unionByName(large.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b")))
+    found, ways = None, (0, 5)
+    buckets = buckets.join(groups, "id", "left").select("id", "key", "next", F.coalesce("component", "id").alias("group"))
+    for _ in range(VALUES):
+        buckets = stored(buckets, "buckets")
+        mixed = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "group")).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
+        mixed = stored(mixed.where("low != high").select("key", "n", F.col("first.id").alias("first"), F.col("first.group").alias("first_group")), "mixed-buckets")
+        members = buckets.join(mixed, "key")
+        small = members.where(F.col("n") <= FULL_BUCKET)
+        large = stored(members.where(F.col("n") > FULL_BUCKET), "large-buckets")
+        ends = [small.select("key", F.col("id").alias(c), F.col("group").alias(f"group_{c}")) for c in ("a", "b")]
+        pairs = ends[0].join(ends[1], "key").where("a < b and group_a != group_b").select("a", "b")
+        pairs = pairs.unionByName(large.where("group != first_group").select(F.col("first").alias("a"), F.col("id").alias("b")))
         found = pairs if found is None else found.unionByName(pairs)
         if large.isEmpty():
             break
-        step = F.explode(F.array(F.lit(0), F.lit(5)))
-        further = large.join(drawn, "id").select("id", "drawn", "key", "next", step.alias("step"))
-        value = F.get("drawn", (F.col("next") + F.col("step")) % VALUES)
-        buckets = stored(further.select("id", F.xxhash64("key", "step", value).alias("key"), (F.col("next") + 1).alias("next")), "buckets")
-    found = stored(found.distinct(), "candidate-pairs")
-    ends = [drawn.select(F.col("id").alias(c), F.col("drawn").alias(f"drawn_{c}")) for c in ("a", "b")]
-    agreeing = sum((F.col("drawn_a")[i] == F.col("drawn_b")[i]).cast("int") for i in range(VALUES))
-    return found.join(ends[0], "a").join(ends[1], "b").where(agreeing >= LEAST_AGREEING).select("a", "b")
+        further = large.join(drawn, "id").select("id", "group", "drawn", "key", "next", F.explode(F.array(*map(F.lit, ways))).alias("way"))
+        value = F.get("drawn", (F.col("next") + F.col("way")) % VALUES)
+        buckets = further.select("id", F.xxhash64("key", "way", value).alias("key"), (F.col("next") + 1).alias("next"), "group")
+        ways = (0,)
+    return found
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -175,17 +191,25 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
     same = F.md5(F.col("text").cast("binary"))
     rows = stored(documents.withColumn("same", same).mapInPandas(draw, "doc_id bigint, same string, drawn array<int>"), "drawn-values")
     classes = stored(rows.groupBy("same").agg(F.min(F.struct("doc_id", "drawn")).alias("first")).select("same", "first.*"), "text-classes")
-    pairs = stored(candidates(classes.where("drawn is not null").select(F.col("doc_id").alias("id"), "drawn")), "pairs")
-    involved = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    some = stored(documents.join(involved, documents["doc_id"] == involved["id"], "left_semi"), "candidate-texts")
+    drawn = classes.where("drawn is not null").select(F.col("doc_id").alias("id"), "drawn")
+    buckets = band_buckets(drawn)
+    shared = documents.join(buckets.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
+    shared = stored(shared, "candidate-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             near = [weighted_jaccard(x, y, weights) >= similarity for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[np.array(near, dtype=bool), ["a", "b"]]
 
-    ends = [some.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "x"), ("b", "y"))]
-    links = pairs.join(ends[0], "a").join(ends[1], "b").mapInPandas(compare, "a bigint, b bigint")
+    def linked(pairs: DataFrame) -> DataFrame:
+        ends = [shared.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "x"), ("b", "y"))]
+        pairs = stored(agreeing(pairs, drawn), "pairs")
+        return pairs.join(ends[0], "a").join(ends[1], "b").mapInPandas(compare, "a bigint, b bigint")
+
+    # Most groups hang together by their first documents; only what these
+    # leave apart is then compared among all bucket mates.
+    by_first = stored(linked(buckets.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b"))), "links")
+    links = by_first.unionByName(linked(pairs_between(buckets, components(by_first), drawn)))
     members = rows.select("doc_id", "same").join(classes.select("same", F.col("doc_id").alias("id")), "same")
     group: Column = F.coalesce("component", "id")
     return members.join(components(links), "id", "left").select("doc_id", group.alias("group_id"), (F.col("doc_id") == group).alias("kept"))
