@@ -153,8 +153,6 @@ def frequent_itemsets(
         return baskets.sparkSession.createDataFrame([], "items array<bigint>, freq bigint, support double")
     min_count = min_count_for_support(n_baskets, min_support)
     cap = max_length if max_length else None
-    if min_count == 1 and (cap is None or cap > 2):
-        _check_single_basket_threshold(baskets, min_support, n_baskets, cap)
     if method == "fpgrowth":
         source = baskets if array_input else baskets.groupBy("order_id").agg(F.collect_set("item").alias("items"))
         model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets, minConfidence=1.0).fit(
@@ -175,31 +173,6 @@ def frequent_itemsets(
     )
 
 
-# Above this many itemsets a single-basket threshold is refused (see below).
-MAX_SINGLE_BASKET_ITEMSETS = 10**8
-
-
-def _check_single_basket_threshold(baskets: DataFrame, min_support: float, n_baskets: int, cap) -> None:
-    """Refuse a threshold of one basket when the largest basket alone exceeds the bound.
-
-    With a threshold of one basket every subset of every basket is frequent,
-    so the answer holds at least ``C(m, 1) + ... + C(m, cap)`` itemsets for a
-    largest basket of m items. Rather than run out of memory, the miner
-    stops and says so.
-    """
-    if "items" in baskets.columns:
-        largest = baskets.agg(F.max(F.size(F.array_distinct("items")))).first()[0] or 0
-    else:
-        largest = as_items_long(baskets).groupBy("order_id").count().agg(F.max("count")).first()[0] or 0
-    top = largest if cap is None else min(cap, largest)
-    total = sum(math.comb(largest, j) for j in range(1, top + 1))
-    if total > MAX_SINGLE_BASKET_ITEMSETS:
-        raise ValueError(
-            f"min_support {min_support} is a single basket of {n_baskets}; the largest basket "
-            f"({largest} items) alone would give {total} itemsets. Raise min_support or set max_length."
-        )
-
-
 def itemset_splits(itemsets: DataFrame) -> DataFrame:
     """All ``2^n - 1`` splits of each itemset into antecedent and consequent.
 

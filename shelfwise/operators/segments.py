@@ -132,7 +132,6 @@ def lloyd_fixed_point(
     points: DataFrame,
     centers: list[list[float]],
     cols: list[str] = FEATURES,
-    max_steps: int = 300,
 ) -> list[list[float]]:
     """Lloyd steps from ``centers`` until the means stop moving.
 
@@ -140,16 +139,20 @@ def lloyd_fixed_point(
     bit of a double, so "stopped" means a relative move of at most 1e-12.
 
     A cluster that empties is reseeded with the point farthest from its
-    centre, so all k clusters stay non-empty. Returns the final means; the
-    labelling by nearest mean is then a k-means fixed point.
+    centre, so all k clusters stay non-empty, unless there are fewer distinct
+    points than clusters: then each point is a centre and the rest stay empty.
+    Returns the final means; the labelling by nearest mean is then a k-means
+    fixed point. Each step lowers the inertia, so the loop ends.
     """
     k = len(centers)
-    for _ in range(max_steps):
+    while True:
         label, dist = _nearest(cols, centers)
         labelled = points.select(*cols, label.alias("_label"), dist.alias("_dist"))
         means = _means(labelled, cols, "_label")
         if len(means) < k:
             far = labelled.orderBy(F.col("_dist").desc()).limit(k - len(means)).collect()
+            if not far or far[0]["_dist"] == 0:
+                return centers
             refill = iter([[float(r[c]) for c in cols] for r in far])
             new = [means[j][0] if j in means else next(refill) for j in range(k)]
         else:
@@ -157,8 +160,7 @@ def lloyd_fixed_point(
         moved = max(abs(a - b) / (1.0 + abs(b)) for c_new, c_old in zip(new, centers) for a, b in zip(c_new, c_old))
         centers = new
         if moved <= 1e-12:
-            break
-    return centers
+            return centers
 
 
 def kmeans_centers(

@@ -81,7 +81,8 @@ def read_retail_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 # One field of a tab-separated line: a quoted field (doubled quotes inside),
 # or a run of non-tab characters; each field starts the line or follows a tab.
-_FIELD = r'(?:^|(?<=\t))("(?:[^"]|"")*"|[^\t]*)'
+# The possessive repeats never step back, so a field can be of any width.
+_FIELD = r'(?:^|(?<=\t))("(?:[^"]++|"")*+"|[^\t]*+)'
 
 
 def parse_transactions(lines: DataFrame, line_col: str = "line") -> DataFrame:
