@@ -4,18 +4,24 @@ from __future__ import annotations
 
 import hashlib
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import carts as C
 from shelfwise.session import fresh_folder, output_root
-from shelfwise.tables import ShopTables
+from shelfwise.sources.batches import BatchTables
+from shelfwise.tables import ORDER_LINES, TYPED_SHOP_ORDERS, ShopTables
 
 
 def cart_state(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Every user's current cart as of the log's last event (7-day expiry)."""
-    return C.cart_state(ShopTables(spark, base_dir).cart_events)
+    """Every user's current cart as of the log's last event (7-day expiry).
+
+    The events that the fold skips are written with the reason below the
+    output folder.
+    """
+    events = ShopTables(spark, base_dir).cart_events
+    C.invalid_events(events).write.parquet(fresh_folder(spark, "invalid_cart_events"))
+    return C.cart_state(events)
 
 
 def invalid_cart_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -35,26 +41,6 @@ def orders_from_cart_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path)
-        return True
-    except AnalysisException:
-        return False
-
-
-def append_batch(spark: SparkSession, df: DataFrame, table_dir: str, batch_key: str) -> str:
-    """Append ``df`` to a table folder once per batch key.
-
-    The rows go to ``<table_dir>/batch=<key>``; if that batch was already
-    written (a retried job), nothing is appended again.
-    """
-    path = f"{table_dir}/batch={batch_key}"
-    if not _exists(spark, path):
-        df.write.mode("errorifexists").parquet(path)
-    return path
-
-
 def checkout_carts_into(
     spark: SparkSession,
     cookies: DataFrame,
@@ -64,38 +50,42 @@ def checkout_carts_into(
 ) -> DataFrame:
     """Check out every cart cookie and append the new orders and lines.
 
-    The batch key is a digest of the cookies' content and of the order ids
-    in use, so a retried batch appends nothing twice. Rejected carts go to
-    ``rejected_carts`` with their reason. Returns the new lines with their
-    user.
+    The tables ``shop_orders``, ``order_lines`` and ``rejected_carts`` (with
+    the reason) below ``tables_dir`` take the rows; read them with
+    :class:`~shelfwise.sources.batches.BatchTables`. A batch is known by the
+    content of its cookies, so a retry returns the orders made the first
+    time. Order ids go on from the largest in ``shop_orders`` or appended by
+    an earlier batch. Returns the batch's lines with their user.
     """
-    max_id = shop_orders.agg(F.max("order_id")).first()[0] or 0
-    digest_row = cookies.agg(
+    tables = BatchTables(spark, tables_dir)
+    content = cookies.agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.xxhash64("user_id", "cart").cast("decimal(38,0)")).alias("h"),
     ).first()
-    key = hashlib.sha256(f"{max_id}:{digest_row['n']}:{digest_row['h']}".encode()).hexdigest()[:16]
-    orders, lines, rejected = C.checkout_carts(cookies, products, max_id)
-    # Each append is idempotent on its own, so a retry after a crash between
-    # them completes the batch. Lines go before orders: a reader joining
-    # lines to orders never sees an order without its lines.
-    stored_path = append_batch(spark, lines, f"{tables_dir}/new_lines_with_user", key)
-    stored = spark.read.parquet(stored_path)
-    append_batch(
-        spark,
-        stored.select("order_id", "product_id", "add_to_cart_order", "reordered", F.lit("prod").alias("eval_set")),
-        f"{tables_dir}/order_lines",
-        key,
-    )
-    append_batch(spark, orders, f"{tables_dir}/shop_orders", key)
-    append_batch(spark, rejected, f"{tables_dir}/rejected_carts", key)
-    return stored
+    batch = f"{content['n']}:{content['h']}"
+    done = tables.finished(batch)
+    if done is None:
+        appended = tables.read("shop_orders", TYPED_SHOP_ORDERS)
+        used = shop_orders.select("order_id").unionByName(appended.select("order_id"))
+        orders, lines, rejected = C.checkout_carts(cookies, products, used.agg(F.max("order_id")).first()[0] or 0)
+        attempt = tables.new_attempt()
+        tables.write(attempt, "shop_orders", orders)
+        tables.write(attempt, "order_lines", lines.drop("user_id").withColumn("eval_set", F.lit("prod")))
+        tables.write(attempt, "rejected_carts", rejected)
+        tables.commit(batch, attempt)
+    else:
+        attempt = done["attempt"]
+    users = tables.read_attempt("shop_orders", TYPED_SHOP_ORDERS, attempt).select("order_id", "user_id")
+    return tables.read_attempt("order_lines", ORDER_LINES, attempt).join(users, "order_id")
 
 
 def checkout_carts(spark: SparkSession, base_dir: str) -> DataFrame:
-    """New orders and lines from every stored cart, appended to the shop's tables."""
+    """New orders and lines from every stored cart, appended to the shop's tables.
+
+    Each tables folder has an output folder of its own.
+    """
     t = ShopTables(spark, base_dir)
-    tables_dir = f"{output_root(spark)}/shop_tables"
-    return checkout_carts_into(spark, t.cart_cookies, t.products, t.shop_orders, tables_dir).select(
-        "order_id", "user_id", "product_id", "add_to_cart_order", "reordered"
-    )
+    shop = hashlib.sha256(base_dir.rstrip("/").encode()).hexdigest()[:16]
+    return checkout_carts_into(
+        spark, t.cart_cookies, t.products, t.shop_orders, f"{output_root(spark)}/shop_tables-{shop}"
+    ).select("order_id", "user_id", "product_id", "add_to_cart_order", "reordered")

@@ -16,16 +16,14 @@ order (file, then row within the file). Each micro-batch goes through
    than ``lateness`` before the running maximum) into the stored open
    carts, and keeps the rest pending. Checkouts among the folded events
    become orders;
-4. appends the batch's orders (and rejected checkouts) to output tables
-   partitioned by batch, writes the new state (open carts, pending events,
-   the maximum, the dropped count) into a new attempt folder, and last a
-   ``meta`` row that commits the batch.
+4. writes the batch's orders and rejected checkouts, the open carts that a
+   later event can still reach, and the pending events, and commits them
+   all at once (see :mod:`shelfwise.sources.batches`).
 
-A batch whose ``meta`` exists is never applied again, and only committed
-batches' orders are read from the output table, so a restart from the
-checkpoint (which may replay the last batch) neither loses nor repeats an
-order. When the input is finished, :meth:`CartLogStream.current_carts` and
-:meth:`CartLogStream.orders` fold the pending events too.
+A committed batch is never applied again and a failed one leaves nothing
+that counts, so a restart from the checkpoint (which may replay the last
+batch) neither loses nor repeats an order. :meth:`CartLogStream.finish`
+declares the input finished and appends the orders of the pending events.
 
 Why not Spark's watermark: its lateness is judged per micro-batch, so what
 gets dropped depends on how the input was split. The rule here depends
@@ -35,22 +33,19 @@ result.
 
 from __future__ import annotations
 
-import json
-import time
-import uuid
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.operators import carts as C
+from shelfwise.sources.batches import BatchTables
 from shelfwise.tables import CART_EVENTS
 
 DAY_MICROS = C.DAY_MICROS
 CHUNK_ROWS = 1 << 20
 OPEN_CARTS = "user_id bigint, product_id bigint, quantity int, position int, last_ts timestamp"
 ORDER_LINES = "event_id bigint, user_id bigint, product_id bigint, quantity int, position int"
+REJECTED = "event_id bigint, user_id bigint, unknown_products array<bigint>"
 PENDING = "event_id bigint, ts timestamp, user_id bigint, action string, product_id bigint"
 
 
@@ -81,28 +76,29 @@ def late_flags(batch: DataFrame, prior_max_micros: int | None, lateness_days: in
 class CartLogStream:
     """Open carts and checkout orders from a stream of cart-log Parquet files.
 
-    ``source_dir`` holds the log's files; ``glob`` picks them (one file per
-    micro-batch, in the order the stream lists them). ``out_dir`` holds the
-    stream checkpoint, the committed state and the orders; it must be on
-    storage every executor can reach.
+    ``source`` is the log: one file or a folder of files. Files are read in
+    the order of their modification times, ``files_per_batch`` at a time, and
+    by name within a batch; with None, all files that are there make one
+    batch, so names alone give the table order. ``out_dir`` holds the stream
+    checkpoint, the committed state and the orders; it must be on storage
+    every executor can reach.
     """
 
     def __init__(
         self,
         spark: SparkSession,
-        source_dir: str,
+        source: str,
         out_dir: str,
         products: DataFrame | None = None,
-        glob: str = "*.parquet",
         lateness_days: int = 5,
         ttl_days: int = C.DEFAULT_TTL_DAYS,
-        files_per_batch: int = 1,
+        files_per_batch: int | None = 1,
     ):
         self.spark = spark
-        self.source_dir = source_dir
+        self.source = source
         self.out_dir = out_dir.rstrip("/")
+        self.tables = BatchTables(spark, f"{self.out_dir}/tables")
         self.products = products
-        self.glob = glob
         self.lateness_days = lateness_days
         self.ttl_days = ttl_days
         self.files_per_batch = files_per_batch
@@ -110,14 +106,12 @@ class CartLogStream:
 
     # ------------------------------------------------------------ running
 
-    def source(self) -> DataFrame:
-        stream = (
-            self.spark.readStream.schema(CART_EVENTS)
-            .option("pathGlobFilter", self.glob)
-            .option("maxFilesPerTrigger", self.files_per_batch)
-            .parquet(self.source_dir)
-        )
-        return stream.select(
+    def events(self) -> DataFrame:
+        """The log as a stream, with the place of each row."""
+        reader = self.spark.readStream.schema(CART_EVENTS)
+        if self.files_per_batch is not None:
+            reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
+        return reader.parquet(self.source).select(
             "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
         )
 
@@ -126,203 +120,130 @@ class CartLogStream:
 
         ``stop_after_batches`` stops early after that many batches in this
         run, as an interrupted job would; a later run resumes from the
-        checkpoint.
+        checkpoint. A log without files is an error, and so is reading on
+        after :meth:`finish`.
         """
+        last = self.last_meta()
+        if last is not None and last["finished"]:
+            raise ValueError(f"the input of {self.out_dir} was declared finished")
         self._budget = stop_after_batches
-        writer = (
-            self.source()
+        query = (
+            self.events()
             .writeStream.foreachBatch(self._process)
             .option("checkpointLocation", f"{self.out_dir}/checkpoint")
             .trigger(availableNow=True)
+            .start()
         )
-        query = writer.start()
         try:
             query.awaitTermination()
         except Exception:
             if self._budget is None or self._budget > 0:
                 raise
+        if self.last_meta() is None and stop_after_batches is None:
+            raise FileNotFoundError(f"no cart log files in {self.source}")
+
+    def finish(self) -> None:
+        """Declare the input finished: fold the pending events and append their orders."""
+        last = self.last_meta()
+        if last is not None and not last["finished"]:
+            carts, pending = self._state(last)
+            self._apply(last["batch_id"] + 1, carts, pending, last["max_us"], last["dropped"], finished=True)
 
     # ------------------------------------------------------------ state
 
-    def _read(self, path: str, fmt: str = "parquet") -> DataFrame | None:
-        try:
-            return self.spark.read.format(fmt).load(path)
-        except AnalysisException:
-            return None
-
-    def _metas(self) -> DataFrame | None:
-        metas = self._read(f"{self.out_dir}/state/batch-*/attempt-*/meta", "json")
-        if metas is None or "batch_id" not in metas.columns:
-            return None
-        return metas
-
-    def _committed(self, batch_id: int):
-        metas = self._metas()
-        if metas is None:
-            return None
-        return metas.where(F.col("batch_id") == batch_id).first()
-
-    def last_meta(self, before: int | None = None):
-        """The newest committed batch's meta row (before ``before`` if given)."""
-        metas = self._metas()
-        if metas is None:
-            return None
-        if before is not None:
-            metas = metas.where(F.col("batch_id") < before)
-        return metas.orderBy(F.col("batch_id").desc()).first()
-
-    def _state(self, meta) -> tuple[DataFrame, DataFrame]:
-        if meta is None:
-            empty = self.spark.createDataFrame([], OPEN_CARTS)
-            return empty, self.spark.createDataFrame([], PENDING)
-        folder = meta["folder"]
-        return self.spark.read.parquet(f"{folder}/carts"), self.spark.read.parquet(f"{folder}/pending")
+    def last_meta(self) -> dict | None:
+        """The last committed batch: its number, attempt, largest ``ts`` and count of late events so far."""
+        if self._last is None:
+            row = self.tables.commits().orderBy(F.col("batch").cast("bigint").desc()).first()
+            if row is not None:
+                self._last = {"batch_id": int(row["batch"]), "attempt": row["attempt"], "max_us": None} | row["facts"]
+        return self._last
 
-    # ------------------------------------------------------------ one batch
+    def _state(self, meta: dict | None) -> tuple[DataFrame, DataFrame]:
+        if meta is None:
+            return self.spark.createDataFrame([], OPEN_CARTS), self.spark.createDataFrame([], PENDING)
+        return (
+            self.tables.read_attempt("carts", OPEN_CARTS, meta["attempt"]),
+            self.tables.read_attempt("pending", PENDING, meta["attempt"]),
+        )
 
-    def _previous(self, batch_id: int):
-        """The committed meta before ``batch_id``, or "done" if this batch is committed.
+    def _replayed(self, carts: DataFrame, events: DataFrame) -> DataFrame:
+        """Stored carts and newer events as one log."""
+        return C.replay_open_carts(carts).unionByName(C.valid_events(events).withColumn("qty", F.lit(1).cast("long")))
 
-        After the first batch of a run the last commit is known in memory,
-        so a long-running stream does not re-read every earlier meta.
-        """
-        if self._last is not None and self._last["batch_id"] == batch_id - 1:
-            return self._last
-        if self._committed(batch_id) is not None:
-            return "done"
-        return self.last_meta(before=batch_id)
+    # ------------------------------------------------------------ one batch
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         if self._budget is not None:
             if self._budget <= 0:
                 raise InterruptedError("stopped on request")
             self._budget -= 1
-        prev = self._previous(batch_id)
-        if prev == "done":
+        last = self.last_meta()
+        if last is not None and last["batch_id"] >= batch_id:
             return
-        prior_max = prev["max_us"] if prev is not None else None
-        dropped_before = prev["dropped"] if prev is not None else 0
-        carts, pending = self._state(prev)
-
+        prior_max, dropped = (last["max_us"], last["dropped"]) if last else (None, 0)
+        carts, pending = self._state(last)
         flagged = late_flags(batch, prior_max, self.lateness_days).persist()
         try:
-            stats = flagged.agg(
-                F.max(F.unix_micros("ts")).alias("batch_max"), F.count_if("late").alias("late")
-            ).first()
-            new_max = max(x for x in (prior_max, stats["batch_max"]) if x is not None) if (
-                prior_max is not None or stats["batch_max"] is not None
-            ) else None
-            fresh = flagged.where(~F.col("late")).select("event_id", "ts", "user_id", "action", "product_id")
+            stats = flagged.agg(F.max(F.unix_micros("ts")).alias("top"), F.count_if("late").alias("late")).first()
+            tops = [t for t in (prior_max, stats["top"]) if t is not None]
+            fresh = flagged.where(~F.col("late")).select(pending.columns)
             fresh = fresh.join(pending.select("event_id"), "event_id", "left_anti")
-            candidates = pending.unionByName(fresh).dropDuplicates(["event_id"])
-            folder = f"{self.out_dir}/state/batch-{batch_id}/attempt-{uuid.uuid4().hex[:12]}"
-            self._fold_and_write(carts, candidates, new_max, folder, batch_id)
+            events = pending.unionByName(fresh).dropDuplicates(["event_id"])
+            self._apply(batch_id, carts, events, max(tops, default=None), dropped + stats["late"])
         finally:
             flagged.unpersist()
-        meta = {
-            "batch_id": batch_id,
-            "max_us": new_max,
-            "dropped": int(dropped_before) + int(stats["late"]),
-            "folder": folder,
-            "written_ms": int(time.time() * 1000),
-        }
-        self.spark.createDataFrame([json.dumps(meta)], "string").coalesce(1).write.mode("errorifexists").text(
-            f"{folder}/meta"
-        )
-        self._last = meta
 
-    def _fold_and_write(
-        self, carts: DataFrame, candidates: DataFrame, max_us: int | None, folder: str, batch_id: int
+    def _apply(
+        self, batch_id: int, carts: DataFrame, events: DataFrame, max_us: int | None, dropped: int, finished: bool = False
     ) -> None:
-        if max_us is None:
-            horizon = F.lit(None).cast("long")
-        else:
-            horizon = F.lit(max_us - self.lateness_days * DAY_MICROS)
-        final_mask = F.unix_micros("ts") < horizon
-        candidates = candidates.persist()
-        try:
-            final = candidates.where(F.coalesce(final_mask, F.lit(False)))
-            still_pending = candidates.where(~F.coalesce(final_mask, F.lit(False)))
-            still_pending.write.mode("errorifexists").parquet(f"{folder}/pending")
-            self._fold_final(carts, final, folder, batch_id)
-        finally:
-            candidates.unpersist()
-
-    def _fold_final(self, carts: DataFrame, final: DataFrame, folder: str, batch_id: int) -> None:
-        events = C.valid_events(final).withColumn("qty", F.lit(1).cast("long"))
-        replay = C.replay_open_carts(carts)
-        folded = replay.unionByName(events)
+        """Fold the events that are final into the carts, write everything and commit it."""
+        horizon = None if max_us is None else max_us - self.lateness_days * DAY_MICROS
+        final = F.lit(finished) | F.coalesce(F.unix_micros("ts") < F.lit(horizon), F.lit(False))
+        attempt = self.tables.new_attempt()
+        events = events.persist()
         # The segmented events feed the carts, the orders and the rejects;
         # they are kept for the length of this batch only.
-        segmented = C.segment_events(folded, self.ttl_days).persist()
+        segmented = C.segment_events(self._replayed(carts, events.where(final)), self.ttl_days).persist()
         try:
-            C.open_carts(segmented).write.mode("errorifexists").parquet(f"{folder}/carts")
+            self.tables.write(attempt, "pending", events.where(~final))
+            # No event to come is before the horizon, so carts that expire by then are gone for good.
+            alive = F.unix_micros("last_ts") > F.lit(horizon) - F.lit(self.ttl_days * DAY_MICROS)
+            self.tables.write(attempt, "carts", C.open_carts(segmented).where(alive))
             if self.products is not None:
-                lines, rejected = self._orders_of(segmented)
-                # The output tables are partitioned by batch. A batch's rows
-                # depend only on its input and the committed state, so a
-                # retried batch whose rows were already written skips them.
-                self._append(lines, "orders", batch_id)
-                self._append(rejected, "rejected_checkouts", batch_id)
+                lines, rejected = C.orders_of_segments(segmented, self.products)
+                self.tables.write(attempt, "orders", lines)
+                self.tables.write(attempt, "rejected_checkouts", rejected)
         finally:
             segmented.unpersist()
-
-    def _append(self, df: DataFrame, table: str, batch_id: int) -> None:
-        path = f"{self.out_dir}/{table}/batch={batch_id}"
-        if self._read(path) is None:
-            df.write.mode("errorifexists").parquet(path)
-
-    def _orders_of(self, segmented: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Orders at the checkouts of the given (segmented) events; replayed adds are not checkouts."""
-        checkouts = segmented.where(F.col("code") == C.CHECKOUT).select("user_id", "seg", "event_id")
-        lines = C.segment_lines(segmented).join(checkouts, ["user_id", "seg"], "inner")
-        known = F.broadcast(self.products.select("product_id", F.lit(True).alias("known")))
-        lines = lines.join(known, "product_id", "left")
-        verdict = lines.groupBy("event_id").agg(
-            F.array_sort(F.collect_set(F.when(F.col("known").isNull(), F.col("product_id")))).alias("unknown_products"),
-            F.first("user_id").alias("user_id"),
-        )
-        rejected = verdict.where(F.size("unknown_products") > 0).select("event_id", "user_id", "unknown_products")
-        accepted = lines.join(rejected.select("event_id"), "event_id", "left_anti")
-        w = Window.partitionBy("event_id").orderBy("entry")
-        out = accepted.withColumn("position", (F.row_number().over(w) - 1).cast("int")).select(
-            "event_id", "user_id", "product_id", "quantity", "position"
-        )
-        return out, rejected
+            events.unpersist()
+        facts = {"dropped": dropped, "finished": int(finished)} | ({} if max_us is None else {"max_us": max_us})
+        self.tables.commit(str(batch_id), attempt, **facts)
+        self._last = {"batch_id": batch_id, "attempt": attempt, "max_us": None} | facts
 
     # ------------------------------------------------------------ results
 
     def dropped_late(self) -> int:
         meta = self.last_meta()
-        return 0 if meta is None else int(meta["dropped"])
+        return 0 if meta is None else meta["dropped"]
 
     def current_carts(self) -> DataFrame:
-        """Open carts once the input is finished: pending events folded, expiry as of the last ``ts``."""
+        """Open carts if the input ends here: pending events folded, expiry as of the last ``ts``."""
         meta = self.last_meta()
-        carts, pending = self._state(meta)
         if meta is None or meta["max_us"] is None:
-            return self.spark.createDataFrame([], "user_id bigint, product_id bigint, quantity int, position int")
+            return C.cart_state_of_valid(self._replayed(*self._state(None)), None)
         as_of = self.spark.range(1).select(F.timestamp_micros(F.lit(meta["max_us"])).alias("t")).first()["t"]
-        events = C.replay_open_carts(carts).unionByName(
-            C.valid_events(pending).withColumn("qty", F.lit(1).cast("long"))
-        )
-        return C.cart_state_of_valid(events, as_of, self.ttl_days)
+        return C.cart_state_of_valid(self._replayed(*self._state(meta)), as_of, self.ttl_days)
 
     def committed_orders(self) -> DataFrame:
-        """Rows of the ``orders`` table written by committed batches (each exactly once)."""
-        metas = self._metas()
-        table = self._read(f"{self.out_dir}/orders")
-        if metas is None or table is None:
-            return self.spark.createDataFrame([], ORDER_LINES)
-        done = metas.select(F.col("batch_id").cast("int").alias("batch")).distinct()
-        return table.join(F.broadcast(done), "batch", "left_semi").select(*[c.split(" ")[0] for c in ORDER_LINES.split(", ")])
+        """The rows of the ``orders`` table, each order once."""
+        return self.tables.read("orders", ORDER_LINES)
+
+    def rejected_checkouts(self) -> DataFrame:
+        """Checkouts that made no order, with the products the catalog lacks."""
+        return self.tables.read("rejected_checkouts", REJECTED)
 
     def orders(self) -> DataFrame:
-        """All orders once the input is finished: committed ones plus those of pending checkouts."""
-        meta = self.last_meta()
-        carts, pending = self._state(meta)
-        events = C.replay_open_carts(carts).unionByName(
-            C.valid_events(pending).withColumn("qty", F.lit(1).cast("long"))
-        )
-        flushed, _ = self._orders_of(C.segment_events(events, self.ttl_days))
-        return self.committed_orders().unionByName(flushed)
+        """All orders if the input ends here: committed ones plus those of pending checkouts."""
+        segmented = C.segment_events(self._replayed(*self._state(self.last_meta())), self.ttl_days)
+        return self.committed_orders().unionByName(C.orders_of_segments(segmented, self.products)[0])

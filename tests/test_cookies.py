@@ -10,7 +10,8 @@ import pytest
 from shelfwise.operators import carts as C
 from shelfwise.plans import carts as PC
 from shelfwise.plans import shop as PSh
-from shelfwise.tables import read_table
+from shelfwise.sources.batches import BatchTables
+from shelfwise.tables import TYPED_SHOP_ORDERS, read_table
 
 WHOLE = re.compile(r"^[0-9]+$")
 
@@ -104,6 +105,67 @@ def test_checkout_retry_appends_nothing_twice(spark, sf_dir, tmp_path):
     assert {r.eval_set for r in orders.select("eval_set").distinct().collect()} == {"prod"}
 
 
+#: Made-up carts for two checkouts of a small shop, whose last order is 90.
+MONDAY = [(1, '{"5": 1, "6": 2}'), (2, '{"6": 1}'), (3, '{"7": 1}')]
+TUESDAY = [(1, '{"5": 4}'), (4, '{"6": 1, "5": 1}')]
+
+
+@pytest.fixture
+def small_shop(spark):
+    products = spark.createDataFrame([(5,), (6,)], "product_id bigint")
+    orders = spark.createDataFrame([(90,)], "order_id bigint")
+    cookies = lambda rows: spark.createDataFrame(rows, "user_id bigint, cart string")
+    return products, orders, cookies
+
+
+def appended_orders(spark, folder):
+    rows = BatchTables(spark, folder).read("shop_orders", TYPED_SHOP_ORDERS).collect()
+    return sorted((r.order_id, r.user_id) for r in rows)
+
+
+def test_checkouts_share_no_order_id(spark, small_shop, tmp_path):
+    products, orders, cookies = small_shop
+    for rows in (MONDAY, TUESDAY):
+        PC.checkout_carts_into(spark, cookies(rows), products, orders, str(tmp_path))
+    assert appended_orders(spark, str(tmp_path)) == [(91, 1), (92, 2), (93, 1), (94, 4)]
+    rejected = BatchTables(spark, str(tmp_path)).read("rejected_carts", "user_id bigint, reason string")
+    assert [tuple(r) for r in rejected.collect()] == [(3, "unknown_product")]
+
+
+def test_retry_with_appended_orders_in_the_shop_adds_nothing(spark, small_shop, tmp_path):
+    products, orders, cookies = small_shop
+    first = PC.checkout_carts_into(spark, cookies(MONDAY), products, orders, str(tmp_path))
+    later = orders.union(first.select("order_id"))
+    again = PC.checkout_carts_into(spark, cookies(MONDAY), products, later, str(tmp_path))
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, first.collect()))
+    assert appended_orders(spark, str(tmp_path)) == [(91, 1), (92, 2)]
+
+
+@pytest.mark.parametrize("step", ["order_lines", "commit"])
+def test_checkout_after_a_failed_write(spark, small_shop, tmp_path, monkeypatch, step):
+    products, orders, cookies = small_shop
+    write = BatchTables.write
+
+    def fail(tables, attempt, name, rows):
+        if name == step:
+            raise OSError("storage is full")
+        write(tables, attempt, name, rows)
+
+    def fail_last(tables, batch, attempt):
+        raise OSError("storage is full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BatchTables, "write", fail)
+        if step == "commit":
+            broken.setattr(BatchTables, "commit", fail_last)
+        with pytest.raises(OSError):
+            PC.checkout_carts_into(spark, cookies(MONDAY), products, orders, str(tmp_path))
+    assert appended_orders(spark, str(tmp_path)) == []
+    lines = PC.checkout_carts_into(spark, cookies(MONDAY), products, orders, str(tmp_path))
+    assert lines.count() == 3
+    assert appended_orders(spark, str(tmp_path)) == [(91, 1), (92, 2)]
+
+
 def test_cart_details_drop_unknown(spark, sf_dir):
     details = PSh.cart_details(spark, sf_dir)
     products = read_table(spark, sf_dir, "products")

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import os
 import tempfile
-from datetime import timedelta
+from datetime import datetime, timedelta
 
 import pyarrow.parquet as pq
 import pytest
 
+from shelfwise.plans.streams import cart_state_stream
+from shelfwise.sources.batches import BatchTables
 from shelfwise.streaming.carts import CartLogStream
-from shelfwise.tables import read_table
+from shelfwise.tables import CART_EVENTS, read_table
 from tests.cart_replay import replay
 
 
@@ -95,3 +97,66 @@ def test_stream_on_odd_tables(spark, data_root):
     carts, orders = replay(kept, products=ids, as_of=max(r["ts"] for r in rows))
     assert _carts(stream.current_carts()) == carts
     assert sorted(tuple(r) for r in stream.orders().collect()) == sorted(orders)
+
+
+def test_finished_input_appends_every_order(spark, log):
+    path, rows, products, ids = log
+    stream = CartLogStream(spark, split_log(path, 3), tempfile.mkdtemp(prefix="shelfwise-out-"), products=products)
+    stream.run_available()
+    _, orders = replay(not_late(rows), products=ids, as_of=max(r["ts"] for r in rows))
+    assert stream.committed_orders().count() < len(orders)
+    carts = _carts(stream.current_carts())
+    stream.finish()
+    stream.finish()
+    assert sorted(tuple(r) for r in stream.committed_orders().collect()) == sorted(orders)
+    assert _carts(stream.current_carts()) == carts
+    with pytest.raises(ValueError, match="finished"):
+        stream.run_available()
+
+
+def test_failed_batch_is_done_again(spark, log, monkeypatch):
+    path, rows, products, ids = log
+    folder, out = split_log(path, 2), tempfile.mkdtemp(prefix="shelfwise-out-")
+
+    def fail(*args, **facts):
+        raise OSError("storage is full")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(BatchTables, "commit", fail)
+        with pytest.raises(Exception, match="storage is full"):
+            CartLogStream(spark, folder, out, products=products).run_available()
+    stream = CartLogStream(spark, folder, out, products=products)
+    stream.run_available()
+    stream.finish()
+    _, orders = replay(not_late(rows), products=ids, as_of=max(r["ts"] for r in rows))
+    assert sorted(tuple(r) for r in stream.committed_orders().collect()) == sorted(orders)
+
+
+def test_log_stored_as_a_folder_of_files(spark, log, tmp_path):
+    """File names give the table order, whatever the files' modification times."""
+    path, rows, products, ids = log
+    folder = split_log(path, 4)
+    for i, name in enumerate(sorted(os.listdir(folder), reverse=True)):
+        os.utime(os.path.join(folder, name), (2_000_000 + i, 2_000_000 + i))
+    os.symlink(folder, tmp_path / "cart_events.parquet")
+    carts, _ = replay(not_late(rows), products=ids, as_of=max(r["ts"] for r in rows))
+    assert carts and _carts(cart_state_stream(spark, str(tmp_path))) == carts
+
+
+def test_log_without_files_is_an_error(spark, tmp_path):
+    (tmp_path / "cart_events.parquet").mkdir()
+    with pytest.raises(FileNotFoundError):
+        cart_state_stream(spark, str(tmp_path))
+
+
+def test_expired_carts_leave_the_state(spark, tmp_path):
+    # Made-up log: user 1 leaves a cart behind, user 2 returns a month later.
+    day = lambda d: datetime(2024, 1, 1) + timedelta(days=d)
+    rows = [(1, day(0), 1, "add", 5), (2, day(20), 2, "add", 6), (3, day(31), 2, "add", 7)]
+    spark.createDataFrame(rows, CART_EVENTS).coalesce(1).write.parquet(str(tmp_path / "log"))
+    stream = CartLogStream(spark, str(tmp_path / "log"), str(tmp_path / "out"))
+    stream.run_available()
+    stored, pending = stream._state(stream.last_meta())
+    assert [r.user_id for r in stored.collect()] == [2]
+    assert [r.event_id for r in pending.collect()] == [3]
+    assert _carts(stream.current_carts()) == {(2, 7): (1, 0)}
