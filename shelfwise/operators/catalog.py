@@ -108,6 +108,37 @@ def page_info(counts: DataFrame, limit: int = 10, page: int = 2) -> DataFrame:
     )
 
 
+def catalog_pages(
+    matches: DataFrame, aisles: DataFrame, departments: DataFrame, limit: int = 10
+) -> DataFrame:
+    """All pages of many catalog requests, newest product id first, with their totals.
+
+    ``matches`` holds the products that each request ``(filter, request_id)``
+    asks for. Products of an unknown aisle or department count in the totals
+    but are not listed, so last pages can be empty.
+    """
+    _check_paging(limit, 1)
+    aisle = aisles.select("aisle_id", "aisle", F.lit(True).alias("_in_aisle"))
+    department = departments.select("department_id", "department", F.lit(True).alias("_in_department"))
+    named = matches.join(F.broadcast(aisle), "aisle_id", "left").join(F.broadcast(department), "department_id", "left")
+    listed = F.col("_in_aisle").isNotNull() & F.col("_in_department").isNotNull()
+    request = Window.partitionBy("filter", "request_id")
+    place = F.row_number().over(request.orderBy(listed.desc(), F.col("product_id").desc()))
+    numbered = named.withColumn("position", place).withColumn("total_records", F.count(F.lit(1)).over(request))
+    return numbered.where(listed).select(
+        "filter",
+        "request_id",
+        F.ceil(F.col("position") / F.lit(limit)).cast("int").alias("page"),
+        "position",
+        "product_id",
+        "product_name",
+        "aisle",
+        "department",
+        "total_records",
+        F.ceil(F.col("total_records") / F.lit(limit)).cast("bigint").alias("total_pages"),
+    )
+
+
 def product_listing(
     products: DataFrame,
     aisles: DataFrame,

@@ -72,13 +72,29 @@ def basket_items(lines: DataFrame, item_col: str = "product_id") -> DataFrame:
     return lines.select("order_id", F.col(item_col).alias("item")).dropDuplicates()
 
 
+#: Parts that the lines of one item are spread over when they meet what belongs to the item.
+ITEM_PARTS = 32
+
+
+def join_by_item(basket_lines: DataFrame, by_item: DataFrame, basket_col: str) -> DataFrame:
+    """Basket lines with the rows of their ``item`` in ``by_item``.
+
+    An item in most baskets would send its lines to one task. Its lines are
+    split by basket, and the rows of ``by_item``, the far smaller table, are
+    copied to every part.
+    """
+    part = F.pmod(F.xxhash64(basket_col), F.lit(ITEM_PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(ITEM_PARTS - 1)))
+    return basket_lines.withColumn("_part", part).join(by_item.withColumn("_part", parts), ["item", "_part"]).drop("_part")
+
+
 def baskets(lines: DataFrame, item_col: str = "product_id") -> DataFrame:
     """One row per order: ``items`` = its distinct items sorted ascending.
 
     ``item_col="aisle_id"`` on enriched lines gives aisle baskets.
     """
     return (
-        basket_items(lines, item_col)
+        basket_items(lines.repartition("order_id"), item_col)
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
     )
@@ -91,7 +107,8 @@ def named_baskets(order_lines: DataFrame, products: DataFrame, first: int | None
     the first N orders by id (``None`` keeps all).
     """
     names = products.select("product_id", "product_name")
-    lines = distinct_lines(order_lines).select("order_id", "product_id", "add_to_cart_order")
+    lines = order_lines.select("order_id", "product_id", "add_to_cart_order").repartition("order_id")
+    lines = distinct_lines(lines)
     out = (
         lines.join(F.broadcast(names), "product_id", "left")
         .groupBy("order_id")

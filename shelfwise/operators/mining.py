@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwise.operators.lines import join_by_item
 from shelfwise.session import reliable_checkpoint
 
 RULE_COLUMNS = ["antecedent", "consequent", "support", "confidence", "lift"]
@@ -91,7 +92,7 @@ def levelwise_itemsets(items_long: DataFrame, min_count: int, max_length: int |
         counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
         counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
         cached.append(counts)
-        lines = reliable_checkpoint(pairs.join(F.broadcast(counts.select("item")), "item", "left_semi").repartition("order_id"))
+        lines = reliable_checkpoint(pairs.join(counts.select("item"), "item", "left_semi").repartition("order_id"))
         occurrences = lines.select("order_id", F.col("item").alias("i1"))
         results = [counts.select(F.array("item").alias("items"), "freq")]
         k = 1
@@ -352,14 +353,14 @@ def encode_baskets(items_long: DataFrame) -> DataFrame:
 
     The vocabulary number of an item is its rank among all distinct items.
     It is a global rank over the distinct items only, which the catalog
-    bounds, then joined back; AQE broadcasts the vocabulary.
+    bounds, so it is broadcast to the lines.
     Columns: ``order_id, size, indices`` with indices ascending.
     """
     vocab = items_long.select("item").distinct()
     vocab = vocab.withColumn("index", (F.row_number().over(Window.orderBy("item")) - 1).cast("int"))
     size = vocab.count()
     return (
-        items_long.join(vocab, "item")
+        items_long.join(F.broadcast(vocab), "item")
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_list("index")).alias("indices"))
         .select("order_id", F.lit(size).cast("int").alias("size"), "indices")
@@ -394,7 +395,7 @@ def itemset_support(
     )
     basket_arrays = items_long.groupBy("order_id").agg(F.collect_list("item").alias("basket"))
     matched = (
-        items_long.join(multi, "item", "inner")
+        join_by_item(items_long, multi, "order_id")
         .select(id_col, "order_id")
         .join(itemsets.select(id_col, "items"), id_col, "inner")
         .join(basket_arrays, "order_id", "inner")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions import hex_digest
+from shelfwise.session import reliable_checkpoint
 from shelfwise.tables import distinct_lines
 
 
@@ -115,7 +116,11 @@ def sample_candidates(
         return exploded.withColumn("_h", hex_digest(F.lit(seed), F.col(key_col), F.col("product_id")))
 
     cut_rows = hashed(joined).where(F.col("_cut").isNull() | (F.col("_h") < F.lower(F.col("_cut"))))
-    first = ranked(cut_rows).withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(key_col)))
+    # A few rows per request, stored because both the answer and the search
+    # for requests left short read them; hashing is what takes the time.
+    first = reliable_checkpoint(
+        ranked(cut_rows).withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(key_col)))
+    )
     complete = first.where(F.col("_got") >= F.least(F.lit(n), F.col("_m")))
     short = joined.join(complete.select(key_col).distinct(), key_col, "left_anti")
     redo = ranked(hashed(short))

@@ -17,7 +17,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from shelfwise.operators.carts import DAY_MICROS
 from shelfwise.operators.catalog import paginate_by_key
+from shelfwise.operators.lines import join_by_item
 from shelfwise.operators.ranking import sample_candidates
 from shelfwise.session import reliable_checkpoint
 
@@ -64,7 +66,7 @@ def complete_baskets(
         .agg(F.min(F.struct(F.coalesce("freq", F.lit(0)).alias("freq"), "item")).alias("p"))
         .select("rule_id", F.col("p.item").alias("item"))
     )
-    candidates = basket_lines.join(pivots, "item", "inner").select(basket_col, "rule_id")
+    candidates = join_by_item(basket_lines, pivots, basket_col).select(basket_col, "rule_id")
     fired = (
         candidates.join(with_ante.select("rule_id", "antecedent", "consequent"), "rule_id", "inner")
         .join(basket_arrays, basket_col, "inner")
@@ -77,7 +79,7 @@ def complete_baskets(
     # at least a min_confidence share of baskets take part.
     empty = rules.where(F.size("antecedent") == 0).select("rule_id", "items", "consequent")
     overlap = (
-        basket_lines.join(empty.select("rule_id", F.explode("items").alias("item")), "item", "inner")
+        join_by_item(basket_lines, empty.select("rule_id", F.explode("items").alias("item")), basket_col)
         .select(basket_col, "rule_id")
         .distinct()
         .join(empty.select("rule_id", "consequent"), "rule_id", "inner")
@@ -232,14 +234,53 @@ def recommend_for_visitors(
         F.lit(True).alias("anonymous"), F.lit(0).cast("int").alias("cluster"), "candidates"
     )
     lists = seg_lists.unionByName(popular)
-    v = visits.select("visit_id", "user_id").join(user_segments, "user_id", "left").select(
-        "visit_id",
-        F.col("user_id").isNull().alias("anonymous"),
-        F.when(F.col("user_id").isNull(), F.lit(0)).otherwise(F.coalesce("cluster", F.lit(0))).cast("int").alias(
-            "cluster"
-        ),
+    # Anonymous visits, a large share of all, take no part in the join on the user.
+    signed_in = visits.where(F.col("user_id").isNotNull()).select("visit_id", "user_id")
+    signed_in = signed_in.join(user_segments, "user_id", "left").select(
+        "visit_id", F.lit(False).alias("anonymous"), F.coalesce("cluster", F.lit(0)).cast("int").alias("cluster")
     )
+    anonymous = visits.where(F.col("user_id").isNull()).select(
+        "visit_id", F.lit(True).alias("anonymous"), F.lit(0).cast("int").alias("cluster")
+    )
+    v = signed_in.unionByName(anonymous)
     picked = sample_candidates(v, "visit_id", lists, ["anonymous", "cluster"], n, seed)
     return picked.join(F.broadcast(_catalog(products, departments)), "product_id", "inner").select(
         "visit_id", "product_id", "product_name"
     )
+
+
+def recommendation_uptake(shown: DataFrame, events: DataFrame, within_days: int = 7) -> DataFrame:
+    """How often a product shown to a user is then put in the cart.
+
+    ``shown`` holds ``(visit_id, ts, user_id, product_id)``. An add counts for
+    the latest showing of its product to its user, if that was less than
+    ``within_days`` before. Returns ``(product_id, shown, adds, taken,
+    uptake)``, ``taken`` being the showings with an add.
+
+    Time is cut into spans of ``within_days`` and each showing also stands in
+    the span after its own, so one user's long history is many small groups.
+    """
+    span = within_days * DAY_MICROS
+    adds = events.where((F.col("action") == "add") & F.col("user_id").isNotNull() & F.col("product_id").isNotNull())
+    adds = adds.select("event_id", "user_id", "product_id", F.unix_micros("ts").alias("us")).distinct()
+    adds = adds.select("user_id", "product_id", "us", F.lit(None).cast("bigint").alias("visit_id"))
+    shows = shown.select("user_id", "product_id", F.unix_micros("ts").alias("us"), "visit_id")
+    own_span = F.floor(F.col("us") / F.lit(span))
+    both = shows.withColumn("span", F.explode(F.array(own_span, own_span + 1))).unionByName(adds.withColumn("span", own_span))
+    # At one moment a showing comes before an add, the later visit last.
+    order = Window.partitionBy("user_id", "product_id", "span").orderBy("us", F.col("visit_id").asc_nulls_last())
+    latest = F.last(F.when(F.col("visit_id").isNotNull(), F.struct("us", "visit_id")), ignorenulls=True)
+    latest = latest.over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    credited = both.withColumn("latest", latest).where(
+        F.col("visit_id").isNull() & (F.col("us") - F.col("latest.us") < F.lit(span))
+    )
+    taken = credited.groupBy("product_id", F.col("latest.visit_id").alias("visit_id")).agg(F.count(F.lit(1)).alias("n"))
+    taken = taken.groupBy("product_id").agg(F.sum("n").alias("adds"), F.count(F.lit(1)).alias("taken"))
+    counts = shown.groupBy("product_id").agg(F.count(F.lit(1)).alias("shown")).join(taken, "product_id", "left")
+    return counts.select(
+        "product_id",
+        "shown",
+        F.coalesce("adds", F.lit(0)).cast("bigint").alias("adds"),
+        F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken"),
+        (F.coalesce("taken", F.lit(0)) / F.col("shown")).alias("uptake"),
+    )

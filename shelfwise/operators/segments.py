@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions import whole_number
+from shelfwise.session import reliable_checkpoint
 from shelfwise.tables import clean_gap
 
 FEATURES = [
@@ -211,10 +212,10 @@ def segment_users(
 ) -> DataFrame:
     """``cluster`` for every user, from k-means on the z-scored features.
 
-    Returns the unscaled features with ``cluster`` added. The scaled points
-    are cached only while the centres are found; the returned labelling is
-    recomputed from the fixed scaling and the final centres.
+    Returns the unscaled features with ``cluster`` added. The features, one
+    row per user, are stored first, since every step and the result read them.
     """
+    features = reliable_checkpoint(features)
     params = scaling_params(features, cols)
     scaled = apply_scaling(features, params).persist(StorageLevel.MEMORY_AND_DISK)
     try:

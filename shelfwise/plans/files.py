@@ -56,7 +56,17 @@ def write_pair_rules_tsv(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def export_records_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every order as a JSON record without null fields, written as JSON lines."""
-    records = Files.json_records(ShopTables(spark, base_dir).shop_orders, "order_id")
+    return _written_records(Files.json_records(ShopTables(spark, base_dir).shop_orders, "order_id"))
+
+
+def export_nested_records(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every order with its lines inside as a JSON record, written as JSON lines."""
+    t = ShopTables(spark, base_dir)
+    return _written_records(Files.order_records(t.shop_orders, t.order_lines, t.products))
+
+
+def _written_records(records: DataFrame) -> DataFrame:
+    spark = records.sparkSession
     folder = fresh_folder(spark, "order_records")
     records.write.mode("errorifexists").parquet(f"{folder}/records")
     stored = spark.read.parquet(f"{folder}/records")

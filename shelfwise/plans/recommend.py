@@ -175,11 +175,9 @@ def user_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
-def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Four products for every home-page visit."""
-    t = ShopTables(spark, base_dir)
+def _shown_at(visits: DataFrame, t: ShopTables) -> DataFrame:
     return Rec.recommend_for_visitors(
-        t.visits,
+        visits,
         PS.user_segments(t),
         PS.bestsellers_of(t),
         PS.top_products_of(t),
@@ -190,6 +188,20 @@ def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def visitor_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Four products for every home-page visit."""
+    t = ShopTables(spark, base_dir)
+    return _shown_at(t.visits, t)
+
+
+def recommendation_uptake_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per product, how often home-page recommendations end up in the visitor's cart."""
+    t = ShopTables(spark, base_dir)
+    visits = t.visits.where(F.col("user_id").isNotNull())
+    shown = _shown_at(visits, t).join(visits, "visit_id")
+    return Rec.recommendation_uptake(shown, t.cart_events)
+
+
 def user_segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features, k-means segments and the label export the shop loads."""
     t = ShopTables(spark, base_dir)
@@ -369,3 +381,24 @@ WHERE r.r <= 4"""
 
 SEGMENT_MODEL_BUNDLE_SQL = SEGMENT_BESTSELLERS_SQL
 POPULARITY_LIST_JOB_SQL = TOP_PRODUCTS_SQL
+
+RECOMMENDATION_UPTAKE_SQL = f"""
+WITH shown AS (
+    SELECT r.visit_id, r.product_id, v.user_id, v.ts
+    FROM ({VISITOR_RECOMMENDATIONS_SQL}) r JOIN visits v USING (visit_id)
+    WHERE v.user_id IS NOT NULL
+), adds AS (
+    SELECT DISTINCT event_id, ts, user_id, product_id FROM cart_events
+    WHERE action = 'add' AND user_id IS NOT NULL AND product_id IS NOT NULL
+), credited AS (
+    SELECT a.event_id, s.product_id, s.visit_id
+    FROM adds a JOIN shown s ON s.user_id = a.user_id AND s.product_id = a.product_id
+        AND s.ts <= a.ts AND a.ts < s.ts + INTERVAL 7 DAY
+    QUALIFY row_number() OVER (PARTITION BY a.event_id ORDER BY s.ts DESC, s.visit_id DESC) = 1
+), per_product AS (
+    SELECT product_id, count(*) AS adds, count(DISTINCT visit_id) AS taken FROM credited GROUP BY product_id
+)
+SELECT s.product_id, s.shown, coalesce(c.adds, 0) AS adds, coalesce(c.taken, 0) AS taken,
+    coalesce(c.taken, 0) / s.shown AS uptake
+FROM (SELECT product_id, count(*) AS shown FROM shown GROUP BY product_id) s LEFT JOIN per_product c USING (product_id)
+"""

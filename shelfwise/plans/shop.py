@@ -56,6 +56,18 @@ def product_listing(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.product_listing(t.products, t.aisles, t.departments, t.aisles, limit=10, page=1)
 
 
+def catalog_pages(spark: SparkSession, base_dir: str) -> DataFrame:
+    """All catalog pages of every department, and of the products in every stored cart."""
+    t = ShopTables(spark, base_dir)
+    departments = t.departments.select(F.lit("department").alias("filter"), F.col("department_id").alias("request_id"))
+    in_department = t.products.join(F.broadcast(departments), F.col("department_id") == F.col("request_id"))
+    carts = C.explode_carts(t.cart_cookies).select(
+        F.lit("product_ids").alias("filter"), F.col("user_id").alias("request_id"), "product_id"
+    )
+    in_cart = carts.distinct().join(F.broadcast(t.products), "product_id")
+    return K.catalog_pages(in_department.unionByName(in_cart), t.aisles, t.departments)
+
+
 def list_aisles(spark: SparkSession, base_dir: str) -> DataFrame:
     return K.list_aisles(ShopTables(spark, base_dir).aisles)
 

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from shelfwise.functions import fixed_decimals
 from shelfwise.operators.segments import read_user_segments
+from shelfwise.tables import distinct_lines
 
 RELATIONS_SCHEMA = T.StructType(
     [
@@ -170,7 +171,7 @@ def write_pair_rules_tsv(rules: DataFrame, path: str) -> None:
     Pair rules are bounded by the square of the number of frequent items,
     not by the number of baskets, so one output file is safe.
     """
-    pair_rules(rules).coalesce(1).write.mode("errorifexists").csv(path, sep="\t", header=False, quote="")
+    pair_rules(rules).repartition(1).write.mode("errorifexists").csv(path, sep="\t", header=False, quote="")
 
 
 def read_pair_rules_tsv(spark: SparkSession, path: str) -> DataFrame:
@@ -225,6 +226,21 @@ def json_records(
     return df.select(F.col(key), F.to_json(F.struct(*cols), options).alias("record"))
 
 
+def order_records(orders: DataFrame, order_lines: DataFrame, products: DataFrame) -> DataFrame:
+    """``(order_id, record)``: each order as a JSON object with its ``lines`` as a list.
+
+    Lines come in cart order, with the product's name if the catalog has it;
+    exact copies count once. An order without lines has an empty list. No
+    value is ever null: its field is left out.
+    """
+    names = F.broadcast(products.select("product_id", "product_name"))
+    line = F.struct("add_to_cart_order", "product_id", "reordered", "eval_set", "product_name")
+    lines = distinct_lines(order_lines.repartition("order_id")).join(names, "product_id", "left")
+    lines = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
+    nested = orders.join(lines, "order_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
+    return json_records(nested, "order_id")
+
+
 def write_json_records(records: DataFrame, path: str) -> None:
     """Write the records as JSON lines (one object per line)."""
     records.select("record").write.mode("errorifexists").text(path)

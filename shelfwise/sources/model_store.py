@@ -66,13 +66,16 @@ def save_version(spark: SparkSession, store: str, params: dict, data: DataFrame)
     """
     folder = f"{store}/v-{params_digest(params)}/w-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
     data.write.mode("errorifexists").parquet(f"{folder}/data")
-    spark.createDataFrame(
-        [(_params_text(params), int(time.time() * 1000), folder)],
-        "params string, written_ms long, folder string",
-    ).coalesce(1).write.mode("errorifexists").json(f"{folder}/params")
+    _make_current(spark, folder, params)
     return spark.read.parquet(f"{folder}/data")
 
 
+def _make_current(spark: SparkSession, folder: str, params: dict) -> None:
+    row = (_params_text(params), int(time.time() * 1000), folder)
+    row = spark.createDataFrame([row], "params string, written_ms long, folder string")
+    row.coalesce(1).write.mode("append").json(f"{folder}/params")
+
+
 def load_or_compute(
     spark: SparkSession, store: str, params: dict, compute: Callable[[], DataFrame]
 ) -> tuple[DataFrame, bool]:
@@ -80,14 +83,15 @@ def load_or_compute(
 
     Returns ``(data, reused)``.
     """
-    found = load_version(spark, store, params)
+    found = _newest_write(spark, f"{store}/v-{params_digest(params)}/w-*/params", params)
     if found is not None:
-        return found, True
+        _make_current(spark, found["folder"], params)
+        return spark.read.parquet(f"{found['folder']}/data"), True
     return save_version(spark, store, params, compute()), False
 
 
 def current_version(spark: SparkSession, store: str) -> DataFrame | None:
-    """The most recently written version of a store, whatever its parameters."""
+    """The version of a store that was written or reused last, whatever its parameters."""
     found = _newest_write(spark, f"{store}/v-*/w-*/params", None)
     return None if found is None else _read_or_none(spark, f"{found['folder']}/data")
 

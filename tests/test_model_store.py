@@ -24,6 +24,8 @@ def test_store_reuses_and_versions(spark, tmp_path):
     assert not reused and [r.x for r in other.collect()] == [3]
     assert [r.x for r in Store.current_version(spark, store).collect()] == [3]
     assert [r.x for r in Store.load_version(spark, store, {"min_support": 0.1}).collect()] == [1]
+    Store.load_or_compute(spark, store, {"min_support": 0.1}, compute(4))
+    assert [r.x for r in Store.current_version(spark, store).collect()] == [1]
 
 
 def test_completion_rules_are_reused(spark, sf_dir, tmp_path):
