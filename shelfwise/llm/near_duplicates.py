@@ -159,6 +159,8 @@ def pairs_between(buckets: DataFrame, groups: DataFrame, drawn: DataFrame) -> Da
         ends = [small.select("key", F.col("id").alias(c), F.col("group").alias(f"group_{c}")) for c in ("a", "b")]
         pairs = ends[0].join(ends[1], "key").where("a < b and group_a != group_b").select("a", "b")
         pairs = pairs.unionByName(large.where("group != first_group").select(F.col("first").alias("a"), F.col("id").alias("b")))
+        # Stored, since a plan that holds every step's joins grows too large for the driver.
+        pairs = stored(pairs.distinct(), "bucket-pairs")
         found = pairs if found is None else found.unionByName(pairs)
         if large.isEmpty():
             break
