@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,8 +27,8 @@ BANDS, BAND_VALUES = 8, 3
 VALUES = BANDS * BAND_VALUES
 #: Values to agree on before texts are compared; at similarity 0.8 all but 1 pair in 5,000 do.
 LEAST_AGREEING = 12
-#: Buckets up to this size are compared in full, larger ones are split by further values.
-FULL_BUCKET = 24
+#: Buckets with fewer members outside their largest group are compared in full, others are split.
+FEW_STRANGERS = 24
 #: Shingles in a larger share of the documents weigh less, down to LEAST_IDF for one in all.
 #: The range is narrow so that a large group's own size does not push its members apart.
 COMMON_SHARE, LEAST_IDF = 0.01, 0.8
@@ -66,11 +67,18 @@ class Weights:
             weights = np.where(self.hashes[at] == hashes, self.idf[at], 1.0) * weights
         return weights
 
+    def of(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Hashes and weights of a text's shingles."""
+        hashes, counts = shingles(text)
+        return hashes, self(hashes, counts)
 
-def weighted_jaccard(a: str, b: str, weights: Weights) -> float:
-    """Sum of the smaller over sum of the larger weights; 1 for two texts without words."""
-    (ha, na), (hb, nb) = shingles(a), shingles(b)
-    wa, wb = weights(ha, na), weights(hb, nb)
+
+def weighted_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
+    """Sum of the smaller over sum of the larger weights; 1 for two texts without words.
+
+    Each text is given as the hashes of its shingles and their weights.
+    """
+    (ha, wa), (hb, wb) = a, b
     _, ia, ib = np.intersect1d(ha, hb, assume_unique=True, return_indices=True)
     common = np.minimum(wa[ia], wb[ib]).sum()
     total = wa.sum() + wb.sum() - common
@@ -142,29 +150,34 @@ def agreeing(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
 def pairs_between(buckets: DataFrame, groups: DataFrame, drawn: DataFrame) -> DataFrame:
     """Pairs ``a < b`` of bucket mates that are not in one group ``id, component`` yet.
 
-    Buckets that lie within one group are done. Small ones give all pairs
-    between groups. In a large one every document is compared with the first,
-    then a further value splits it (the first time in two ways), until its
-    parts are small or have no value left to differ in.
+    Buckets that lie within one group are done. In the others, the members
+    outside the bucket's largest group are the strangers. If these are few,
+    each is paired with all members of other groups, which completes the
+    bucket at a bounded number of pairs for each member. If they are many,
+    each is paired with the largest group's first document, and a further
+    value splits the bucket (the first time in two ways), until its parts have
+    few strangers or no value left to differ in.
     """
     found, ways = None, (0, 5)
     buckets = buckets.join(groups, "id", "left").select("id", "key", "next", F.coalesce("component", "id").alias("group"))
     for _ in range(VALUES):
         buckets = stored(buckets, "buckets")
-        mixed = buckets.groupBy("key").agg(F.count("*").alias("n"), F.min(F.struct("id", "group")).alias("first"), F.min("group").alias("low"), F.max("group").alias("high"))
-        mixed = stored(mixed.where("low != high").select("key", "n", F.col("first.id").alias("first"), F.col("first.group").alias("first_group")), "mixed-buckets")
-        members = buckets.join(mixed, "key")
-        small = members.where(F.col("n") <= FULL_BUCKET)
-        large = stored(members.where(F.col("n") > FULL_BUCKET), "large-buckets")
-        ends = [small.select("key", F.col("id").alias(c), F.col("group").alias(f"group_{c}")) for c in ("a", "b")]
-        pairs = ends[0].join(ends[1], "key").where("a < b and group_a != group_b").select("a", "b")
-        pairs = pairs.unionByName(large.where("group != first_group").select(F.col("first").alias("a"), F.col("id").alias("b")))
+        sizes = buckets.groupBy("key", "group").agg(F.count("*").alias("n"), F.min("id").alias("first"))
+        mixed = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group", "first")).alias("main"))
+        mixed = mixed.where("n > main.n").select("key", (F.col("n") - F.col("main.n")).alias("strangers"), F.col("main.group").alias("main"), "main.first")
+        members = stored(buckets.join(mixed, "key"), "mixed-buckets")
+        few = members.where(F.col("strangers") < FEW_STRANGERS)
+        ends = [few.where("group != main"), few]
+        ends = [end.select("key", F.col("id").alias(c), F.col("group").alias(f"group_{c}")) for end, c in zip(ends, ("x", "y"))]
+        pairs = ends[0].join(ends[1], "key").where("group_x != group_y").select("x", "y")
+        many = members.where(F.col("strangers") >= FEW_STRANGERS)
+        pairs = pairs.unionByName(many.where("group != main").select(F.col("id").alias("x"), F.col("first").alias("y")))
         # Stored, since a plan that holds every step's joins grows too large for the driver.
-        pairs = stored(pairs.distinct(), "bucket-pairs")
+        pairs = stored(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "bucket-pairs")
         found = pairs if found is None else found.unionByName(pairs)
-        if large.isEmpty():
+        if many.isEmpty():
             break
-        further = large.join(drawn, "id").select("id", "group", "drawn", "key", "next", F.explode(F.array(*map(F.lit, ways))).alias("way"))
+        further = many.join(drawn, "id").select("id", "group", "drawn", "key", "next", F.explode(F.array(*map(F.lit, ways))).alias("way"))
         value = F.get("drawn", (F.col("next") + F.col("way")) % VALUES)
         buckets = further.select("id", F.xxhash64("key", "way", value).alias("key"), (F.col("next") + 1).alias("next"), "group")
         ways = (0,)
@@ -186,8 +199,8 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
         for batch in batches:
             out = []
             for text in batch["text"]:
-                h, n = shingles(text)
-                out.append(sampler(h, weights(h, n)) if len(h) else None)
+                h, w = weights.of(text)
+                out.append(sampler(h, w) if len(h) else None)
             yield pd.DataFrame({"doc_id": batch["doc_id"], "same": batch["same"], "drawn": out})
 
     same = F.md5(F.col("text").cast("binary"))
@@ -199,8 +212,9 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
     shared = stored(shared, "candidate-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        weigh = lru_cache(32)(weights.of)  # pairs come sorted, and many have the first of a group
         for batch in batches:
-            near = [weighted_jaccard(x, y, weights) >= similarity for x, y in zip(batch["x"], batch["y"])]
+            near = [weighted_jaccard(weigh(x), weigh(y)) >= similarity for x, y in zip(batch["x"], batch["y"])]
             yield batch.loc[np.array(near, dtype=bool), ["a", "b"]]
 
     def linked(pairs: DataFrame) -> DataFrame:

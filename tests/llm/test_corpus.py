@@ -78,7 +78,7 @@ def test_near_duplicate_groups(documents, by_id):
     group = {i: i for i in ids}
     for k, b in enumerate(ids):
         for a in ids[:k]:
-            same = by_id[a] == by_id[b] or by_id[b].split() and near_duplicates.weighted_jaccard(by_id[a], by_id[b], plain) >= 0.8
+            same = by_id[a] == by_id[b] or by_id[b].split() and near_duplicates.weighted_jaccard(plain.of(by_id[a]), plain.of(by_id[b])) >= 0.8
             if same and group[a] != group[b]:
                 low, high = sorted((group[a], group[b]))
                 group = {i: low if g == high else g for i, g in group.items()}
