@@ -98,12 +98,16 @@ def item_to_item_edges(t: ShopTables) -> DataFrame:
     )
 
 
+def _edge_version(spark: SparkSession, base_dir: str) -> tuple[str, dict]:
+    """The store of product-to-product tables, and what tells this input's table apart."""
+    params = {"input": base_dir, "min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
+    return f"{output_root(spark)}/item_to_item", params
+
+
 def item_to_item_job(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The product-to-product table the cart page serves from, stored."""
-    edges = item_to_item_edges(ShopTables(spark, base_dir))
-    folder = fresh_folder(spark, "item_to_item")
-    edges.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder)
+    """Mine the product-to-product table anew and store it for the cart page."""
+    store, params = _edge_version(spark, base_dir)
+    return Store.save_version(spark, store, params, item_to_item_edges(ShopTables(spark, base_dir)))
 
 
 def aisle_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -154,11 +158,14 @@ def itemset_support(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def cart_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Item-to-item suggestions for every stored cart, highest 100 ids."""
+    """Item-to-item suggestions for every stored cart, highest 100 ids.
+
+    Served from the table that ``item_to_item_job`` stored last for this
+    input; without one, the table is mined and stored first.
+    """
     t = ShopTables(spark, base_dir)
-    return Rec.cart_recommendations(
-        C.explode_carts(t.cart_cookies), item_to_item_edges(t), t.products, t.departments, limit=100
-    )
+    edges, _ = Store.load_or_compute(spark, *_edge_version(spark, base_dir), lambda: item_to_item_edges(t))
+    return Rec.cart_recommendations(C.explode_carts(t.cart_cookies), edges, t.products, t.departments, limit=100)
 
 
 def user_recommendations(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -216,27 +223,20 @@ def user_segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
 def segment_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:
     """User segments and each segment's 20 best sellers, stored together."""
     t = ShopTables(spark, base_dir)
-    segments = PS.user_segments(t)
-    best = PS.bestsellers_of(t)
-    folder = fresh_folder(spark, "segment_model")
-    Store.save_tables(
-        {
-            "user_segments": segments.select("user_id", "cluster"),
-            "segment_products": best.select("cluster", "product_id", "rank", "purchase_count"),
-        },
-        folder,
-    )
-    return spark.read.parquet(f"{folder}/segment_products").select(
-        "cluster", "rank", "product_id", "purchase_count"
-    )
+    tables = {
+        "user_segments": PS.user_segments(t).select("user_id", "cluster"),
+        "segment_products": PS.bestsellers_of(t).select("cluster", "product_id", "rank", "purchase_count"),
+    }
+    params = {"input": base_dir, "products": PS.BESTSELLERS_PER_SEGMENT}
+    model = Store.save_bundle(spark, f"{output_root(spark)}/segment_model", params, tables)
+    return model["segment_products"].select("cluster", "rank", "product_id", "purchase_count")
 
 
 def popularity_list_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 1,000 most bought products, stored for anonymous visitors."""
     top = PS.top_products_of(ShopTables(spark, base_dir))
-    folder = fresh_folder(spark, "popular_products")
-    top.write.mode("errorifexists").parquet(folder)
-    return spark.read.parquet(folder).select("rank", "product_id", "purchase_count")
+    stored = Store.save_version(spark, f"{output_root(spark)}/popular_products", {"input": base_dir}, top)
+    return stored.select("rank", "product_id", "purchase_count")
 
 
 # ---------------------------------------------------------------- reference SQL

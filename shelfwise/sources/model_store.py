@@ -51,23 +51,31 @@ def _newest_write(spark: SparkSession, pattern: str, params: dict | None):
     return metas.orderBy(F.col("written_ms").desc()).select("params", "folder").first()
 
 
-def load_version(spark: SparkSession, store: str, params: dict) -> DataFrame | None:
-    """The newest data written with exactly ``params``, or None."""
+def load_version(spark: SparkSession, store: str, params: dict, table: str = "data") -> DataFrame | None:
+    """The newest table written with exactly ``params``, or None."""
     found = _newest_write(spark, f"{store}/v-{params_digest(params)}/w-*/params", params)
-    return None if found is None else _read_or_none(spark, f"{found['folder']}/data")
+    return None if found is None else _read_or_none(spark, f"{found['folder']}/{table}")
 
 
-def save_version(spark: SparkSession, store: str, params: dict, data: DataFrame) -> DataFrame:
-    """Write ``data`` as a new version for ``params`` and return it read back.
+def save_bundle(
+    spark: SparkSession, store: str, params: dict, tables: dict[str, DataFrame]
+) -> dict[str, DataFrame]:
+    """Write tables that belong together as one new version; returns them read back.
 
-    The data goes to a folder of its own; the ``params`` row, written last,
-    marks the version complete, so a crash mid-write leaves nothing a later
-    load would pick up.
+    They go to a folder of their own; the ``params`` row, written last, marks
+    the version complete, so a crash mid-write leaves nothing a later load
+    would pick up.
     """
     folder = f"{store}/v-{params_digest(params)}/w-{int(time.time() * 1000)}-{uuid.uuid4().hex[:8]}"
-    data.write.mode("errorifexists").parquet(f"{folder}/data")
+    for name, table in tables.items():
+        table.write.mode("errorifexists").parquet(f"{folder}/{name}")
     _make_current(spark, folder, params)
-    return spark.read.parquet(f"{folder}/data")
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in tables}
+
+
+def save_version(spark: SparkSession, store: str, params: dict, data: DataFrame) -> DataFrame:
+    """Write one table as a new version for ``params`` and return it read back."""
+    return save_bundle(spark, store, params, {"data": data})["data"]
 
 
 def _make_current(spark: SparkSession, folder: str, params: dict) -> None:
@@ -90,20 +98,7 @@ def load_or_compute(
     return save_version(spark, store, params, compute()), False
 
 
-def current_version(spark: SparkSession, store: str) -> DataFrame | None:
+def current_version(spark: SparkSession, store: str, table: str = "data") -> DataFrame | None:
     """The version of a store that was written or reused last, whatever its parameters."""
     found = _newest_write(spark, f"{store}/v-*/w-*/params", None)
-    return None if found is None else _read_or_none(spark, f"{found['folder']}/data")
-
-
-def save_tables(tables: dict[str, DataFrame], folder: str) -> dict[str, str]:
-    """Write several tables together under one folder; returns their paths."""
-    paths = {}
-    for name, df in tables.items():
-        paths[name] = f"{folder}/{name}"
-        df.write.mode("errorifexists").parquet(paths[name])
-    return paths
-
-
-def load_tables(spark: SparkSession, folder: str, names: list[str]) -> dict[str, DataFrame]:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in names}
+    return None if found is None else _read_or_none(spark, f"{found['folder']}/{table}")

@@ -36,9 +36,29 @@ def test_completion_rules_are_reused(spark, sf_dir, tmp_path):
     assert not reused and reused_again and again.count() == n
 
 
-def test_empty_edge_table_is_stored(spark, tmp_path):
+def test_carts_are_served_from_the_stored_edges(spark, sf_dir, monkeypatch):
+    edges = PR.item_to_item_job(spark, sf_dir)
+    store, params = PR._edge_version(spark, sf_dir)
+    assert Store.current_version(spark, store).count() == edges.count()
+    expected = sorted(PR.cart_recommendations(spark, sf_dir).collect())
+
+    def no_mining(tables):
+        raise AssertionError("mined although a table is stored")
+
+    monkeypatch.setattr(PR, "item_to_item_edges", no_mining)
+    assert expected and sorted(PR.cart_recommendations(spark, sf_dir).collect()) == expected
+
+
+def test_empty_edges_are_stored_and_served(spark, sf_dir, tmp_path, monkeypatch):
     empty = spark.createDataFrame([], "item bigint, related_item bigint, confidence double")
-    path = str(tmp_path / "edges")
-    empty.write.parquet(path)
-    back = spark.read.parquet(path)
-    assert back.count() == 0 and back.columns == ["item", "related_item", "confidence"]
+    monkeypatch.setattr(PR, "output_root", lambda spark: str(tmp_path))
+    monkeypatch.setattr(PR, "item_to_item_edges", lambda tables: empty)
+    assert PR.item_to_item_job(spark, sf_dir).columns == empty.columns
+    assert PR.cart_recommendations(spark, sf_dir).count() == 0
+
+
+def test_segment_model_is_found_again(spark, sf_dir):
+    best = PR.segment_model_bundle(spark, sf_dir)
+    store = f"{PR.output_root(spark)}/segment_model"
+    assert Store.current_version(spark, store, "segment_products").count() == best.count() > 0
+    assert Store.current_version(spark, store, "user_segments").columns == ["user_id", "cluster"]
