@@ -4,7 +4,8 @@ A document is its set of five-word shingles with TF-IDF weights. Improved
 consistent weighted sampling draws values on which two documents agree with a
 probability equal to their weighted Jaccard similarity. Documents that agree
 on a band of values are candidates, whose similarity is then computed from
-the texts.
+the texts. Documents whose bands also hold unlike ones, as pages of one
+template do, are searched again by their rarest shingles, which misses none.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import components
-from shelfwise.llm.tables import read_table, stored, texts
+from shelfwise.llm.tables import read_table, stored, texts, tree_sum
 
 SHINGLE_WORDS = 5
 #: A pair at similarity 0.8 agrees on one band of three in eight with 99.7 %.
@@ -27,8 +28,10 @@ BANDS, BAND_VALUES = 8, 3
 VALUES = BANDS * BAND_VALUES
 #: Values to agree on before texts are compared; at similarity 0.8 all but 1 pair in 5,000 do.
 LEAST_AGREEING = 12
-#: Buckets with fewer members outside their largest group are compared in full, others are split.
-FEW_STRANGERS = 24
+#: Counters by which shingles are put in order of frequency; several share one in a large corpus.
+COUNTERS = 1 << 20
+#: Room for the rounding of summed weights, so that no pair at the limit is lost.
+ROUNDING = 1e-9
 #: Shingles in a larger share of the documents weigh less, down to LEAST_IDF for one in all.
 #: The range is narrow so that a large group's own size does not push its members apart.
 COMMON_SHARE, LEAST_IDF = 0.01, 0.8
@@ -132,12 +135,12 @@ def common_shingles(documents: DataFrame) -> Weights:
 
 
 def band_buckets(drawn: DataFrame) -> DataFrame:
-    """``id, key, next`` for ``id, drawn``: a bucket for each band shared with another document."""
+    """``id, key, first`` for ``id, drawn``: a bucket for each band shared with another document, and its first."""
     key = lambda i: F.xxhash64(F.lit(i), *[F.col("drawn")[i * BAND_VALUES + j] for j in range(BAND_VALUES)])
-    buckets = drawn.select("id", F.posexplode(F.array(*map(key, range(BANDS)))).alias("band", "key"))
-    buckets = stored(buckets.select("id", "key", ((F.col("band") + 1) * BAND_VALUES).alias("next")), "buckets")
+    buckets = drawn.select("id", F.explode(F.array(*map(key, range(BANDS)))).alias("key"))
+    buckets = stored(buckets, "buckets")
     shared = stored(buckets.groupBy("key").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1"), "shared-buckets")
-    return stored(buckets.join(shared, "key").select("id", "key", "next", "first"), "buckets")
+    return stored(buckets.join(shared, "key").select("id", "key", "first"), "buckets")
 
 
 def agreeing(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
@@ -147,41 +150,66 @@ def agreeing(pairs: DataFrame, drawn: DataFrame) -> DataFrame:
     return pairs.distinct().join(ends[0], "a").join(ends[1], "b").where(same >= LEAST_AGREEING).select("a", "b")
 
 
-def pairs_between(buckets: DataFrame, groups: DataFrame, drawn: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of bucket mates that are not in one group ``id, component`` yet.
+def in_mixed_buckets(buckets: DataFrame, groups: DataFrame) -> DataFrame:
+    """The distinct ``id`` in buckets that do not lie within one group ``id, component``."""
+    grouped = buckets.join(groups, "id", "left").select("id", "key", F.coalesce("component", "id").alias("group"))
+    mixed = grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).where("low < high")
+    return buckets.join(mixed, "key", "left_semi").select("id").distinct()
 
-    Buckets that lie within one group are done. In the others, the members
-    outside the bucket's largest group are the strangers. If these are few,
-    each is paired with all members of other groups, which completes the
-    bucket at a bounded number of pairs for each member. If they are many,
-    each is paired with the largest group's first document, and a further
-    value splits the bucket (the first time in two ways), until its parts have
-    few strangers or no value left to differ in.
+
+def rare_shingles(documents: DataFrame, weights: Weights, similarity: float) -> DataFrame:
+    """``id, h, rest, total``: the shingles by which a document meets all that are similar to it.
+
+    Shingles are ordered from rare to frequent. ``rest`` is the weight of a
+    shingle and all after it, ``total`` that of all. Similar documents have at
+    least ``similarity * total`` in common, so the first shingle that they
+    share has no smaller rest; those after that point are left out. The order
+    is the same in all documents; how well it reflects the frequencies only
+    decides how many documents meet.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(COUNTERS, dtype=np.int32)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(n, shingles(text)[0] % COUNTERS, 1)
+        if n.any():
+            yield pd.DataFrame({"n": [n.tobytes()]})
+
+    counts = tree_sum(documents.select("text").mapInPandas(count, "n binary"), "int32")
+
+    def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            parts = []
+            for doc_id, text in zip(batch["doc_id"], batch["text"]):
+                h, w = weights.of(text)
+                n = counts[h % COUNTERS]
+                order = np.lexsort((h, n))
+                rest = w[order][::-1].cumsum()[::-1]
+                # A shingle that is counted once is in no other document.
+                chosen = (rest >= (similarity - ROUNDING) * w.sum()) & (n[order] > 1)
+                parts.append((np.full(chosen.sum(), doc_id), h[order][chosen].view(np.int64), rest[chosen], np.full(chosen.sum(), w.sum())))
+            if parts:
+                yield pd.DataFrame(dict(zip(("id", "h", "rest", "total"), map(np.concatenate, zip(*parts)))))
+
+    return documents.mapInPandas(choose, "id bigint, h bigint, rest double, total double")
+
+
+def pairs_between(rare: DataFrame, groups: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a < b`` that may be similar and are not in one group ``id, component`` yet.
+
+    What two documents have in common is at most the smaller rest at the first
+    shingle that they share. Of a shingle's largest group, members only meet
+    documents of other groups.
     """
-    found, ways = None, (0, 5)
-    buckets = buckets.join(groups, "id", "left").select("id", "key", "next", F.coalesce("component", "id").alias("group"))
-    for _ in range(VALUES):
-        buckets = stored(buckets, "buckets")
-        sizes = buckets.groupBy("key", "group").agg(F.count("*").alias("n"), F.min("id").alias("first"))
-        mixed = sizes.groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group", "first")).alias("main"))
-        mixed = mixed.where("n > main.n").select("key", (F.col("n") - F.col("main.n")).alias("strangers"), F.col("main.group").alias("main"), "main.first")
-        members = stored(buckets.join(mixed, "key"), "mixed-buckets")
-        few = members.where(F.col("strangers") < FEW_STRANGERS)
-        ends = [few.where("group != main"), few]
-        ends = [end.select("key", F.col("id").alias(c), F.col("group").alias(f"group_{c}")) for end, c in zip(ends, ("x", "y"))]
-        pairs = ends[0].join(ends[1], "key").where("group_x != group_y").select("x", "y")
-        many = members.where(F.col("strangers") >= FEW_STRANGERS)
-        pairs = pairs.unionByName(many.where("group != main").select(F.col("id").alias("x"), F.col("first").alias("y")))
-        # Stored, since a plan that holds every step's joins grows too large for the driver.
-        pairs = stored(pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct(), "bucket-pairs")
-        found = pairs if found is None else found.unionByName(pairs)
-        if many.isEmpty():
-            break
-        further = many.join(drawn, "id").select("id", "group", "drawn", "key", "next", F.explode(F.array(*map(F.lit, ways))).alias("way"))
-        value = F.get("drawn", (F.col("next") + F.col("way")) % VALUES)
-        buckets = further.select("id", F.xxhash64("key", "way", value).alias("key"), (F.col("next") + 1).alias("next"), "group")
-        ways = (0,)
-    return found
+    rare = stored(rare.join(groups, "id", "left").select("id", "h", "rest", "total", F.coalesce("component", "id").alias("group")), "rare-shingles")
+    sizes = rare.groupBy("h", "group").agg(F.count("*").alias("n"))
+    mixed = sizes.groupBy("h").agg(F.sum("n").alias("n"), F.max(F.struct("n", "group")).alias("main")).where("n > main.n")
+    members = stored(rare.join(mixed.select("h", F.col("main.group").alias("main")), "h"), "shared-shingles")
+    x, y = (end.select("h", *[F.col(c).alias(f"{c}_{i}") for c in ("id", "rest", "total", "group")]) for i, end in (("x", members.where("group != main")), ("y", members)))
+    least = (similarity - ROUNDING) / (1 + similarity) * (F.col("total_x") + F.col("total_y"))
+    alike = (F.col("group_x") != F.col("group_y")) & (F.least("rest_x", "rest_y") >= least)
+    return x.join(y, (x["h"] == y["h"]) & alike).select(F.least("id_x", "id_y").alias("a"), F.greatest("id_x", "id_y").alias("b")).distinct()
 
 
 def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
@@ -219,13 +247,16 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
 
     def linked(pairs: DataFrame) -> DataFrame:
         ends = [shared.select(F.col("doc_id").alias(i), F.col("text").alias(t)) for i, t in (("a", "x"), ("b", "y"))]
-        pairs = stored(agreeing(pairs, drawn), "pairs")
+        pairs = stored(pairs, "pairs")
         return pairs.join(ends[0], "a").join(ends[1], "b").mapInPandas(compare, "a bigint, b bigint")
 
     # Most groups hang together by their first documents; only what these
-    # leave apart is then compared among all bucket mates.
-    by_first = stored(linked(buckets.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b"))), "links")
-    links = by_first.unionByName(linked(pairs_between(buckets, components(by_first), drawn)))
+    # leave apart is then searched by rare shingles.
+    firsts = buckets.where("first != id").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    by_first = stored(linked(agreeing(firsts, drawn)), "links")
+    groups = stored(components(by_first), "groups")
+    apart = stored(shared.join(in_mixed_buckets(buckets, groups), F.col("doc_id") == F.col("id"), "left_semi"), "texts-apart")
+    links = by_first.unionByName(linked(pairs_between(rare_shingles(apart, weights, similarity), groups, similarity)))
     members = rows.select("doc_id", "same").join(classes.select("same", F.col("doc_id").alias("id")), "same")
     group: Column = F.coalesce("component", "id")
     return members.join(components(links), "id", "left").select("doc_id", group.alias("group_id"), (F.col("doc_id") == group).alias("kept"))

@@ -85,6 +85,19 @@ def test_near_duplicate_groups(documents, by_id):
     assert {i: r["group_id"] for i, r in got.items()} == group
 
 
+def test_near_duplicates_among_many_pages_of_one_template(spark):
+    rng = random.Random(8)
+    template, pages = prose(rng, 160), []
+    for _ in range(300):
+        own = prose(rng, 40).split()
+        pages += [" ".join([template, *own]), " ".join([template, *own[:24], *prose(rng, 16).split()])]
+    of = [near_duplicates.Weights({}).of(t) for t in pages]
+    assert near_duplicates.weighted_jaccard(of[0], of[2]) < 0.7 < 0.8 < near_duplicates.weighted_jaccard(of[0], of[1]) < 0.86
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")
+    got = rows_of(near_duplicates.group_near_duplicates(table))
+    assert [got[i]["group_id"] for i in range(len(pages))] == [i - i % 2 for i in range(len(pages))]
+
+
 def test_mix_keeps_targets_and_passes(documents, by_id):
     taken, sized = mixing.mix(documents, block_words=8, shard_slots=100)
     words = {r["doc_id"]: r["n"] for r in taken.groupBy("doc_id").agg({"words": "sum"}).toDF("doc_id", "n").collect()}
