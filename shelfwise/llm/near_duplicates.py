@@ -28,7 +28,7 @@ BANDS, BAND_VALUES = 8, 3
 VALUES = BANDS * BAND_VALUES
 #: Values to agree on before texts are compared; at similarity 0.8 all but 1 pair in 5,000 do.
 LEAST_AGREEING = 12
-#: Counters by which shingles are put in order of frequency; several share one in a large corpus.
+#: Counters for the frequencies of shingles; several share one in a large corpus.
 COUNTERS = 1 << 20
 #: Room for the rounding of summed weights, so that no pair at the limit is lost.
 ROUNDING = 1e-9
@@ -112,26 +112,44 @@ class Sampler:
         return (drawn >> np.uint64(32)).astype(np.uint32).view(np.int32)
 
 
+def shingle_counters(documents: DataFrame) -> np.ndarray | None:
+    """How many documents hold each shingle, at most: the sum over all whose hashes share a counter.
+
+    None if no text has words.
+    """
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        n = np.zeros(COUNTERS, dtype=np.int32)
+        for batch in batches:
+            for text in batch["text"]:
+                np.add.at(n, shingles(text)[0] % COUNTERS, 1)
+        if n.any():
+            yield pd.DataFrame({"n": [n.tobytes()]})
+
+    return tree_sum(documents.select("text").mapInPandas(count, "n binary"), "int32")
+
+
 def common_shingles(documents: DataFrame) -> Weights:
     """Weights from the shingles that are in at least a hundredth of all documents.
 
-    Each batch reports what is in half that share of its documents, so a share
-    may come out low by that half. No more shingles can be common than a
-    hundred times those of an average document, whatever the corpus.
+    Only shingles whose counter gets there are counted one by one, each in all
+    documents. No more shingles can be common than a hundred times those of an
+    average document, whatever the corpus.
     """
+    total = documents.count()
+    least, counters = max(2, COMMON_SHARE * total), shingle_counters(documents)
 
     def report(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [shingles(t)[0] for t in batch["text"]]
+            found = [h[counters[h % COUNTERS] >= least] for h in (shingles(t)[0] for t in batch["text"])]
             if found:
                 h, n = np.unique(np.concatenate(found), return_counts=True)
-                often = n >= max(2, COMMON_SHARE / 2 * len(batch))
-                yield pd.DataFrame({"h": h[often].view(np.int64), "n": n[often]})
+                yield pd.DataFrame({"h": h.view(np.int64), "n": n})
 
-    total = documents.count()
+    if counters is None:
+        return Weights({})
     counts = documents.select("text").mapInPandas(report, "h bigint, n bigint").groupBy("h").agg(F.sum("n").alias("n"))
-    rows = counts.where(F.col("n") >= max(2, COMMON_SHARE * total)).collect()
-    return Weights({r["h"] % 2**64: r["n"] / total for r in rows})
+    return Weights({r["h"] % 2**64: r["n"] / total for r in counts.where(F.col("n") >= least).collect()})
 
 
 def band_buckets(drawn: DataFrame) -> DataFrame:
@@ -168,22 +186,14 @@ def rare_shingles(documents: DataFrame, weights: Weights, similarity: float) ->
     decides how many documents meet.
     """
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        n = np.zeros(COUNTERS, dtype=np.int32)
-        for batch in batches:
-            for text in batch["text"]:
-                np.add.at(n, shingles(text)[0] % COUNTERS, 1)
-        if n.any():
-            yield pd.DataFrame({"n": [n.tobytes()]})
-
-    counts = tree_sum(documents.select("text").mapInPandas(count, "n binary"), "int32")
+    counters = shingle_counters(documents)
 
     def choose(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             parts = []
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
                 h, w = weights.of(text)
-                n = counts[h % COUNTERS]
+                n = counters[h % COUNTERS]
                 order = np.lexsort((h, n))
                 rest = w[order][::-1].cumsum()[::-1]
                 # A shingle that is counted once is in no other document.

@@ -98,6 +98,16 @@ def test_near_duplicates_among_many_pages_of_one_template(spark):
     assert [got[i]["group_id"] for i in range(len(pages))] == [i - i % 2 for i in range(len(pages))]
 
 
+def test_shingle_weights_do_not_depend_on_how_documents_are_split(spark):
+    rng = random.Random(9)
+    shared = prose(rng, 20)
+    pages = [prose(rng, 30) + (" " + shared if i % 4 == 0 else "") for i in range(24)]
+    weights = near_duplicates.common_shingles(spark.createDataFrame([(t,) for t in pages], "text string").repartition(24))
+    counts = Counter(int(h) for t in pages for h in near_duplicates.shingles(t)[0])
+    exact = near_duplicates.Weights({h: n / len(pages) for h, n in counts.items() if n >= 2})
+    assert len(exact.hashes) >= 16 and weights.hashes.tolist() == exact.hashes.tolist() and weights.idf.tolist() == exact.idf.tolist()
+
+
 def test_mix_keeps_targets_and_passes(documents, by_id):
     taken, sized = mixing.mix(documents, block_words=8, shard_slots=100)
     words = {r["doc_id"]: r["n"] for r in taken.groupBy("doc_id").agg({"words": "sum"}).toDF("doc_id", "n").collect()}
