@@ -2,8 +2,8 @@
 
 Each occurrence of a common word ("the", "der", "les", "que") is an anchor.
 The words after it, up to two and up to the next common word, form a chain,
-and the set of a document's chains, hashed, is its fingerprint: running text
-has many anchors, menus and boilerplate few. Fingerprints are compared by
+and the set of a document's chains and words, hashed, is its fingerprint: running
+text has many anchors, menus and boilerplate few. Fingerprints are compared by
 Jaccard similarity. Everything is a SQL expression, so texts never leave the JVM.
 """
 
@@ -22,24 +22,22 @@ de la le et les en un du une que est pour qui dans par sur au plus ne se
 el y los del las con no su al lo como más pero sus una o
 """.split()
 ANCHOR = "\x01"
-#: One word in so many, chosen by its hash, is a signature by itself.
-LONE_WORDS = 4
 #: More than any text has; slice() overflows beyond 2^30.
 MAX_CHAINS = 2**30
 
 
 def signatures(text: Column) -> Column:
-    """Sorted hashes of a text's distinct chains.
+    """Sorted hashes of a text's distinct chains and of its words that are not common.
 
-    A quarter of the words, chosen by hash, are signatures as well: menus and
-    word lists have hardly any common words to start a chain. A text without
+    The words count as well since menus and word lists have hardly any common
+    words to start a chain. A text without
     any signature has the hash of itself, the empty text the empty set.
     """
     words = F.split(F.lower(text), r"\P{L}+")
     marked = F.array_join(F.transform(words, lambda w: F.when(w.isin(COMMON_WORDS), ANCHOR).otherwise(w)), " ")
     followers = F.slice(F.split(marked, ANCHOR), 2, MAX_CHAINS)
     chains = F.transform(followers, lambda c: F.xxhash64(F.substring_index(c, " ", 3)))
-    lone = F.filter(F.transform(words, lambda w: F.xxhash64(w)), lambda h: h % LONE_WORDS == 0)
+    lone = F.transform(F.array_except(words, F.array(*map(F.lit, COMMON_WORDS))), lambda w: F.xxhash64(w))
     found = F.array_except(F.concat(chains, lone), F.array(F.xxhash64(F.lit("")), F.xxhash64(F.lit(" "))))
     # The lambda gives the signatures a name, so that they are computed once.
     or_itself = lambda s: F.when((F.size(s) > 0) | (text == ""), s).otherwise(F.array(F.xxhash64(text)))

@@ -11,6 +11,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from shelfwise.llm import archives, embedding_links, fingerprints, language, mixing, near_duplicates, packing, passages, quality, suffixes
@@ -182,6 +183,32 @@ def test_fingerprints_follow_the_text(spark, documents):
     assert base == copy and len(base & edited) / len(base | edited) > 0.9 and len(base & other) / len(base | other) < 0.2
 
 
+def test_short_texts_without_common_words_keep_most_of_their_fingerprint(spark):
+    rng = random.Random(10)
+    words = [["".join(rng.choices("bcdfgh", k=6)) for _ in range(5)] for _ in range(40)]
+    table = spark.createDataFrame([(" ".join(w[:4]), " ".join(w)) for w in words], "a string, b string")
+    likeness = fingerprints.likeness(fingerprints.signatures(table["a"]), fingerprints.signatures(table["b"]))
+    assert {r[0] for r in table.select(likeness).collect()} == {0.8}
+
+
+@pytest.mark.parametrize("least", [0.5, 0.8])
+def test_alike_documents_equal_brute_force(spark, least):
+    rng = random.Random(11)
+    pages = [None, "", "a"]
+    for n in (5, 30, 80):
+        words = prose(rng, n).split()
+        pages += [" ".join(words[k:] + prose(rng, k // 2).split()) for k in range(0, n // 2, max(1, n // 16))]
+    pages += pages[3:6]
+    table = spark.createDataFrame(list(enumerate(pages)), "doc_id bigint, text string")
+    classes: dict = {}
+    for r in table.select("doc_id", fingerprints.signatures(F.coalesce("text", F.lit(""))).alias("h")).orderBy("doc_id").collect():
+        classes.setdefault(frozenset(r["h"]), r["doc_id"])
+    sets = [(i, h) for h, i in classes.items() if h]
+    alike = {(a, b): len(x & y) / len(x | y) for a, x in sets for b, y in sets if a < b}
+    got = [tuple(r) for r in fingerprints.alike_documents(table, least).collect()]
+    assert len(got) > 5 and sorted(got) == sorted((*ids, j) for ids, j in alike.items() if j >= least)
+
+
 def test_arc_to_warc_round_trip(spark, tmp_path):
     payloads = [b"", b"\xff\x00\r\n\r\nWARC/1.0", b"same", b"same", b""]
     about = b"1 0 crawl\nURL IP-address Archive-date Content-type Archive-length\n"
