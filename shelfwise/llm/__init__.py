@@ -13,4 +13,7 @@ Every module holds one operator and its table-level job of
 - ``near_duplicates``: near-duplicate documents
 - ``embedding_links``: near-duplicate vectors
 - ``archives``: ARC to WARC conversion
+- ``vector_codes``: vectors compressed to one byte per part
+- ``sentence_pieces``: SentencePiece encoding and decoding
+- ``filter_audit``: how document filters interact, in every order
 """
