@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import carts as C
+from shelfwise.operators.cart_outcomes import cart_outcomes
 from shelfwise.session import fresh_folder, output_root
 from shelfwise.sources.batches import BatchTables
 from shelfwise.tables import ORDER_LINES, TYPED_SHOP_ORDERS, ShopTables
@@ -41,6 +42,12 @@ def orders_from_cart_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return lines
 
 
+def cart_outcomes_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each cart in the log ended and what it held, to follow up abandoned ones."""
+    t = ShopTables(spark, base_dir)
+    return cart_outcomes(t.cart_events, t.products)
+
+
 def checkout_carts_into(
     spark: SparkSession,
     cookies: DataFrame,

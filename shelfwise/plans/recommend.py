@@ -13,15 +13,16 @@ from pyspark.sql import functions as F
 from shelfwise.operators import carts as C
 from shelfwise.operators import lines as L
 from shelfwise.operators import mining as M
+from shelfwise.operators import pair_counts as P
 from shelfwise.operators import recommend as Rec
 from shelfwise.operators import segments as S
 from shelfwise.plans import segments as PS
 from shelfwise.plans.mining import itemset_ctes
 from shelfwise.plans.segments import READ_USER_SEGMENTS_SQL, SEGMENT_BESTSELLERS_SQL, TOP_PRODUCTS_SQL
-from shelfwise.session import fresh_folder, output_root
+from shelfwise.session import fresh_folder, output_root, reliable_checkpoint
 from shelfwise.sources import files as Files
 from shelfwise.sources import model_store as Store
-from shelfwise.tables import ShopTables
+from shelfwise.tables import ShopTables, table_path
 
 # Thresholds of the basket completion job (all lines, multi-item itemsets).
 COMPLETION_MIN_SUPPORT = 0.0005
@@ -41,6 +42,11 @@ AISLE_MIN_CONFIDENCE = 0.01
 RULE_TABLE = ["items", "antecedent", "consequent", "support", "confidence", "lift"]
 
 
+def _input_state(spark: SparkSession, base_dir: str, *tables: str) -> str:
+    """Tells the tables' present files from earlier ones, so that no model outlives its data."""
+    return f"{base_dir} {Store.files_digest(spark, *[table_path(base_dir, name) for name in tables])}"
+
+
 def _known_lines(t: ShopTables) -> DataFrame:
     """Lines whose product is in the catalog and whose aisle is known."""
     return L.enrich_lines(t.order_lines, t.products, t.aisles)
@@ -62,7 +68,7 @@ def basket_completion_rules(spark: SparkSession, base_dir: str, store: str | Non
     """
     store = store or f"{output_root(spark)}/basket_completion_rules"
     params = {
-        "input": base_dir,
+        "input": _input_state(spark, base_dir, "order_lines", "products", "aisles"),
         "min_support": COMPLETION_MIN_SUPPORT,
         "min_confidence": COMPLETION_MIN_CONFIDENCE,
         "min_items": 2,
@@ -100,7 +106,8 @@ def item_to_item_edges(t: ShopTables) -> DataFrame:
 
 def _edge_version(spark: SparkSession, base_dir: str) -> tuple[str, dict]:
     """The store of product-to-product tables, and what tells this input's table apart."""
-    params = {"input": base_dir, "min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
+    state = _input_state(spark, base_dir, "order_lines", "products")
+    params = {"input": state, "min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
     return f"{output_root(spark)}/item_to_item", params
 
 
@@ -110,6 +117,44 @@ def item_to_item_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return Store.save_version(spark, store, params, item_to_item_edges(ShopTables(spark, base_dir)))
 
 
+def update_item_to_item(spark: SparkSession, store: str, new_items: DataFrame) -> DataFrame:
+    """Take a batch of new orders into the stored counts and return the new table of edges.
+
+    ``store`` keeps the counts of all orders taken in so far, and ``new_items`` has
+    the distinct ``(order_id, item)`` pairs of orders that are not among them. Old
+    orders are not read. The store notes the batch by its content: taken in
+    again, it changes nothing.
+    """
+    params = {"min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
+    content = F.sum(F.xxhash64("order_id", "item").cast("decimal(38,0)")).cast("string")
+    batch = new_items.agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(content, F.lit("")).alias("content"))
+    batch = spark.createDataFrame(batch.collect(), batch.schema)
+    stored = {name: Store.load_version(spark, store, params, name) for name in [*P.BasketCounts._fields, "batches", "edges"]}
+    counts, batches = P.count_baskets(new_items), batch
+    if stored["batches"] is not None:
+        if not stored["batches"].intersect(batch).isEmpty():
+            return stored["edges"]
+        counts = P.add_counts(P.BasketCounts(*[stored[name] for name in P.BasketCounts._fields]), counts)
+        batches = stored["batches"].unionByName(batch)
+    counts = P.BasketCounts(*[reliable_checkpoint(table) for table in counts])
+    edges = P.pair_edges(counts, PAIR_MIN_SUPPORT, PAIR_MIN_CONFIDENCE)
+    return Store.save_bundle(spark, store, params, {**counts._asdict(), "batches": batches, "edges": edges})["edges"]
+
+
+def item_to_item_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The item-to-item table before and after the train orders come in, edge by edge."""
+    t = ShopTables(spark, base_dir)
+    known = L.basket_items(t.order_lines.join(F.broadcast(t.products.select("product_id")), "product_id", "left_semi"))
+    new = t.order_lines.where("eval_set = 'train'").select("order_id").distinct()
+    store = fresh_folder(spark, "item_to_item_counts")
+    old_edges = update_item_to_item(spark, store, known.join(new, "order_id", "left_anti"))
+    new_edges = update_item_to_item(spark, store, known.join(new, "order_id", "left_semi"))
+    pair = ["item", "related_item"]
+    return old_edges.withColumnRenamed("confidence", "old_confidence").join(
+        new_edges.withColumnRenamed("confidence", "new_confidence"), pair, "full"
+    ).select(*pair, "old_confidence", "new_confidence")
+
+
 def aisle_basket_rules(spark: SparkSession, base_dir: str) -> DataFrame:
     """Aisle-level rules of itemsets of two or more aisles."""
     t = ShopTables(spark, base_dir)
@@ -402,3 +447,26 @@ SELECT s.product_id, s.shown, coalesce(c.adds, 0) AS adds, coalesce(c.taken, 0)
     coalesce(c.taken, 0) / s.shown AS uptake
 FROM (SELECT product_id, count(*) AS shown FROM shown GROUP BY product_id) s LEFT JOIN per_product c USING (product_id)
 """
+
+
+def _edges_sql(orders: str) -> str:
+    """Edges of the baskets that satisfy a condition on ``is_new``."""
+    return f"""
+  SELECT a.item, b.item AS related_item, count(*) / any_value(ca.n) AS confidence
+  FROM known a JOIN known b ON a.order_id = b.order_id AND a.item <> b.item
+  JOIN (SELECT item, count(*) AS n FROM known WHERE {orders} GROUP BY item) ca ON ca.item = a.item
+  JOIN (SELECT item, count(*) AS n FROM known WHERE {orders} GROUP BY item) cb ON cb.item = b.item,
+  (SELECT count(DISTINCT order_id) AS total FROM known WHERE {orders})
+  WHERE a.{orders} GROUP BY a.item, b.item
+  HAVING count(*) * 10000 >= any_value(total) AND count(*) * 1000 >= any_value(ca.n)
+     AND count(*) * any_value(total) > any_value(ca.n) * any_value(cb.n)"""
+
+
+ITEM_TO_ITEM_UPDATE_SQL = f"""
+WITH known AS (
+  SELECT order_id, product_id AS item, bool_or(bool_or(eval_set = 'train')) OVER (PARTITION BY order_id) AS is_new, true AS every
+  FROM order_lines SEMI JOIN products USING (product_id) GROUP BY order_id, product_id),
+old_edges AS ({_edges_sql("is_new = false")}),
+new_edges AS ({_edges_sql("every")})
+SELECT item, related_item, o.confidence AS old_confidence, n.confidence AS new_confidence
+FROM old_edges o FULL JOIN new_edges n USING (item, related_item)"""

@@ -31,6 +31,18 @@ def params_digest(params: dict) -> str:
     return hashlib.sha256(text.encode("utf-8")).hexdigest()[:16]
 
 
+def files_digest(spark: SparkSession, *paths: str) -> str:
+    """Changes whenever a file below the paths is added, removed or written again.
+
+    Only names, sizes and times are read, so models can be told apart by the
+    state of the tables that they were made from.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(list(paths))
+    state = F.xxhash64("path", "length", "modificationTime").cast("decimal(38,0)")
+    row = files.agg(F.count(F.lit(1)).alias("n"), F.sum(state).alias("state")).first()
+    return f"{row['n']}:{row['state']}"
+
+
 def _read_or_none(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame | None:
     try:
         return spark.read.format(fmt).load(path)

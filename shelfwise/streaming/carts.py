@@ -73,6 +73,12 @@ def late_flags(batch: DataFrame, prior_max_micros: int | None, lateness_days: in
     return ev.withColumn("late", F.coalesce(late, F.lit(False))).drop("_chunk", "_us", "_before_chunk", "_prev_max")
 
 
+def as_pattern(path: str) -> str:
+    """The path as a pattern that only it matches: a stream takes no single file, but any pattern."""
+    path = path.rstrip("/")
+    return f"{path[:-1]}[{path[-1]}]" if path[-1].isalnum() else path
+
+
 class CartLogStream:
     """Open carts and checkout orders from a stream of cart-log Parquet files.
 
@@ -111,7 +117,7 @@ class CartLogStream:
         reader = self.spark.readStream.schema(CART_EVENTS)
         if self.files_per_batch is not None:
             reader = reader.option("maxFilesPerTrigger", self.files_per_batch)
-        return reader.parquet(self.source).select(
+        return reader.parquet(as_pattern(self.source)).select(
             "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
         )
 

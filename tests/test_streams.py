@@ -9,7 +9,7 @@ from datetime import datetime, timedelta
 import pyarrow.parquet as pq
 import pytest
 
-from shelfwise.plans.streams import cart_state_stream
+from shelfwise.plans.streams import cart_state_stream, checkout_stream
 from shelfwise.sources.batches import BatchTables
 from shelfwise.streaming.carts import CartLogStream
 from shelfwise.tables import CART_EVENTS, read_table
@@ -143,6 +143,14 @@ def test_log_stored_as_a_folder_of_files(spark, log, tmp_path):
     assert carts and _carts(cart_state_stream(spark, str(tmp_path))) == carts
 
 
+def test_log_stored_as_one_file(spark, log, sf_dir):
+    path, rows, products, ids = log
+    assert os.path.isfile(path)
+    carts, orders = replay(not_late(rows), products=ids, as_of=max(r["ts"] for r in rows))
+    assert carts and _carts(cart_state_stream(spark, sf_dir)) == carts
+    assert orders and sorted(tuple(r) for r in checkout_stream(spark, sf_dir).collect()) == sorted(orders)
+
+
 def test_log_without_files_is_an_error(spark, tmp_path):
     (tmp_path / "cart_events.parquet").mkdir()
     with pytest.raises(FileNotFoundError):
