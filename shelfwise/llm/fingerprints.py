@@ -9,6 +9,9 @@ Jaccard similarity. Everything is a SQL expression, so texts never leave the JVM
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -24,6 +27,8 @@ el y los del las con no su al lo como más pero sus una o
 ANCHOR = "\x01"
 #: More than any text has; slice() overflows beyond 2^30.
 MAX_CHAINS = 2**30
+#: Text that one task pairs with the texts after it.
+RANGE_BYTES = 1 << 25
 
 
 def signatures(text: Column) -> Column:
@@ -101,20 +106,47 @@ def fingerprint_classes(documents: DataFrame) -> DataFrame:
     return own.groupBy("hashes").agg(F.min("doc_id").alias("doc_id"), F.count("*").alias("n_equal"))
 
 
-def next_documents(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_chars, next_id``: the next larger id, after the last the first.
+def id_ranges(rows: DataFrame, range_bytes: int = RANGE_BYTES) -> list[int]:
+    """Ids at which ranges of about ``range_bytes`` of text begin, for ``place, text``; the first is the least there is."""
+    n = (rows.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // range_bytes + 1
+    shares = np.arange(1, n) / n
+    found = rows.agg(F.percentile_approx("place", F.lit(shares), F.lit(int(10 * n)))).first()[0] if n > 1 else []
+    return [-(1 << 63), *sorted(set(found or []))]
+
+
+def range_of(place: Column, begins: list[int]) -> Column:
+    """Number of the range that an id is in, from 0; looks at about two square roots of the number of ranges."""
+    width = math.isqrt(len(begins)) + 1
+    up_to = lambda ids: F.size(F.filter(ids, lambda begin: begin <= place))
+    block = up_to(F.lit(np.array(begins[::width], dtype=np.int64))) - 1
+    return block * width + up_to(F.slice(F.lit(np.array(begins, dtype=np.int64)), block * width + 1, width)) - 1
+
+
+def with_next_text(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """``doc_id, text, next_text``: the text of the next document by ascending id, after the last the first.
 
-    Ids are ordered in ranges; the last id of a range takes the first of the
-    next one.
+    Every text is shuffled once, to the range of its id, where the next text is that
+    of the following row. The first document of a range is copied to the range
+    before it. Null ids come last; rows with equal ids follow each other by text.
     """
-    lengths = texts(documents).select("doc_id", F.char_length("text").cast("bigint").alias("n_chars"))
-    ranges = stored(lengths.repartitionByRange("doc_id").withColumn("part", F.spark_partition_id()), "id-ranges")
-    everything = Window.orderBy("part")
-    whole = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    firsts = ranges.groupBy("part").agg(F.min("doc_id").alias("first_id"))
-    firsts = firsts.select("part", F.coalesce(F.lead("first_id").over(everything), F.min("first_id").over(whole)).alias("after"))
-    following = F.lead("doc_id").over(Window.partitionBy("part").orderBy("doc_id"))
-    return ranges.withColumn("following", following).join(firsts, "part").select("doc_id", "n_chars", F.coalesce("following", "after").alias("next_id"))
+    rows = texts(documents).withColumn("place", F.coalesce("doc_id", F.lit((1 << 63) - 1)))
+    begins = id_ranges(rows, range_bytes)
+    rows = rows.withColumn("range", range_of(F.col("place"), begins))
+    firsts = {r["range"]: r["first"] for r in rows.groupBy("range").agg(F.min("place").alias("first")).collect()}
+    used = sorted(firsts)
+    before = dict(zip(used, [*used[-1:], *used[:-1]]))
+    table = lambda values: F.lit(np.array([values.get(i, 0) for i in range(len(begins))], dtype=np.int64))
+    of_range = lambda values: F.element_at(table(values), F.col("range") + 1)
+    own = F.struct(F.col("range").cast("bigint").alias("range"), F.lit(False).alias("copy"))
+    copy = F.struct(of_range(before).alias("range"), F.lit(True).alias("copy"))
+    places = F.when(F.col("place") == of_range(firsts), F.array(own, copy)).otherwise(F.array(own))
+    in_range = Window.partitionBy("range").orderBy("copy", "place", "text")
+    return (
+        rows.select("doc_id", "place", "text", F.inline(places))
+        .withColumn("next_text", F.lead("text").over(in_range))
+        .where("not copy")
+        .select("doc_id", "text", "next_text")
+    )
 
 
 def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -124,23 +156,19 @@ def edited_likeness(spark: SparkSession, tables_dir: str) -> DataFrame:
     tells how far an edit moves a fingerprint, beside the likeness of two
     unrelated documents.
     """
-    documents = texts(read_table(spark, tables_dir, "documents"))
-    order = stored(next_documents(documents), "next-documents")
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    needed = order.select(F.col("next_id").alias("doc_id"), F.col("doc_id").alias("taker"), quarter.alias("quarter"))
-    ends = documents.join(needed, "doc_id").select(
-        F.col("taker").alias("doc_id"),
-        "quarter",
-        F.substring("text", F.lit(1), F.col("quarter")).alias("end"),
-        signatures(F.col("text")).alias("next_hashes"),
-    )
+    return compare_with_edited(read_table(spark, tables_dir, "documents"))
+
+
+def compare_with_edited(documents: DataFrame, range_bytes: int = RANGE_BYTES) -> DataFrame:
+    """:func:`edited_likeness` of a documents table; every row keeps a row, whatever its id."""
     n_chars = F.char_length("text")
-    edited = documents.join(ends, "doc_id").select(
+    quarter = F.floor(n_chars / 4).cast("int")
+    edited = with_next_text(documents, range_bytes).select(
         "doc_id",
         n_chars.cast("bigint").alias("n_chars"),
         signatures(F.col("text")).alias("hashes"),
-        F.concat(F.substring("text", F.lit(1), n_chars - F.col("quarter")), "end").alias("edited"),
-        "next_hashes",
+        signatures(F.col("next_text")).alias("next_hashes"),
+        F.concat(F.substring("text", F.lit(1), n_chars - quarter), F.substring("next_text", F.lit(1), quarter)).alias("edited"),
     )
     edited = edited.withColumn("edited_hashes", signatures(F.col("edited")))
     return edited.select(
