@@ -21,11 +21,12 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_table, stored
+from shelfwise.llm.tables import read_table, stored, with_own_ids
 
 WORD = r"[^\x20\x09-\x0D]+"
 #: Words in a block, and slots in an output shard.
 BLOCK_WORDS, SHARD_SLOTS = 64, 16_384
+SHARDS_PER_TASK = 16
 MIX_SCHEMA = "shard bigint, slot bigint, source_no int, pass int, block bigint"
 
 
@@ -128,12 +129,14 @@ def draw_slots(spark: SparkSession, quotas: list[int], blocks: list[int], shard_
 
     earlier = Window.partitionBy("source_no").orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     in_shard = Window.partitionBy("shard").orderBy("source_no").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    counts = (
         counts.withColumn("first", F.coalesce(F.sum("n").over(earlier), F.lit(0)))
         .withColumn("slot", F.coalesce(F.sum("n").over(in_shard), F.lit(0)))
         .where("n > 0")
-        .mapInPandas(deal, MIX_SCHEMA)
     )
+    # A few counts become many slots: they are dealt by many tasks, and stored so that joins know their size.
+    tasks = -(-shards // SHARDS_PER_TASK) or 1
+    return stored(counts.repartition(tasks, "shard").mapInPandas(deal, MIX_SCHEMA), "slots")
 
 
 def mix(
@@ -151,8 +154,7 @@ def mix(
     pass, doc_id, start (words of the document before it) and words. Sources
     in code-point order, null last, take the weights in turn. The number of
     sources is that of the recipe, small enough for one list. A null text has
-    no words; an empty table gives an empty mix. Rows that share a doc_id are
-    documents of their own that share what either gives.
+    no words; an empty table gives an empty mix. Every row needs a doc_id of its own.
     """
     spark = documents.sparkSession
     sizes = stored(
@@ -187,6 +189,7 @@ def mix(
     return slots.join(pieces, ["source_no", "block"]).drop("source_no", "block"), sized
 
 
+@with_own_ids
 def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     """The mix as documents, with the columns of the input.
 
@@ -223,10 +226,16 @@ def mixed_documents(documents: DataFrame, **options) -> DataFrame:
     return joined.mapInPandas(cut, documents.schema)
 
 
-def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """How many words of every document the mix takes, beside its source's target."""
-    taken, sized = mix(read_table(spark, tables_dir, "documents"))
+@with_own_ids
+def words_taken(documents: DataFrame, **options) -> DataFrame:
+    """``doc_id, size, source_size, target, taken``: how many words of every document the mix takes."""
+    taken, sized = mix(documents, **options)
     words = taken.groupBy(F.col("doc_id").alias("id")).agg(F.sum("words").alias("taken"))
     return sized.join(words, sized["doc_id"] == words["id"], "left").select(
         "doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).cast("bigint").alias("taken")
     )
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of every document the mix takes, beside its source's target."""
+    return words_taken(read_table(spark, tables_dir, "documents"))

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from functools import wraps
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
@@ -43,6 +45,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def with_own_ids(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Let an operator on documents rely on a ``doc_id`` of its own in every row.
+
+    Where ids are null or repeated, the operator gets row numbers instead, in the
+    order of id (null last) and text, and its result gets the ids back.
+    """
+
+    @wraps(operator)
+    def run(documents: DataFrame, *args, **options) -> DataFrame:
+        rows, ids = documents.agg(F.count(F.lit(1)), F.count_distinct("doc_id")).first()
+        if rows == ids:
+            return operator(documents, *args, **options)
+        number = "_".join(["number", *documents.columns])
+        order = [F.asc_nulls_last("doc_id"), "text"]
+        numbered = documents.repartitionByRange(*order).sortWithinPartitions(*order)
+        numbered = stored(numbered.withColumn(number, F.monotonically_increasing_id()), "numbered-documents")
+        out = operator(numbered.withColumn("doc_id", F.col(number)).drop(number), *args, **options)
+        ids = numbered.select(F.col(number), F.col("doc_id").alias(f"{number}_id"))
+        real = {"doc_id": F.col(f"{number}_id").alias("doc_id")}
+        return out.join(ids, out["doc_id"] == ids[number]).select(*[real.get(c, out[c]) for c in out.columns])
+
+    return run
+
+
 def tree_sum(parts: DataFrame, dtype: str = "float64") -> np.ndarray | None:
     """Sum of the vectors that the rows' only column holds as bytes.
 
