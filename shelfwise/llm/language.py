@@ -7,7 +7,6 @@ keep most weights at zero), then calibrated with one temperature.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +20,6 @@ from shelfwise.llm.tables import read_table, stored, texts, tree_sum
 BITS = 15
 BUCKETS = 1 << BITS
 FACTORS = np.array([0x9E3779B1, 0x85EBCA77, 0xC2B2AE3D], dtype=np.uint32)
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 
 
@@ -149,7 +147,7 @@ def identify_language(
         for batch in batches:
             best, score = [], []
             for text in batch["text"]:
-                if not LETTER.search(text):
+                if not any(map(str.isalpha, text)):
                     best.append(UNDETERMINED)
                     score.append(1.0)
                     continue

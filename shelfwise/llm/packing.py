@@ -23,6 +23,8 @@ from shelfwise.llm.tables import read_table, stored, texts
 #: How the vocabulary's tokenizer splits a text before it merges bytes.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_50k.tiktoken"
+#: One token, wherever a text holds it; its id follows those of the ranks.
+END_OF_TEXT = "<|endoftext|>"
 PIECES_SCHEMA = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 PACKED_SCHEMA = f"{PIECES_SCHEMA}, sequence_id bigint, offset bigint"
 #: Documents packed together; a group leaves at most its open sequences unfilled.
@@ -44,6 +46,7 @@ class WordEncoder(dict):
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, vocabulary.splitlines())}
         self.encoding = tiktoken.Encoding("vocabulary", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
         self.max_words = max_words
+        self.end_of_text = self.encoding.n_vocab.to_bytes(4, "little")
 
     def encode(self, text: str) -> bytes:
         return np.array(self.encoding.encode_ordinary(text), dtype="<u4").tobytes()
@@ -58,6 +61,8 @@ class WordEncoder(dict):
         return ids
 
     def ids(self, text: str) -> bytes:
+        if END_OF_TEXT in text:
+            return self.end_of_text.join([self.ids(part) for part in text.split(END_OF_TEXT)])
         first, *words = text.split(" ")
         if not words or not first or first[-1].isspace():
             return self.encode(text)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.fragments import Hashes, Units, covered, fragment_groups, mixed, split_documents, with_runs
-from shelfwise.llm.tables import read_table, stored, texts
+from shelfwise.llm.tables import read_table, stored, texts, with_own_ids
 
 RESULT = "n_words bigint, n_removed bigint, kept_sha256 string"
 
@@ -36,6 +36,7 @@ def summary(words: list[bytes], removed: int) -> tuple[int, int, str]:
     return len(words) + removed, removed, hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+@with_own_ids
 def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_text: bool = False) -> DataFrame:
     """Words left in each document without repeated windows of ``window`` words.
 

@@ -3,8 +3,9 @@
 For vocabularies of the merge type. All pairs of adjacent symbols that form a
 piece wait in an agenda ordered by score; the best pair merges, its new
 neighbours join the agenda, until no pair is left. Characters that are no piece
-become the pieces of their UTF-8 bytes. Every Arrow batch is encoded by the
-sentencepiece library as well, and each row tells whether both agree.
+become the pieces of their UTF-8 bytes. Within each Arrow batch, the words that
+were merged for the first time are encoded by the sentencepiece library as well,
+and each row tells whether both agree on all of its words.
 """
 
 from __future__ import annotations
@@ -33,8 +34,11 @@ LETTERS = "A-Za-zÀ-ɏͰ-ӿ"
 #: Blanks, then letters alone or other characters alone: what one piece may hold.
 WORD = f"{BLANK}*(?:[{LETTERS}]+|[^{LETTERS}{BLANK}]+)|{BLANK}+"
 UNKNOWN_SURFACE = " ⁇ "
+NO_PIECE = 1 << 40
 #: Longer runs without a blank are merged each time they occur.
 LONGEST_KEPT = 64
+#: Texts encoded or decoded together.
+BATCH_ROWS = 500
 
 codecs.register_error("each_byte", lambda error: ("�", error.start + 1))
 
@@ -50,8 +54,14 @@ class PieceVocabulary(dict):
 
     def __init__(self, model: bytes, max_words: int = 500_000):
         from sentencepiece import SentencePieceProcessor
+        from sentencepiece.sentencepiece_model_pb2 import ModelProto
 
         self.library = SentencePieceProcessor(model_proto=model)
+        for_words = ModelProto.FromString(model)
+        for_words.normalizer_spec.add_dummy_prefix = False
+        self.word_library = SentencePieceProcessor(model_proto=for_words.SerializeToString())
+        self.unchecked: dict[str, bytes] = {}
+        self.wrong: set[str] = set()
         self.max_words = max_words
         scores: dict[str, float] = {}
         self.ids: dict[str, bytes] = {}
@@ -83,6 +93,25 @@ class PieceVocabulary(dict):
     def merge(self, word: str) -> list[str]:
         """The pieces (or single unknown characters) that a word's characters merge into.
 
+        The agenda has the rank of every pair in turn; the leftmost of the best merges.
+        """
+        if len(word) > LONGEST_KEPT:
+            return self.merge_long(word)
+        rank, symbols = self.ranks.get, [*word]
+        agenda = [rank(pair, NO_PIECE) for pair in map(add, word, word[1:])]
+        while agenda and (best := min(agenda)) != NO_PIECE:
+            i = agenda.index(best)
+            symbols[i] += symbols.pop(i + 1)
+            del agenda[i]
+            if i < len(agenda):
+                agenda[i] = rank(symbols[i] + symbols[i + 1], NO_PIECE)
+            if i:
+                agenda[i - 1] = rank(symbols[i - 1] + symbols[i], NO_PIECE)
+        return symbols
+
+    def merge_long(self, word: str) -> list[str]:
+        """:func:`merge` with the agenda as a heap, for words of any length.
+
         An entry of the agenda is one number, ``rank << 32 | left``: the pair's place in
         the order of scores, then that of its left symbol. Symbols that were merged into
         the one before them are empty, and entries of pairs that are gone no longer match.
@@ -114,6 +143,7 @@ class PieceVocabulary(dict):
         ids = b"".join(
             [self.ids[s] if s in self.ids else b"".join([self.byte_ids[b] for b in s.encode()]) for s in self.merge(word)]
         )
+        self.unchecked[word] = ids
         if len(word) <= LONGEST_KEPT:
             if len(self) >= self.max_words:
                 self.clear()
@@ -125,6 +155,20 @@ class PieceVocabulary(dict):
         words = self.words.findall(BLANK + text.replace(" ", BLANK)) if text else []
         return np.frombuffer(b"".join([self[w] for w in words]), dtype="<i4")
 
+    def agrees(self, texts: list[str]) -> list[bool]:
+        """Whether the library gives the same ids, for texts just encoded.
+
+        It encodes the words that were merged since the last call. Those on which
+        it differs are remembered, with the texts that hold them.
+        """
+        found = self.word_library.encode(list(self.unchecked), num_threads=1)
+        own = self.unchecked.values()
+        self.wrong.update(w for w, a, b in zip(self.unchecked, own, found) if a != np.array(b, dtype="<i4").tobytes())
+        self.unchecked.clear()
+        if not self.wrong:
+            return [True] * len(texts)
+        return [self.wrong.isdisjoint(self.words.findall(BLANK + text.replace(" ", BLANK))) for text in texts]
+
     def decode(self, ids: np.ndarray) -> str:
         """The text of token ids, without the blank put before it."""
         ids = ids.tolist()
@@ -148,22 +192,28 @@ def read_model(folder: str | None = None) -> bytes:
         return file.read()
 
 
+def small_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in slices, so that few texts are held as Python objects at a time."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, BATCH_ROWS):
+            yield batch.slice(at, BATCH_ROWS)
+
+
 def encode_texts(documents: DataFrame, model: bytes) -> DataFrame:
     """``doc_id, ids, as_library``: every text's token ids, without begin and end.
 
     A null text counts as an empty one, which has no ids. Rows are encoded one
     by one, so null and repeated doc_ids stay as they are. ``as_library`` is
-    true where the sentencepiece library gives the same ids.
+    true where the sentencepiece library gives the same ids for every word.
     """
     model = documents.sparkSession.sparkContext.broadcast(model)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             rows = batch.column("text").to_pylist()
             own = [vocabulary.encode(text) for text in rows]
-            library = vocabulary.library.encode(rows, num_threads=1)
-            agree = [np.array_equal(a, b) for a, b in zip(own, library)]
+            agree = vocabulary.agrees(rows)
             ends = np.cumsum([0, *map(len, own)], dtype=np.int32)
             ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.empty(0, "<i4"), *own])))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), ids, pa.array(agree, pa.bool_())], ["doc_id", "ids", "as_library"])
@@ -178,7 +228,7 @@ def decode_texts(tokens: DataFrame, model: bytes) -> DataFrame:
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = vocabulary_of(model.value)
-        for batch in batches:
+        for batch in small_batches(batches):
             ids = batch.column("ids").fill_null([])
             values, ends = ids.values.to_numpy(zero_copy_only=False), ids.offsets.to_numpy()
             found = [vocabulary.decode(values[a:b]) for a, b in zip(ends[:-1], ends[1:])]

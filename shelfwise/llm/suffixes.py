@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.fragments import Units, covered, fragment_groups, split_documents, with_runs
-from shelfwise.llm.tables import read_table, stored, texts
+from shelfwise.llm.tables import read_table, stored, texts, with_own_ids
 
 RESULT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 CODES = np.random.default_rng(29).integers(0, 2**63, 256, dtype=np.uint64)
@@ -73,6 +73,7 @@ def runs_of(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return edges[::2], edges[1::2] - edges[::2]
 
 
+@with_own_ids
 def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text: bool = False) -> DataFrame:
     """What is left of each document without strings of ``window`` bytes that start earlier too.
 
@@ -80,8 +81,8 @@ def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text:
     overlapping copies count, and strings are judged on the input. Returns
     doc_id, n_bytes, n_removed, n_spans (removed runs) and the digest of the
     bytes kept; with ``keep_text`` also these as ``text`` (characters cut in
-    two are left out). A null text has no bytes. Rows that share a doc_id
-    share what is removed from either.
+    two are left out). A null text has no bytes. Null ids come last; rows that
+    share an id follow each other by text.
     """
     more = ", kept string" if keep_text else ""
     units = Units(byte_codes, window, min(ANCHOR_BYTES, window))
@@ -150,6 +151,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text:
     return out.withColumnRenamed("kept", "text") if keep_text else out
 
 
+@with_own_ids
 def shortened_documents(documents: DataFrame, window: int = 100) -> DataFrame:
     """The documents, with all their columns, without strings that start earlier too.
 

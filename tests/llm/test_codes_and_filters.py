@@ -24,7 +24,7 @@ def made_up_texts() -> list[str | None]:
     """Null, empty, blank, and texts of letters, signs, blanks and characters without a piece."""
     rng = random.Random(7)
     signs = "abeé▁  \n\t🎉中文12.,²the in\x00ﬁ①Aß﷐"
-    return [None, "", " ", "   ", "a" * 3000, "▁▁a", "<s> a</s>", "².", *["".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(400)]]
+    return [None, "", " ", "   ", "a" * 3000, "▁▁a", "<s> a</s>", "².", *["".join(rng.choices(signs, k=rng.randint(1, 60))) for _ in range(700)]]
 
 
 def test_ids_and_texts_equal_those_of_the_library(spark, model):

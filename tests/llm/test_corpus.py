@@ -148,7 +148,6 @@ def test_token_ids_equal_those_of_the_tokenizer():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     encoder, rng = packing.WordEncoder(packing.read_vocabulary(), max_words=50), random.Random(2)
     for _ in range(2000):
         text = "".join(rng.choices(["a", "B", " ", "  ", "\n", "é", "'s", "12", "!!", " ", "漢", " x", "<|endoftext|>"], k=rng.randint(0, 12)))
