@@ -30,6 +30,10 @@ VALUES = BANDS * BAND_VALUES
 LEAST_AGREEING = 12
 #: Counters for the frequencies of shingles; several share one in a large corpus.
 COUNTERS = 1 << 20
+#: Stand-ins for missing ids begin here.
+NO_ID = (1 << 63) - (1 << 48)
+#: Bits that tell which texts are needed again.
+MARKS = 1 << 25
 #: Room for the rounding of summed weights, so that no pair at the limit is lost.
 ROUNDING = 1e-9
 #: Shingles in a larger share of the documents weigh less, down to LEAST_IDF for one in all.
@@ -152,6 +156,34 @@ def common_shingles(documents: DataFrame) -> Weights:
     return Weights({r["h"] % 2**64: r["n"] / total for r in counts.where(F.col("n") >= least).collect()})
 
 
+def probably_in(ids: DataFrame) -> Column:
+    """Whether ``doc_id`` may be among the ids: true for all of them, and for few others.
+
+    Every id sets one of a fixed number of bits, which tasks combine on the way
+    to the driver. The more ids there are, the more others pass.
+    """
+
+    def mark(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        marked = np.zeros(MARKS, dtype=bool)
+        for batch in batches:
+            marked[place(batch["id"])] = True
+        yield pd.DataFrame({"marks": [np.packbits(marked).tobytes()]})
+
+    def place(ids: pd.Series) -> np.ndarray:
+        return (ids.to_numpy(dtype=np.int64).view(np.uint64) * PRIME) >> np.uint64(64 - MARKS.bit_length() + 1)
+
+    either = lambda a, b: np.bitwise_or(a, b)
+    parts = ids.mapInPandas(mark, "marks binary").rdd.map(lambda row: np.frombuffer(row[0], dtype=np.uint8))
+    bits = ids.sparkSession.sparkContext.broadcast(parts.treeAggregate(np.zeros(MARKS // 8, dtype=np.uint8), either, either))
+
+    @F.pandas_udf("boolean")
+    def marked(doc_id: pd.Series) -> pd.Series:
+        at = place(doc_id)
+        return pd.Series((bits.value[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8)) & 1).astype(bool))
+
+    return marked("doc_id")
+
+
 def band_buckets(drawn: DataFrame) -> DataFrame:
     """``id, key, first`` for ``id, drawn``: a bucket for each band shared with another document, and its first."""
     key = lambda i: F.xxhash64(F.lit(i), *[F.col("drawn")[i * BAND_VALUES + j] for j in range(BAND_VALUES)])
@@ -225,11 +257,16 @@ def pairs_between(rare: DataFrame, groups: DataFrame, similarity: float) -> Data
 def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> DataFrame:
     """``doc_id, group_id, kept``: the group's smallest doc_id, and whether it is this one.
 
+    Rows without a doc_id come after all others: they are kept only in groups where
+    none has one, and the ``group_id`` is null there. Rows that share a doc_id, or
+    have none and equal texts, are kept or not together.
+
     Equal texts are one document up to the end (a null text equals an empty
     one). Different texts are linked at a weighted Jaccard similarity of at
     least ``similarity``; groups are what links connect.
     """
-    documents = texts(documents)
+    stand_in = F.lit(NO_ID) + F.pmod(F.xxhash64("text"), F.lit((1 << 63) - 1 - NO_ID))
+    documents = texts(documents).withColumn("doc_id", F.coalesce("doc_id", stand_in))
     weights = common_shingles(documents)
 
     def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -246,7 +283,9 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
     classes = stored(rows.groupBy("same").agg(F.min(F.struct("doc_id", "drawn")).alias("first")).select("same", "first.*"), "text-classes")
     drawn = classes.where("drawn is not null").select(F.col("doc_id").alias("id"), "drawn")
     buckets = band_buckets(drawn)
-    shared = documents.join(buckets.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
+    # Most texts have no candidate; they stay out of the shuffle.
+    candidates = buckets.select("id").distinct()
+    shared = documents.where(probably_in(candidates)).join(candidates, F.col("doc_id") == F.col("id"), "left_semi")
     shared = stored(shared, "candidate-texts")
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -269,7 +308,10 @@ def group_near_duplicates(documents: DataFrame, similarity: float = 0.8) -> Data
     links = by_first.unionByName(linked(pairs_between(rare_shingles(apart, weights, similarity), groups, similarity)))
     members = rows.select("doc_id", "same").join(classes.select("same", F.col("doc_id").alias("id")), "same")
     group: Column = F.coalesce("component", "id")
-    return members.join(components(links), "id", "left").select("doc_id", group.alias("group_id"), (F.col("doc_id") == group).alias("kept"))
+    real = lambda c: F.when(c < NO_ID, c)
+    return members.join(components(links), "id", "left").select(
+        real(F.col("doc_id")).alias("doc_id"), real(group).alias("group_id"), (F.col("doc_id") == group).alias("kept")
+    )
 
 
 def duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
