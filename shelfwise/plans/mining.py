@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import lines as L
 from shelfwise.operators import mining as M
+from shelfwise.operators.paths import purchase_paths
 from shelfwise.tables import ShopTables
 
 # Support threshold for the product itemset reports. The miner's own default
@@ -20,6 +21,8 @@ from shelfwise.tables import ShopTables
 REPORT_MIN_SUPPORT = 0.01
 # Confidence default of the command-line miner, used for nested relations.
 RELATION_MIN_CONFIDENCE = 0.5
+# Share of the customers who take up products in the order of a path.
+PATH_MIN_SUPPORT = 0.05
 
 
 def product_basket_items(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -104,6 +107,14 @@ def rule_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.rule_coverage(multi_item_relations(spark, base_dir))
 
 
+def purchase_paths_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The orders in which at least a twentieth of the customers take up products."""
+    t = ShopTables(spark, base_dir)
+    orders = t.shop_orders.select("order_id", "user_id", "order_number")
+    facts = t.order_lines.select("order_id", "product_id").join(orders, "order_id")
+    return purchase_paths(facts, PATH_MIN_SUPPORT)
+
+
 # ---------------------------------------------------------------- reference SQL
 #
 # DuckDB statements over views named after the tables, stating what each

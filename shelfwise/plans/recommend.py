@@ -16,6 +16,7 @@ from shelfwise.operators import mining as M
 from shelfwise.operators import pair_counts as P
 from shelfwise.operators import recommend as Rec
 from shelfwise.operators import segments as S
+from shelfwise.operators.tastes import taste_recommendations
 from shelfwise.plans import segments as PS
 from shelfwise.plans.mining import itemset_ctes
 from shelfwise.plans.segments import READ_USER_SEGMENTS_SQL, SEGMENT_BESTSELLERS_SQL, TOP_PRODUCTS_SQL
@@ -38,6 +39,8 @@ FIRE_MIN_CONFIDENCE = 0.1
 # Aisle-level rules for shelf placement.
 AISLE_MIN_SUPPORT = 0.01
 AISLE_MIN_CONFIDENCE = 0.01
+# New products that a customer's taste vector recommends.
+TASTE_PRODUCTS = 20
 
 RULE_TABLE = ["items", "antecedent", "consequent", "support", "confidence", "lift"]
 
@@ -254,6 +257,18 @@ def recommendation_uptake_job(spark: SparkSession, base_dir: str) -> DataFrame:
     return Rec.recommendation_uptake(shown, t.cart_events)
 
 
+def taste_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Taste vectors of customers and products, and 20 products new to each customer; stored for the shop."""
+    t = ShopTables(spark, base_dir)
+    lines = L.basket_items(t.order_lines).withColumnRenamed("item", "product_id")
+    known = lines.join(F.broadcast(t.products.select("product_id")), "product_id", "left_semi")
+    facts = known.join(t.shop_orders.select("order_id", "user_id"), "order_id")
+    params = {"input": _input_state(spark, base_dir, "order_lines", "shop_orders", "products"), "shown": TASTE_PRODUCTS}
+    return Store.save_version(
+        spark, f"{output_root(spark)}/tastes", params, taste_recommendations(facts, TASTE_PRODUCTS, PS.SEED)
+    )
+
+
 def user_segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """Features, k-means segments and the label export the shop loads."""
     t = ShopTables(spark, base_dir)

@@ -7,7 +7,10 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import lines as L
 from shelfwise.operators import ranking as R
+from shelfwise.operators import sales_cube as Cube
 from shelfwise.operators import segments as S
+from shelfwise.session import output_root
+from shelfwise.sources import model_store as Store
 from shelfwise.tables import ShopTables, distinct_lines
 
 SEGMENTS = 10
@@ -121,6 +124,40 @@ def sample_per_key(spark: SparkSession, base_dir: str) -> DataFrame:
     return R.sample_per_key(visits.select("user_id", "visit_id"), ["user_id"], "visit_id", n=3, seed=SEED)
 
 
+def sales_facts(lines: DataFrame, orders: DataFrame, products: DataFrame, segments: DataFrame) -> DataFrame:
+    """Facts of catalog products with the product's department and the buyer's segment (0 when unknown)."""
+    catalog = F.broadcast(products.select("product_id", "department_id"))
+    facts = L.order_facts(orders, lines).select("order_id", "user_id", "product_id", "reordered", "order_dow", "order_hour_of_day")
+    return facts.join(catalog, "product_id").join(segments, "user_id", "left").fillna(0, ["cluster"])
+
+
+def sales_cube_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales by segment, department, weekday and hour with all subtotals.
+
+    The cube's cells are stored below the output folder; ``add_to_sales_cube``
+    takes later orders into them.
+    """
+    t = ShopTables(spark, base_dir)
+    cells = Cube.cube_cells(sales_facts(t.order_lines, t.shop_orders, t.products, user_segments(t)))
+    return Cube.sales_cube(Store.save_version(spark, _cube_store(spark, base_dir), {}, cells))
+
+
+def _cube_store(spark: SparkSession, base_dir: str) -> str:
+    return f"{output_root(spark)}/sales_cube-{Store.params_digest({'tables': base_dir.rstrip('/')})}"
+
+
+def add_to_sales_cube(spark: SparkSession, base_dir: str, facts: DataFrame) -> DataFrame:
+    """The cube of ``base_dir`` with the :func:`sales_facts` of later orders added; only these are read.
+
+    The orders must not be in the cube yet.
+    """
+    store = _cube_store(spark, base_dir)
+    cells = Store.current_version(spark, store)
+    if cells is None:
+        raise FileNotFoundError(f"no sales cube of {base_dir} is stored yet")
+    return Cube.sales_cube(Store.save_version(spark, store, {}, Cube.merge_cells(cells, Cube.cube_cells(facts))))
+
+
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over views named after the tables.
 
@@ -227,3 +264,15 @@ counts AS (SELECT product_id, count(*)::BIGINT AS n_lines,
 SELECT c.product_id, p.aisle_id, p.department_id, c.n_lines, c.n_reordered,
        c.n_reordered / c.n_lines AS reorder_rate
 FROM counts c LEFT JOIN products p USING (product_id)"""
+
+#: Customers are counted exactly here.
+SALES_CUBE_SQL = f"""
+WITH seg AS ({READ_USER_SEGMENTS_SQL}),
+facts AS (
+  SELECT l.order_id, o.user_id, l.reordered, coalesce(cluster, 0) AS cluster, department_id, order_dow, order_hour_of_day
+  FROM (SELECT DISTINCT * FROM order_lines) l JOIN shop_orders o USING (order_id) JOIN products USING (product_id)
+  LEFT JOIN seg USING (user_id))
+SELECT cluster, department_id, order_dow, order_hour_of_day, count(*) AS lines, count(*) FILTER (reordered) AS reorders,
+       count(DISTINCT order_id) AS orders, count(DISTINCT user_id) AS customers
+FROM facts GROUP BY CUBE (cluster, department_id, order_dow, order_hour_of_day)
+HAVING grouping(order_hour_of_day) = 1 OR order_hour_of_day IS NOT NULL"""
