@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from shelfwise.operators import carts as C
 from shelfwise.operators.cart_outcomes import cart_outcomes
-from shelfwise.session import fresh_folder, output_root
+from shelfwise.operators.online_orders import online_orders
+from shelfwise.session import fresh_folder, output_root, reliable_checkpoint
+from shelfwise.sources import model_store as Store
 from shelfwise.sources.batches import BatchTables
-from shelfwise.tables import ORDER_LINES, TYPED_SHOP_ORDERS, ShopTables
+from shelfwise.tables import ORDER_LINES, SHOP_ORDERS, TYPED_SHOP_ORDERS, ShopTables, table_path
 
 
 def cart_state(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,3 +98,27 @@ def checkout_carts(spark: SparkSession, base_dir: str) -> DataFrame:
     return checkout_carts_into(
         spark, t.cart_cookies, t.products, t.shop_orders, f"{output_root(spark)}/shop_tables-{shop}"
     ).select("order_id", "user_id", "product_id", "add_to_cart_order", "reordered")
+
+
+def online_orders_load_job(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The order history with the web shop's checkouts added; returns the added lines.
+
+    ``shop_orders`` and ``order_lines`` are written as a new version of both
+    tables below the output folder, and the given ones stay as they are. A
+    repeated run on the same files finds that version and adds nothing. After new
+    events it makes another version from the given tables, again with every order once.
+    """
+    t = ShopTables(spark, base_dir)
+    inputs = [table_path(base_dir, name) for name in ("cart_events", "products", "shop_orders", "order_lines")]
+    store, params = f"{output_root(spark)}/order_history", {"tables": base_dir.rstrip("/"), "input": Store.files_digest(spark, *inputs)}
+    stored = Store.load_version(spark, store, params, "online_lines")
+    if stored is not None:
+        return stored
+    added = reliable_checkpoint(online_orders(t.cart_events, t.products, t.shop_orders, t.order_lines))
+    orders = added.select(*[F.col(f.name).cast(f.dataType) for f in SHOP_ORDERS]).distinct()
+    tables = {
+        "shop_orders": t.shop_orders.unionByName(orders),
+        "order_lines": t.order_lines.unionByName(added.select(*ORDER_LINES.names)),
+        "online_lines": added,
+    }
+    return Store.save_bundle(spark, store, params, tables)["online_lines"]
