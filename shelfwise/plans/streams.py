@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfwise.session import fresh_folder
+from shelfwise.streaming.abandoned import AbandonedCartStream
 from shelfwise.streaming.carts import CartLogStream
 from shelfwise.tables import ShopTables, table_path
 
@@ -29,3 +30,11 @@ def checkout_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     stream.run_available()
     stream.finish()
     return stream.committed_orders()
+
+
+def abandoned_cart_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Alerts for filled carts left alone for a day, once the whole log has been read."""
+    log = table_path(base_dir, "cart_events")
+    stream = AbandonedCartStream(spark, log, fresh_folder(spark, "abandoned_carts"), files_per_batch=None)
+    stream.run_available()
+    return stream.alerts()

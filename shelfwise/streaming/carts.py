@@ -33,7 +33,7 @@ result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
@@ -49,7 +49,7 @@ REJECTED = "event_id bigint, user_id bigint, unknown_products array<bigint>"
 PENDING = "event_id bigint, ts timestamp, user_id bigint, action string, product_id bigint"
 
 
-def late_flags(batch: DataFrame, prior_max_micros: int | None, lateness_days: int, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
+def late_flags(batch: DataFrame, prior_max_micros: int | None, lateness_days: float, chunk_rows: int = CHUNK_ROWS) -> DataFrame:
     """Add ``late`` to rows ordered by ``(_file, _row)``.
 
     ``prior_max_micros`` is the largest ``ts`` of earlier batches (None at
@@ -68,7 +68,7 @@ def late_flags(batch: DataFrame, prior_max_micros: int | None, lateness_days: in
         "_prev_max", F.greatest(prior, F.col("_before_chunk"), F.max("_us").over(inside))
     )
     late = F.col("_prev_max").isNotNull() & (
-        F.col("_us") < F.col("_prev_max") - F.lit(lateness_days * DAY_MICROS)
+        F.col("_us") < F.col("_prev_max") - F.lit(int(lateness_days * DAY_MICROS))
     )
     return ev.withColumn("late", F.coalesce(late, F.lit(False))).drop("_chunk", "_us", "_before_chunk", "_prev_max")
 
@@ -90,13 +90,15 @@ class CartLogStream:
     every executor can reach.
     """
 
+    carts_schema = OPEN_CARTS
+
     def __init__(
         self,
         spark: SparkSession,
         source: str,
         out_dir: str,
         products: DataFrame | None = None,
-        lateness_days: int = 5,
+        lateness_days: float = 5,
         ttl_days: int = C.DEFAULT_TTL_DAYS,
         files_per_batch: int | None = 1,
     ):
@@ -167,9 +169,9 @@ class CartLogStream:
 
     def _state(self, meta: dict | None) -> tuple[DataFrame, DataFrame]:
         if meta is None:
-            return self.spark.createDataFrame([], OPEN_CARTS), self.spark.createDataFrame([], PENDING)
+            return self.spark.createDataFrame([], self.carts_schema), self.spark.createDataFrame([], PENDING)
         return (
-            self.tables.read_attempt("carts", OPEN_CARTS, meta["attempt"]),
+            self.tables.read_attempt("carts", self.carts_schema, meta["attempt"]),
             self.tables.read_attempt("pending", PENDING, meta["attempt"]),
         )
 
@@ -204,7 +206,7 @@ class CartLogStream:
         self, batch_id: int, carts: DataFrame, events: DataFrame, max_us: int | None, dropped: int, finished: bool = False
     ) -> None:
         """Fold the events that are final into the carts, write everything and commit it."""
-        horizon = None if max_us is None else max_us - self.lateness_days * DAY_MICROS
+        horizon = None if max_us is None else max_us - int(self.lateness_days * DAY_MICROS)
         final = F.lit(finished) | F.coalesce(F.unix_micros("ts") < F.lit(horizon), F.lit(False))
         attempt = self.tables.new_attempt()
         events = events.persist()
@@ -215,11 +217,7 @@ class CartLogStream:
             self.tables.write(attempt, "pending", events.where(~final))
             # No event to come is before the horizon, so carts that expire by then are gone for good.
             alive = F.unix_micros("last_ts") > F.lit(horizon) - F.lit(self.ttl_days * DAY_MICROS)
-            self.tables.write(attempt, "carts", C.open_carts(segmented).where(alive))
-            if self.products is not None:
-                lines, rejected = C.orders_of_segments(segmented, self.products)
-                self.tables.write(attempt, "orders", lines)
-                self.tables.write(attempt, "rejected_checkouts", rejected)
+            self._write_results(attempt, segmented, alive, horizon)
         finally:
             segmented.unpersist()
             events.unpersist()
@@ -227,6 +225,14 @@ class CartLogStream:
         self.tables.commit(str(batch_id), attempt, **facts)
         self._last = {"batch_id": batch_id, "attempt": attempt, "max_us": None} | facts
 
+    def _write_results(self, attempt: str, segmented: DataFrame, alive: Column, horizon: int | None) -> None:
+        """Write the carts that are ``alive`` and what the folded events make."""
+        self.tables.write(attempt, "carts", C.open_carts(segmented).where(alive))
+        if self.products is not None:
+            lines, rejected = C.orders_of_segments(segmented, self.products)
+            self.tables.write(attempt, "orders", lines)
+            self.tables.write(attempt, "rejected_checkouts", rejected)
+
     # ------------------------------------------------------------ results
 
     def dropped_late(self) -> int:
