@@ -10,8 +10,10 @@ import pytest
 from shelfwise.operators import carts as C
 from shelfwise.plans import carts as PC
 from shelfwise.plans import shop as PSh
+from shelfwise.plans.recommend import CART_ITEMS_SQL
 from shelfwise.sources.batches import BatchTables
 from shelfwise.tables import TYPED_SHOP_ORDERS, read_table
+from tests.conftest import assert_same_rows
 
 WHOLE = re.compile(r"^[0-9]+$")
 
@@ -166,10 +168,13 @@ def test_checkout_after_a_failed_write(spark, small_shop, tmp_path, monkeypatch,
     assert appended_orders(spark, str(tmp_path)) == [(91, 1), (92, 2)]
 
 
-def test_cart_details_drop_unknown(spark, sf_dir):
-    details = PSh.cart_details(spark, sf_dir)
-    products = read_table(spark, sf_dir, "products")
-    depts = read_table(spark, sf_dir, "departments")
-    known = products.join(depts, "department_id").select("product_id")
-    assert details.join(known, "product_id", "left_anti").count() == 0
-    assert details.count() == details.select("user_id", "product_id").distinct().count()
+CART_DETAILS_SQL = f"""
+SELECT DISTINCT user_id, product_id, product_name, aisle_id, department
+FROM ({CART_ITEMS_SQL}) JOIN products USING (product_id) JOIN departments USING (department_id)"""
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cart_details_of_every_cart(spark, data_root, folder):
+    details = PSh.cart_details(spark, f"{data_root}/{folder}")
+    assert not details.isEmpty()
+    assert_same_rows(details, f"{data_root}/{folder}", CART_DETAILS_SQL)

@@ -6,6 +6,7 @@ import pandas as pd
 import pytest
 
 from shelfwise.plans import files as PF
+from shelfwise.tables import SCHEMAS
 
 RULES = {
     "aisles": (["aisle_id"], ["aisle_id", "aisle"], ["aisle"], []),
@@ -49,3 +50,33 @@ def test_load_counts(spark, data_root, which):
     folder = f"{data_root}/{which}"
     got = sorted(tuple(r) for r in PF.load_retail_tables(spark, folder).collect())
     assert got == expected_counts(folder)
+
+
+def test_quarantined_rows_and_their_rules(spark, tmp_path):
+    # Made-up tables in which every rule is broken once.
+    tables = {
+        "aisles": [(1, "tea"), (2, "bread"), (2, "rolls"), (3, None)],
+        "departments": [(1, "drinks")],
+        "products": [(1, "green tea", 1, 1), (2, "toast", 2, 1), (3, "twin", 1, 1), (4, "twin", 1, 1)],
+        "shop_orders": [(1, 7, "prior", 1, 0, 9, float("nan")), (2, 7, "prior", 2, 0, None, 3.0)],
+        "order_lines": [(1, 1, 1, False, "prior"), (1, 1, 1, False, "prior"), (1, 2, 2, False, "prior"), (2, 1, 1, True, "prior")],
+    }
+    frames = {name: spark.createDataFrame(rows, SCHEMAS[name]) for name, rows in tables.items()}
+    PF.load_tables_into(spark, frames, str(tmp_path))
+
+    def stored(kind, name):
+        return spark.read.parquet(f"{tmp_path}/{kind}/{name}").collect()
+
+    assert {(n, r[0], r[1], r["rule"]) for n in tables for r in stored("quarantine", n)} == {
+        ("aisles", 2, "bread", "primary_key"),
+        ("aisles", 2, "rolls", "primary_key"),
+        ("aisles", 3, None, "not_null"),
+        ("products", 2, "toast", "foreign_key"),
+        ("products", 3, "twin", "unique"),
+        ("products", 4, "twin", "unique"),
+        ("shop_orders", 2, 7, "not_null"),
+        ("order_lines", 1, 2, "foreign_key"),
+        ("order_lines", 2, 1, "foreign_key"),
+    }
+    assert [tuple(r) for r in stored("tables", "order_lines")] == [(1, 1, 1, False, "prior")]
+    assert [tuple(r) for r in stored("tables", "shop_orders")] == [(1, 7, "prior", 1, 0, 9, None)]

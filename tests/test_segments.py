@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import glob
+
 import numpy as np
 import pytest
 
 from shelfwise.operators import segments as S
 from shelfwise.plans import segments as PS
+from shelfwise.plans.recommend import user_segmentation_job
+from shelfwise.session import output_root
 from shelfwise.tables import ShopTables
 
 COLS = S.FEATURES
@@ -62,3 +66,20 @@ def test_elbow_curve(spark, sf_dir):
     non_constant = sum(1 for c in COLS if z[c].abs().sum() > 0)
     assert curve[0].inertia == pytest.approx(n * non_constant, rel=1e-9)
     assert all(r.inertia >= 0 for r in curve)
+
+
+def test_segmentation_job_exports_what_it_returns(spark, small_dir):
+    pattern = f"{output_root(spark)}/user_segmentation-*".removeprefix("file:")
+    before = set(glob.glob(pattern))
+    rows = user_segmentation_job(spark, small_dir).collect()
+    (folder,) = set(glob.glob(pattern)) - before
+    exported = spark.read.csv(f"{folder}/user_clusters_csv", header=True, schema="user_id bigint, cluster int").collect()
+    assert rows and sorted(map(tuple, exported)) == sorted((r["user_id"], r["cluster"]) for r in rows)
+    features = PS.features_of(ShopTables(spark, small_dir)).collect()
+    assert sorted(tuple(r)[:-1] for r in rows) == sorted(map(tuple, features))
+    x = np.array([tuple(r)[1:-1] for r in rows], dtype=float)
+    x = (x - x.mean(axis=0)) / x.std(axis=0)
+    labels = np.array([r["cluster"] for r in rows])
+    means = np.array([x[labels == c].mean(axis=0) for c in range(10)])
+    distances = ((x[:, None] - means[None]) ** 2).sum(axis=2)
+    assert np.allclose(distances[np.arange(len(x)), labels], distances.min(axis=1))
