@@ -378,8 +378,9 @@ def itemset_support(
     ``items_long`` holds the baskets as distinct ``(order_id, item)`` pairs;
     ``itemsets`` holds ``id_col`` and ``items``. The empty set has support
     1.0, a set with an item found in no basket 0.0. Each set is matched on
-    its rarest item only, and the candidate baskets are checked against
-    the whole set, so a popular item never multiplies the work.
+    its rarest item only, and the baskets that hold it, no others, are put
+    together and checked against the whole set, so a popular item never
+    multiplies the work.
     """
     if n_baskets is None:
         n_baskets = items_long.select("order_id").distinct().count()
@@ -393,11 +394,14 @@ def itemset_support(
     multi = per_set.where((F.col("n_items") >= 2) & (F.col("pivot.freq") > 0)).select(
         id_col, F.col("pivot.item").alias("item")
     )
-    basket_arrays = items_long.groupBy("order_id").agg(F.collect_list("item").alias("basket"))
+    candidates = join_by_item(items_long, multi, "order_id").select(id_col, "order_id")
+    basket_arrays = (
+        items_long.join(candidates.select("order_id"), "order_id", "left_semi")
+        .groupBy("order_id")
+        .agg(F.collect_list("item").alias("basket"))
+    )
     matched = (
-        join_by_item(items_long, multi, "order_id")
-        .select(id_col, "order_id")
-        .join(itemsets.select(id_col, "items"), id_col, "inner")
+        candidates.join(itemsets.select(id_col, "items"), id_col, "inner")
         .join(basket_arrays, "order_id", "inner")
         .where(F.size(F.array_except("items", "basket")) == 0)
         .groupBy(id_col)

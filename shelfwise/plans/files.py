@@ -214,31 +214,28 @@ def read_csv_exports(spark: SparkSession, csv_dir: str) -> dict[str, DataFrame]:
 def load_tables_into(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
     """Write typed tables and quarantined rows below ``out_dir``; return the counts.
 
-    Each table is flagged once and kept in memory while its kept rows
-    (``tables/<name>``) and quarantined rows with their rule
-    (``quarantine/<name>``) are written and counted. A child checks its
-    references against its parents' kept rows as written, so no parent is
-    recomputed.
+    Each table is flagged once, written to the shared work folder and read
+    back for its kept rows (``tables/<name>``), its quarantined rows with
+    their rule (``quarantine/<name>``) and the counts, so that no table has
+    to fit in the executors' memory. A child checks its references against
+    its parents' kept rows as written, so no parent is recomputed.
     """
-    from pyspark import StorageLevel
-
     written: dict[str, DataFrame] = {}
     rows = []
     for rules in I.SHOP_RULES:
         name = rules.name
-        flagged = I.flag_rows(rules, tables[name], written).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            flagged.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(
-                f"{out_dir}/tables/{name}"
-            )
-            flagged.where(F.col("rule").isNotNull()).withColumn("table_name", F.lit(name)).write.mode(
-                "errorifexists"
-            ).parquet(f"{out_dir}/quarantine/{name}")
-            stats = flagged.agg(
-                F.count(F.lit(1)).alias("once"), F.count_if(F.col("rule").isNotNull()).alias("quarantined")
-            ).first()
-        finally:
-            flagged.unpersist()
+        flagged_dir = fresh_folder(spark, f"flagged-{name}")
+        I.flag_rows(rules, tables[name], written).write.parquet(flagged_dir)
+        flagged = spark.read.parquet(flagged_dir)
+        flagged.where(F.col("rule").isNull()).drop("rule").write.mode("errorifexists").parquet(
+            f"{out_dir}/tables/{name}"
+        )
+        flagged.where(F.col("rule").isNotNull()).withColumn("table_name", F.lit(name)).write.mode(
+            "errorifexists"
+        ).parquet(f"{out_dir}/quarantine/{name}")
+        stats = flagged.agg(
+            F.count(F.lit(1)).alias("once"), F.count_if(F.col("rule").isNotNull()).alias("quarantined")
+        ).first()
         written[name] = spark.read.parquet(f"{out_dir}/tables/{name}")
         rows_in = tables[name].count()
         rows.append(
