@@ -3,7 +3,8 @@
 A position's longest previous factor is the longest string that starts there
 and also starts earlier. In suffix order, where suffixes with a long common
 start are neighbours, the earlier match is at the nearest smaller position
-before or after. Every byte under a factor of at least ``window`` bytes goes.
+before or after. Every byte under a factor of at least ``window`` bytes goes,
+so factors are measured up to that length.
 
 Suffixes meet in groups that share an anchor (see ``fragments``), so no task
 holds more than a small part of the corpus's suffix array. Stretches that
@@ -34,37 +35,62 @@ def byte_codes(text: str) -> np.ndarray:
     return CODES[np.frombuffer(text.encode(), dtype=np.uint8)]
 
 
-def prefix_ranks(text: np.ndarray, length: int) -> np.ndarray:
-    """Rank of every position by the ``length`` bytes that start there, by doubling."""
-    rank, have = text.astype(np.uint64), 1
-    while have < length:
-        step = min(have, length - have)
-        if have <= 4 and step == have:
-            rank = (rank[:-step] << np.uint64(8 * have)) | rank[step:]
-        else:
-            if have <= 8:
-                rank = np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-            rank = np.unique((rank[:-step] << np.uint64(32)) | rank[step:], return_inverse=True)[1].astype(np.uint64)
-        have += step
-    return rank
+class SuffixOrder:
+    """Ranks of all positions of a text by the 8, 16, 32 ... bytes that start there, at least ``depth``."""
+
+    def __init__(self, text: np.ndarray, depth: int):
+        self.depth = max(8, 1 << (depth - 1).bit_length())
+        rank = np.concatenate([text, np.zeros(self.depth, dtype=np.uint8)]).astype(np.uint64)
+        for have in (1, 2, 4):
+            rank = (rank[:-have] << np.uint64(8 * have)) | rank[have:]
+        self.ranks, have = {8: rank}, 8
+        while have < self.depth:
+            rank = rank if have > 8 else np.unique(rank, return_inverse=True)[1].astype(np.uint64)
+            rank = np.unique((rank[:-have] << np.uint64(32)) | rank[have:], return_inverse=True)[1].astype(np.uint64)
+            have *= 2
+            self.ranks[have] = rank.astype(np.uint32)
+        self.last = rank
+
+    def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+        """How many bytes the suffixes at ``a`` and ``b`` have in common, up to the depth."""
+        length = np.zeros(len(a), dtype=np.int64)
+        for step in sorted(self.ranks, reverse=True):
+            rank, open_ = self.ranks[step], np.flatnonzero(length + step <= self.depth)
+            at = length[open_]
+            length[open_[rank[a[open_] + at] == rank[b[open_] + at]]] += step
+        open_ = np.flatnonzero(length < self.depth)
+        differ = self.ranks[8][a[open_] + length[open_]] ^ self.ranks[8][b[open_] + length[open_]]
+        length[open_] += sum((differ >> np.uint64(64 - 8 * k) == 0).astype(np.int64) for k in range(1, 8))
+        return length
+
+
+def smaller_positions(order: list[int]) -> tuple[np.ndarray, np.ndarray]:
+    """For every position, the nearest smaller ones before and after it in suffix order, or -1."""
+    before, after, rising = [-1] * len(order), [-1] * len(order), [-1]
+    for position in order:
+        while rising[-1] > position:
+            after[rising.pop()] = position
+        before[position] = rising[-1]
+        rising.append(position)
+    return np.array(before, dtype=np.int64), np.array(after, dtype=np.int64)
 
 
 def previous_factors(pieces: list[bytes], counts: np.ndarray, window: int) -> np.ndarray:
-    """For each window of the pieces, in turn, whether its longest previous factor covers it.
+    """Length of the longest previous factor, up to ``window``, at every window of the pieces in turn.
 
-    The pieces come in corpus order and each holds ``count`` windows. Suffixes
-    are sorted by their first ``window`` bytes and then by position, so the
-    nearest smaller position before a suffix is its neighbour if the two share
-    a window, and none that follows shares one and is smaller.
+    The pieces come in corpus order and each holds ``count`` windows. Of all
+    earlier positions, the two nearest in suffix order share most with one.
     """
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
     at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
-    rank = prefix_ranks(text, window)[at]
-    order = np.argsort(rank, kind="stable")
-    factor = np.zeros(len(at), dtype=bool)
-    factor[order[1:]] = rank[order[1:]] == rank[order[:-1]]
-    return factor
+    suffixes = SuffixOrder(text, window)
+    order = np.argsort(suffixes.last[at], kind="stable")
+    factor = np.zeros(len(at), dtype=np.int64)
+    for earlier in smaller_positions(order.tolist()):
+        some = np.flatnonzero(earlier >= 0)
+        factor[some] = np.maximum(factor[some], suffixes.common(at[some], at[earlier[some]]))
+    return np.minimum(factor, window)
 
 
 def runs_of(factor: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -123,7 +149,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text:
         if len(pieces):
             pieces = pieces.sort_values(["doc_id", "start"])
             counts = pieces["count"].to_numpy()
-            factor = previous_factors(pieces["piece"].tolist(), counts, window)
+            factor = previous_factors(pieces["piece"].tolist(), counts, window) == window
             # A gap after each piece keeps runs from crossing into the next.
             begins = np.cumsum(counts) - counts
             apart = np.zeros(len(factor) + len(counts), dtype=bool)
