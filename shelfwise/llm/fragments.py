@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import stored
 
-#: Low bits of a combined value that hold a position; a text has fewer units.
-POSITION_BITS = 28
+#: Low bits of a combined value that hold a position; no string has more units.
+POSITION_BITS = 31
 BASE = np.uint64(0x9E3779B97F4A7C15)
 INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 
@@ -60,13 +60,15 @@ class Hashes:
 
 
 def fragments(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray, ...]:
-    """First window, number of windows, anchor hash and own hash of every fragment.
+    """First window, number of windows, anchor hash and own hash of every fragment; and its doubled anchors.
 
     The leftmost of equal anchors counts. A text shorter than a window has none.
+    The first ``early`` windows of a fragment also hold the string of twice the
+    anchor's length that ends with it, the others the one that begins with it
+    (for anchors of about a quarter of a window): ``early``, and both hashes.
     """
     if len(codes) < window:
-        none = np.zeros(0, dtype=np.int64)
-        return none, none, none, none
+        return (np.zeros(0, dtype=np.int64),) * 7
     hashes = Hashes(codes)
     anchors = hashes.windows(anchor)
     low = np.uint64((1 << POSITION_BITS) - 1)
@@ -81,16 +83,32 @@ def fragments(codes: np.ndarray, window: int, anchor: int) -> tuple[np.ndarray,
     starts = np.flatnonzero(np.concatenate([[True], at[1:] != at[:-1]]))
     counts = np.diff(np.append(starts, len(at)))
     own = hashes(starts, starts + counts + window - 1) ^ mixed((at[starts] - starts).astype(np.uint64))
-    return starts, counts, anchors[at[starts]].view(np.int64), own.view(np.int64)
+    at, double = at[starts], min(2 * anchor, window)
+    early = np.clip(at + double - window - starts, 0, counts)
+    ending = hashes(np.maximum(at + anchor - double, 0), at + anchor)
+    beginning = hashes(at, np.minimum(at + double, len(codes)))
+    return starts, counts, anchors[at].view(np.int64), own.view(np.int64), early, ending.view(np.int64), beginning.view(np.int64)
+
+
+DOUBLED = ["early", "ending", "beginning"]
 
 
 @dataclass
 class Units:
-    """What a window is made of: how a text becomes codes, and the window's length in them."""
+    """What a window is made of: how a text becomes codes, and the window's length in them.
+
+    ``doubled`` keeps the doubled anchors of fragments too.
+    """
 
     codes: Callable[[str], np.ndarray]
     window: int
     anchor: int
+    doubled: bool = False
+
+    @property
+    def parts(self) -> list[str]:
+        """Names of what is kept of a fragment, as ``fragments`` returns it."""
+        return ["starts", "counts", "anchor", "own", *(DOUBLED if self.doubled else [])]
 
 
 def repeated_anchors(documents: DataFrame, units: Units) -> DataFrame:
@@ -123,20 +141,21 @@ def split_documents(documents: DataFrame, units: Units, finish: Callable[[str],
     are parts of one stored table, so all texts are shuffled only once.
     """
     names = [c.split()[0] for c in result.split(", ")]
+    parts = units.parts
 
     def divide(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             out = []
             for doc_id, text, anchors, bits in batch[["doc_id", "text", "anchors", "bits"]].itertuples(index=False):
                 if anchors is None:
-                    out.append((doc_id, None, None, None, None, None, *finish(text)))
+                    out.append((doc_id, None, *[None] * len(parts), *finish(text)))
                     continue
-                starts, counts, anchor, own = fragments(units.codes(text), units.window, units.anchor)
-                keep = np.isin(anchor.view(np.uint64) >> np.uint64(64 - int(bits)), anchors.astype(np.uint64))
-                out.append((doc_id, text, starts[keep], counts[keep], anchor[keep], own[keep], *[None] * len(names)))
-            yield pd.DataFrame(out, columns=["doc_id", "text", "starts", "counts", "anchor", "own", *names])
+                found = fragments(units.codes(text), units.window, units.anchor)
+                keep = np.isin(found[2].view(np.uint64) >> np.uint64(64 - int(bits)), anchors.astype(np.uint64))
+                out.append((doc_id, text, *[part[keep] for part in found[: len(parts)]], *[None] * len(names)))
+            yield pd.DataFrame(out, columns=["doc_id", "text", *parts, *names])
 
-    schema = f"doc_id bigint, text string, starts array<bigint>, counts array<bigint>, anchor array<bigint>, own array<bigint>, {result}"
+    schema = f"doc_id bigint, text string, {', '.join(f'{part} array<bigint>' for part in parts)}, {result}"
     joined = documents.join(repeated_anchors(documents, units), F.col("doc_id") == F.col("id"), "left").drop("id")
     both = stored(joined.mapInPandas(divide, schema), "documents-in-two")
     return both.where("text is null").select("doc_id", *names), both.where("text is not null").drop(*names)
@@ -147,17 +166,19 @@ def fragment_groups(others: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     A group is the equal fragments of an anchor; its first fragment, in order
     of document and start, stands for it. The second table holds those whose
-    anchor has several groups: anchor, doc_id, start, count, n (group size).
+    anchor has several groups: anchor, doc_id, start, count, the doubled
+    anchors if they were kept, and n (group size).
     """
-    zipped = F.explode(F.arrays_zip("starts", "counts", "anchor", "own")).alias("f")
+    doubled = [c for c in DOUBLED if c in others.columns]
+    zipped = F.explode(F.arrays_zip("starts", "counts", "anchor", "own", *doubled)).alias("f")
     rows = others.select("doc_id", zipped).select(
-        "doc_id", F.col("f.starts").alias("start"), F.col("f.counts").alias("count"), F.col("f.anchor").alias("anchor"), F.col("f.own").alias("own")
+        "doc_id", F.col("f.starts").alias("start"), F.col("f.counts").alias("count"), *[f"f.{c}" for c in ("anchor", "own", *doubled)]
     )
-    groups = rows.groupBy("anchor", "own").agg(F.min(F.struct("doc_id", "start", "count")).alias("first"), F.count("*").alias("n"))
+    groups = rows.groupBy("anchor", "own").agg(F.min(F.struct("doc_id", "start", "count", *doubled)).alias("first"), F.count("*").alias("n"))
     groups = stored(groups, "fragment-groups")
     several = stored(groups.groupBy("anchor").agg(F.count("*").alias("groups")).where("groups > 1").select("anchor"), "split-anchors")
     firsts = groups.where("n > 1").select("anchor", "own", F.col("first.doc_id").alias("first_doc"), F.col("first.start").alias("first_start"))
-    return rows.join(firsts, ["anchor", "own"]), groups.join(several, "anchor").select("anchor", "first.*", "n")
+    return rows.drop(*doubled).join(firsts, ["anchor", "own"]), groups.join(several, "anchor").select("anchor", "first.*", "n")
 
 
 def with_runs(others: DataFrame, runs: DataFrame) -> DataFrame:

@@ -1,10 +1,11 @@
 """Remove word sequences that occur more than once in a corpus, every copy of them.
 
-Level-wise doubling: windows of half the length that are found repeated, and
-only those, are extended to twice their length and compared again. The first
-level samples windows by their hash so that each long window holds one of
-them; the last compares whole windows, all equal neighbours at once where
-their surroundings agree too.
+Level-wise doubling: strings of a quarter of the window's length that are
+found repeated, and only those, are extended to twice their length and
+compared again, then to the whole window, while candidates survive. The first
+level samples strings by their hash so that each window holds one of them.
+Where the surroundings of a string agree as well, all windows around it are
+settled at once.
 """
 
 from __future__ import annotations
@@ -36,6 +37,20 @@ def summary(words: list[bytes], removed: int) -> tuple[int, int, str]:
     return len(words) + removed, removed, hashlib.sha256(b" ".join(words)).hexdigest()
 
 
+def repeated_halves(partly: DataFrame) -> DataFrame:
+    """``half, doc_id, start, count, n``: runs of windows around a doubled anchor that occurs again.
+
+    Windows that hold their anchor near the end are compared by the string
+    that ends with it, the others by the one that begins with it.
+    """
+    ends = F.struct(F.col("ending").alias("half"), "start", F.col("early").alias("count"))
+    begins = F.struct(F.col("beginning").alias("half"), (F.col("start") + F.col("early")).alias("start"), (F.col("count") - F.col("early")).alias("count"))
+    runs = partly.select("doc_id", "n", F.explode(F.array(ends, begins)).alias("run")).select("run.*", "doc_id", "n").where("count > 0")
+    runs = stored(runs, "doubled-anchors")
+    again = stored(runs.groupBy("half").agg(F.count("*").alias("runs")).where("runs > 1").select("half"), "repeated-halves")
+    return runs.join(again, "half")
+
+
 @with_own_ids
 def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_text: bool = False) -> DataFrame:
     """Words left in each document without repeated windows of ``window`` words.
@@ -43,9 +58,9 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_text:
     Returns doc_id, n_words, n_removed and the digest of the words kept, joined
     by one blank; with ``keep_text`` also these words as ``text``. Overlapping
     copies within a document count. A null text has no words. Windows are
-    compared by 64-bit hashes of theirs and of their surroundings.
+    compared by two 64-bit hashes: their own and that of a string in them.
     """
-    units = Units(word_codes, window, -(-window // 2))
+    units = Units(word_codes, window, -(-window // 4), doubled=True)
     more = ", kept string" if keep_text else ""
 
     def finish(words: list[bytes], removed: int) -> tuple:
@@ -54,20 +69,22 @@ def remove_repeated_passages(documents: DataFrame, window: int = 35, keep_text:
     finished, others = split_documents(texts(documents), units, lambda t: finish(t.encode().split(), 0), RESULT + more)
     names = finished.columns
     whole, partly = fragment_groups(others)
+    halves = repeated_halves(partly)
 
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for doc_id, text, runs in batch[["doc_id", "text", "runs"]].itertuples(index=False):
+                counts = [r["count"] for r in runs]
                 starts = np.concatenate([np.arange(r["start"], r["start"] + r["count"]) for r in runs])
-                n = np.concatenate([np.full(r["count"], r["n"]) for r in runs])
+                half, n = (np.repeat([r[c] for r in runs], counts) for c in ("half", "n"))
                 h = Hashes(word_codes(text))(starts, starts + window).view(np.int64)
-                yield pd.DataFrame({"h": h, "doc_id": doc_id, "start": starts, "n": n})
+                yield pd.DataFrame({"half": half, "h": h, "doc_id": doc_id, "start": starts, "n": n})
 
-    lists = partly.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "count", "n")).alias("runs"))
+    lists = halves.groupBy(F.col("doc_id").alias("id")).agg(F.collect_list(F.struct("start", "count", "half", "n")).alias("runs"))
     single = others.select("doc_id", "text").join(lists, F.col("doc_id") == F.col("id")).drop("id")
-    single = stored(single.mapInPandas(windows, "h bigint, doc_id bigint, start bigint, n bigint"), "single-windows")
-    again = stored(single.groupBy("h").agg(F.sum("n").alias("n")).where("n > 1").select("h"), "repeated-windows")
-    runs = whole.select("doc_id", "start", "count").unionByName(single.join(again, "h").select("doc_id", "start", F.lit(1).cast("bigint").alias("count")))
+    single = stored(single.mapInPandas(windows, "half bigint, h bigint, doc_id bigint, start bigint, n bigint"), "single-windows")
+    again = stored(single.groupBy("half", "h").agg(F.sum("n").alias("n")).where("n > 1").select("half", "h"), "repeated-windows")
+    runs = whole.select("doc_id", "start", "count").unionByName(single.join(again, ["half", "h"]).select("doc_id", "start", F.lit(1).cast("bigint").alias("count")))
 
     def remove(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:

@@ -239,3 +239,19 @@ def test_stages_keep_the_columns_and_take_empty_tables(spark, documents, sf_dir)
             out = stage(spark, docs, sf_dir)
             assert out.columns == docs.columns or name == "packing"
             assert (out.count() == 0) == (docs is not documents)
+
+
+@pytest.mark.parametrize("window", [1, 2, 5, 12])
+def test_passages_of_any_length_that_share_only_a_part(spark, window):
+    rng = random.Random(window)
+    shared = [rng.choices("abcdefgh", k=window + 3) for _ in range(6)]
+    pages = []
+    for i in range(40):
+        part = rng.choice(shared)[rng.randint(0, 3) :][: rng.randint(window // 2, window + 3)]
+        pages.append(rng.choices("ijklmnop" if i % 2 else [f"w{k}" for k in range(900)], k=rng.randint(0, 2 * window)) + part + [f"x{rng.random()}"] * rng.randint(0, 3))
+    table = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id bigint, text string")
+    got = rows_of(passages.remove_repeated_passages(table, window, keep_text=True))
+    count = Counter(tuple(p[k : k + window]) for p in pages for k in range(len(p) - window + 1))
+    for i, p in enumerate(pages):
+        gone = {j for k in range(len(p) - window + 1) if count[tuple(p[k : k + window])] > 1 for j in range(k, k + window)}
+        assert got[i]["text"] == " ".join(w for j, w in enumerate(p) if j not in gone) and got[i]["n_removed"] == len(gone)
