@@ -28,27 +28,43 @@ RESULT = "n_bytes bigint, n_removed bigint, n_spans bigint, kept_sha256 string"
 CODES = np.random.default_rng(29).integers(0, 2**63, 256, dtype=np.uint64)
 ANCHOR_BYTES = 32
 #: Bytes of text for which one suffix array is built at a time.
-ARRAY_BYTES = 2_000_000
+ARRAY_BYTES = 700_000
 
 
 def byte_codes(text: str) -> np.ndarray:
     return CODES[np.frombuffer(text.encode(), dtype=np.uint8)]
 
 
+def dense_ranks(values: np.ndarray, bits: int) -> np.ndarray:
+    """Rank of every value, of ``bits`` bits, among the distinct ones.
+
+    Values are sorted together with their places where both fit into 64 bits.
+    """
+    place = len(values).bit_length()
+    if bits + place > 64:
+        return np.unique(values, return_inverse=True)[1].astype(np.uint64)
+    both = np.sort((values << np.uint64(place)) | np.arange(len(values), dtype=np.uint64))
+    sorted_values = both >> np.uint64(place)
+    rank = np.empty(len(values), dtype=np.uint64)
+    rank[both & np.uint64((1 << place) - 1)] = np.cumsum(np.diff(sorted_values, prepend=sorted_values[:1]) != 0)
+    return rank
+
+
 class SuffixOrder:
     """Ranks of all positions of a text by the 8, 16, 32 ... bytes that start there, at least ``depth``."""
 
     def __init__(self, text: np.ndarray, depth: int):
         self.depth = max(8, 1 << (depth - 1).bit_length())
         rank = np.concatenate([text, np.zeros(self.depth, dtype=np.uint8)]).astype(np.uint64)
-        for have in (1, 2, 4):
+        for have in (1, 2):
             rank = (rank[:-have] << np.uint64(8 * have)) | rank[have:]
-        self.ranks, have = {8: rank}, 8
+        self.ranks, have = {8: (rank[:-4] << np.uint64(32)) | rank[4:]}, 4
+        rank, bits = dense_ranks(rank, 32), len(rank).bit_length()
         while have < self.depth:
-            rank = rank if have > 8 else np.unique(rank, return_inverse=True)[1].astype(np.uint64)
-            rank = np.unique((rank[:-have] << np.uint64(32)) | rank[have:], return_inverse=True)[1].astype(np.uint64)
+            rank = dense_ranks((rank[:-have] << np.uint64(bits)) | rank[have:], 2 * bits)
             have *= 2
-            self.ranks[have] = rank.astype(np.uint32)
+            if have > 8:
+                self.ranks[have] = rank.astype(np.uint32)
         self.last = rank
 
     def common(self, a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -75,21 +91,28 @@ def smaller_positions(order: list[int]) -> tuple[np.ndarray, np.ndarray]:
     return np.array(before, dtype=np.int64), np.array(after, dtype=np.int64)
 
 
-def previous_factors(pieces: list[bytes], counts: np.ndarray, window: int) -> np.ndarray:
+def previous_factors(pieces: list[bytes], counts: np.ndarray, window: int, least: int = 1) -> np.ndarray:
     """Length of the longest previous factor, up to ``window``, at every window of the pieces in turn.
 
     The pieces come in corpus order and each holds ``count`` windows. Of all
     earlier positions, the two nearest in suffix order share most with one.
+    Factors shorter than ``least`` count as 0: a suffix that shares less with
+    both its neighbours is left out.
     """
     text = np.frombuffer(b"".join(pieces), dtype=np.uint8)
     begins = np.cumsum([0] + [len(p) for p in pieces[:-1]])
     at = np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())
     suffixes = SuffixOrder(text, window)
     order = np.argsort(suffixes.last[at], kind="stable")
+    near = suffixes.common(at[order[:-1]], at[order[1:]]) >= least
+    order = order[np.append(near, False) | np.insert(near, 0, False)]
+    starts = np.sort(order)
     factor = np.zeros(len(at), dtype=np.int64)
-    for earlier in smaller_positions(order.tolist()):
+    for earlier in smaller_positions(np.searchsorted(starts, order).tolist()):
         some = np.flatnonzero(earlier >= 0)
-        factor[some] = np.maximum(factor[some], suffixes.common(at[some], at[earlier[some]]))
+        length = suffixes.common(at[starts[some]], at[starts[earlier[some]]])
+        factor[starts[some]] = np.maximum(factor[starts[some]], length)
+    factor[factor < least] = 0
     return np.minimum(factor, window)
 
 
@@ -149,7 +172,7 @@ def remove_repeated_strings(documents: DataFrame, window: int = 100, keep_text:
         if len(pieces):
             pieces = pieces.sort_values(["doc_id", "start"])
             counts = pieces["count"].to_numpy()
-            factor = previous_factors(pieces["piece"].tolist(), counts, window) == window
+            factor = previous_factors(pieces["piece"].tolist(), counts, window, window) == window
             # A gap after each piece keeps runs from crossing into the next.
             begins = np.cumsum(counts) - counts
             apart = np.zeros(len(factor) + len(counts), dtype=bool)
