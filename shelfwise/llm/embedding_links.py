@@ -73,12 +73,12 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99)
     ``component_id`` is the smallest vec_id that links reach and ``kept`` marks
     it. Vectors that are null, empty, zero or hold a null, NaN or infinite
     component link with nothing, and neither do vectors of different length.
-    Equal vectors are searched once.
+    Equal vectors are searched once. A row without a vec_id stays in the result.
     """
     bad = lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf"))
     rows = vectors.select(F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("v"))
     usable = F.coalesce((F.size("v") > 0) & ~F.exists("v", bad) & F.exists("v", lambda x: x != 0), F.lit(False))
-    copies = F.when(usable, F.sha2(F.to_json("v").cast("binary"), 256)).otherwise(F.concat(F.lit("vector "), "vec_id"))
+    copies = F.when(usable, F.sha2(F.to_json("v").cast("binary"), 256)).otherwise(F.concat(F.lit("vector "), F.coalesce(F.col("vec_id").cast("string"), F.lit(""))))
     rows = stored(rows.withColumn("copies", copies).withColumn("usable", usable), "vectors")
     classes = stored(
         rows.groupBy("copies").agg(F.min("vec_id").alias("id"), F.count("*").alias("n"), F.any_value("v").alias("v"), F.any_value("usable").alias("usable")),
@@ -100,7 +100,7 @@ def link_vectors(vectors: DataFrame, cosine: float = 0.95, recall: float = 0.99)
     return (
         members.join(degree, "id", "left")
         .join(components(found), "id", "left")
-        .select("vec_id", (F.col("equal") + F.coalesce("linked", F.lit(0))).alias("n_links"), component.alias("component_id"), (F.col("vec_id") == component).alias("kept"))
+        .select("vec_id", (F.col("equal") + F.coalesce("linked", F.lit(0))).alias("n_links"), component.alias("component_id"), F.col("vec_id").eqNullSafe(component).alias("kept"))
     )
 
 

@@ -169,6 +169,12 @@ def test_vector_links(spark):
     assert got[40]["component_id"] == 0 and not got[40]["kept"]
 
 
+def test_vectors_without_an_id_stay(spark):
+    rows = [(None, None), (None, [0.0, 0.0]), (1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, None)]
+    got = embedding_links.link_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")).collect()
+    assert sorted(map(str, map(tuple, got))) == ["(1, 1, 1, True)", "(2, 1, 1, False)", "(3, 0, 3, True)", "(None, 0, None, True)", "(None, 0, None, True)"]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(30)] + [(99, i) for i in range(50, 90)] + [(200, 200)]
     got = dict(map(tuple, components(spark.createDataFrame(links, "a bigint, b bigint")).collect()))
