@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.tables import clean_gap, distinct_lines
+from shelfwise.tables import by_order, clean_gap, distinct_lines
 
 
 def union_order_lines(prior: DataFrame, train: DataFrame) -> DataFrame:
@@ -68,8 +68,8 @@ def order_facts(shop_orders: DataFrame, order_lines: DataFrame) -> DataFrame:
 
 
 def basket_items(lines: DataFrame, item_col: str = "product_id") -> DataFrame:
-    """Long-form baskets: distinct ``(order_id, item)`` pairs."""
-    return lines.select("order_id", F.col(item_col).alias("item")).dropDuplicates()
+    """Long-form baskets: distinct ``(order_id, item)`` pairs, dealt by order."""
+    return by_order(lines.select("order_id", F.col(item_col).alias("item"))).dropDuplicates()
 
 
 #: Parts that the lines of one item are spread over when they meet what belongs to the item.
@@ -97,7 +97,7 @@ def baskets(lines: DataFrame, item_col: str = "product_id") -> DataFrame:
     ``item_col="aisle_id"`` on enriched lines gives aisle baskets.
     """
     return (
-        basket_items(lines.repartition("order_id"), item_col)
+        basket_items(lines, item_col)
         .groupBy("order_id")
         .agg(F.array_sort(F.collect_list("item")).alias("items"))
     )
@@ -110,8 +110,7 @@ def named_baskets(order_lines: DataFrame, products: DataFrame, first: int | None
     the first N orders by id (``None`` keeps all).
     """
     names = products.select("product_id", "product_name")
-    lines = order_lines.select("order_id", "product_id", "add_to_cart_order").repartition("order_id")
-    lines = distinct_lines(lines)
+    lines = distinct_lines(order_lines.select("order_id", "product_id", "add_to_cart_order"))
     out = (
         lines.join(F.broadcast(names), "product_id", "left")
         .groupBy("order_id")

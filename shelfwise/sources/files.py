@@ -235,7 +235,7 @@ def order_records(orders: DataFrame, order_lines: DataFrame, products: DataFrame
     """
     names = F.broadcast(products.select("product_id", "product_name"))
     line = F.struct("add_to_cart_order", "product_id", "reordered", "eval_set", "product_name")
-    lines = distinct_lines(order_lines.repartition("order_id")).join(names, "product_id", "left")
+    lines = distinct_lines(order_lines).join(names, "product_id", "left")
     lines = lines.groupBy("order_id").agg(F.array_sort(F.collect_list(line)).alias("lines"))
     nested = orders.join(lines, "order_id", "left").withColumn("lines", F.coalesce("lines", F.array()))
     return json_records(nested, "order_id")

@@ -138,11 +138,25 @@ def typed_orders(shop_orders: DataFrame) -> DataFrame:
     return shop_orders.withColumn("days_since_prior_order", clean_gap())
 
 
+#: Most order lines, on average, that a task takes when lines are dealt by order.
+LINES_PER_PART = 1_000_000
+
+
+def by_order(lines: DataFrame) -> DataFrame:
+    """Lines dealt by ``order_id``, into more parts the more lines there are.
+
+    A task's memory then stays the same however long the history grows, and
+    what follows by order (copies, baskets, the order's attributes) needs no
+    further shuffle of the lines.
+    """
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return lines.repartition(max(usual, -(-lines.count() // LINES_PER_PART)), "order_id")
+
+
 def distinct_lines(order_lines: DataFrame) -> DataFrame:
-    """Order lines with exact copies kept once.
+    """Order lines with exact copies kept once, dealt by order.
 
     Rows equal in (order_id, product_id) are equal in full, so deduplicating
-    on the key is exact. The partial aggregate collapses copies before the
-    shuffle, so even a large group of copies costs one row per map task.
+    on the key is exact.
     """
-    return order_lines.dropDuplicates(["order_id", "product_id"])
+    return by_order(order_lines).dropDuplicates(["order_id", "product_id"])

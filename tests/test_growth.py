@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from shelfwise import tables
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
 
@@ -19,3 +20,10 @@ def test_copies_for_a_join_by_item_are_not_broadcast_by_their_size_before_copyin
         assert "BroadcastHashJoin" not in plan._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_more_order_lines_are_dealt_into_more_parts(spark, monkeypatch):
+    monkeypatch.setattr(tables, "LINES_PER_PART", 100)
+    lines = spark.range(5000).selectExpr("id div 5 AS order_id", "id % 7 AS product_id")
+    for dealt in (L.basket_items(lines), L.baskets(lines), tables.distinct_lines(lines)):
+        assert dealt.rdd.getNumPartitions() == 50
