@@ -242,5 +242,5 @@ def order_records(orders: DataFrame, order_lines: DataFrame, products: DataFrame
 
 
 def write_json_records(records: DataFrame, path: str) -> None:
-    """Write the records as JSON lines (one object per line)."""
-    records.select("record").write.mode("errorifexists").text(path)
+    """Write the records as JSON lines (one object per line), gzipped."""
+    records.select("record").write.mode("errorifexists").option("compression", "gzip").text(path)

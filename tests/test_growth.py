@@ -27,3 +27,11 @@ def test_more_order_lines_are_dealt_into_more_parts(spark, monkeypatch):
     lines = spark.range(5000).selectExpr("id div 5 AS order_id", "id % 7 AS product_id")
     for dealt in (L.basket_items(lines), L.baskets(lines), tables.distinct_lines(lines)):
         assert dealt.rdd.getNumPartitions() == 50
+
+
+def test_json_lines_are_stored_compressed(spark, tmp_path):
+    records = spark.range(1000).selectExpr("id AS order_id", """'{"eval_set":"prior"}' AS record""")
+    write_json_records(records, f"{tmp_path}/jsonl")
+    written = list(tmp_path.glob("jsonl/part-*"))
+    assert written and sum(p.stat().st_size for p in written) < 10_000
+    assert spark.read.json(f"{tmp_path}/jsonl").where("eval_set = 'prior'").count() == 1000
