@@ -2,8 +2,10 @@
 
 ``fit_many`` runs k-means for all numbers of clusters together: each step is one
 pass over the points, whose tasks add up the members of every cluster of every
-fit. Each start is seeded and settled on a bounded sample, one start per task, so
-few passes over all points remain.
+fit. Each start is seeded and settled on a bounded sample, one start per task.
+``settle`` then takes many steps in each pass over all points: while the centres
+move little, only points near a border between clusters can change sides, so
+these alone are looked at again, and the others stay summed up.
 
 ``silhouettes`` needs each point's mean distance to all points of every cluster.
 Pairs would grow with the square of the points, so space is cut into a bounded
@@ -26,6 +28,8 @@ from pyspark.sql import functions as F
 #: Points that settle the starts and place the cuts between cells.
 SAMPLE_POINTS = 10_000
 CELLS = 2048
+#: Points near the borders of one fit that a task moves between clusters by itself.
+BORDER_POINTS = 50_000
 #: Most distances that a task holds at a time.
 BLOCK = 4_000_000
 
@@ -121,6 +125,96 @@ def one_step(points: DataFrame, fits: dict[int, np.ndarray]) -> tuple[dict[int,
     return centers, spread
 
 
+def border_width(sample: np.ndarray, centers: np.ndarray, share: float) -> float:
+    """The margin that less than ``share`` of the sample stays below.
+
+    A point's margin is how much farther its second nearest centre is than its nearest.
+    """
+    if share >= 1:
+        return np.inf
+    if len(centers) == 1:
+        return 0.0
+    nearest = np.sqrt(np.partition(square_distances(sample, centers), 1, axis=1)[:, :2])
+    return float(np.quantile(nearest[:, 1] - nearest[:, 0], share, method="lower"))
+
+
+def border_steps(centers: np.ndarray, width: float, counts: np.ndarray, sums: np.ndarray, border: np.ndarray) -> tuple[np.ndarray, str]:
+    """k-means steps with the same centres as steps over all points, as far as the border points allow.
+
+    ``counts`` and ``sums`` are those of the other points, which keep their clusters
+    until a centre has moved by half the width. Returns the centres and whether they
+    are ``settled``, have ``moved`` that far, or left a cluster ``empty``.
+    """
+    start = centers
+    while True:
+        label = square_distances(border, centers).argmin(axis=1)
+        n = counts + np.bincount(label, minlength=len(centers))
+        if not n.all():
+            return centers, "empty"
+        added = np.stack([np.bincount(label, weights=column, minlength=len(centers)) for column in border.T], axis=1)
+        before, centers = centers, (sums + added) / n[:, None]
+        if np.max(np.abs(centers - before) / (1 + np.abs(before))) <= 1e-12:
+            return centers, "settled"
+        if np.sqrt(((centers - start) ** 2).sum(axis=1)).max() >= width / 2:
+            return centers, "moved"
+
+
+def steps_at_once(points: DataFrame, fits: dict[int, np.ndarray], widths: dict[int, float]) -> dict[int, tuple[np.ndarray, str]]:
+    """The :func:`border_steps` of every fit, from one pass over the points."""
+    columns = points.columns
+    names = ["fit", "cluster", "n", *columns]
+
+    def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        inner = {fit: np.zeros((len(centers), len(names) - 2)) for fit, centers in fits.items()}
+        for batch in batches:
+            x = batch.to_numpy(dtype=np.float64)
+            for fit, centers in fits.items():
+                square = square_distances(x, centers)
+                label = square.argmin(axis=1)
+                near = np.full(len(x), np.isinf(widths[fit]))
+                if len(centers) > 1 and not np.isinf(widths[fit]):
+                    two = np.sqrt(np.partition(square, 1, axis=1)[:, :2])
+                    near = two[:, 1] - two[:, 0] < widths[fit]
+                for c, column in enumerate([np.ones(len(x)), *x.T]):
+                    inner[fit][:, c] += np.bincount(label[~near], weights=column[~near], minlength=len(centers))
+                yield pd.DataFrame(x[near], columns=columns).assign(fit=fit, cluster=-1, n=1.0)[names]
+        yield pd.DataFrame([(fit, j, *row) for fit, table in inner.items() for j, row in enumerate(table)], columns=names)
+
+    def step(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
+        centers, inside = fits[key[0]], rows[rows["cluster"] >= 0].groupby("cluster")[names[2:]].sum().sort_index().to_numpy()
+        border = rows.loc[rows["cluster"] < 0, columns].to_numpy(dtype=np.float64)
+        centers, state = border_steps(centers, widths[key[0]], inside[:, 0], inside[:, 1:], border)
+        return pd.DataFrame({"fit": [key[0]], "centers": [centers.ravel()], "state": [state]})
+
+    schema = "fit int, cluster int, n double, " + ", ".join(f"`{c}` double" for c in columns)
+    rows = points.mapInPandas(split, schema).groupBy("fit").applyInPandas(step, "fit int, centers array<double>, state string")
+    return {r["fit"]: (np.reshape(r["centers"], (-1, len(columns))), r["state"]) for r in rows.collect()}
+
+
+def settle(points: DataFrame, fits: dict[int, np.ndarray], sample: np.ndarray) -> dict[int, np.ndarray]:
+    """Each fit's centres after k-means steps over all points until no mean moves by more than 1e-12 of its size.
+
+    ``sample`` tells how wide a border holds about ``BORDER_POINTS`` points.
+    """
+    share = BORDER_POINTS / max(points.count(), 1)
+    active, settled = dict(fits), {}
+    while active:
+        widths = {fit: border_width(sample, centers, share) for fit, centers in active.items()}
+        empty = {}
+        for fit, (centers, state) in steps_at_once(points, active, widths).items():
+            active[fit] = centers
+            if state == "settled":
+                settled[fit] = active.pop(fit)
+            elif state == "empty":
+                empty[fit] = centers
+        if empty:
+            for fit, centers in one_step(points, empty)[0].items():
+                active[fit] = centers
+                if np.max(np.abs(centers - empty[fit]) / (1 + np.abs(empty[fit]))) <= 1e-12:
+                    settled[fit] = active.pop(fit)
+    return dict(sorted(settled.items()))
+
+
 def fit_many(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42) -> dict[int, np.ndarray]:
     """k-means centres for each k, the best of ``starts`` by within-cluster sum of squares.
 
@@ -130,17 +224,11 @@ def fit_many(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42)
     ks = [k for k in ks if k <= points.distinct().limit(max(ks)).count()]
     if not ks:
         return {}
-    tried = settled_starts(points.sparkSession, sample_points(points, SAMPLE_POINTS, seed), ks, starts, seed)
+    sample = sample_points(points, SAMPLE_POINTS, seed)
+    tried = settled_starts(points.sparkSession, sample, ks, starts, seed)
     moved, spread = one_step(points, tried)
     best = {k: min(range(k * starts, (k + 1) * starts), key=lambda fit: (spread[fit], fit)) for k in ks}
-    before, active, settled = {k: tried[fit] for k, fit in best.items()}, {k: moved[fit] for k, fit in best.items()}, {}
-    while True:
-        for k, centers in list(active.items()):
-            if np.max(np.abs(centers - before[k]) / (1 + np.abs(before[k]))) <= 1e-12:
-                settled[k] = active.pop(k)
-        if not active:
-            return dict(sorted(settled.items()))
-        before, (active, _) = active, one_step(points, active)
+    return settle(points, {k: moved[fit] for k, fit in best.items()}, sample)
 
 
 # ---------------------------------------------------------------- silhouettes

@@ -10,25 +10,24 @@ Six features describe a customer:
 - ``avg_days_since_prior``: mean gap between orders (missing gaps skipped);
 - ``avg_order_dow``: mean weekday of all orders.
 
-Segments come from Euclidean k-means on the z-scored features. MLlib's
-``KMeans`` gives the starting centres (k-means|| seeding, Bahmani et al.
-2012); a few exact Lloyd steps then make the labelling a fixed point: every
-user is at its nearest cluster mean and every mean is the mean of its
-users. Each step ships only the k centres (k x 6 numbers) to the executors
-and brings k new means back, so nothing that grows with users passes
-through the driver. Clusters are numbered by size, largest first.
+Segments come from Euclidean k-means on the z-scored features (see
+:mod:`shelfwise.operators.cluster_choice`). Starts are settled on a bounded
+sample; exact Lloyd steps over all users then make the labelling a fixed
+point: every user is at its nearest cluster mean and every mean is the mean
+of its users. Nothing that grows with users passes through the driver.
+Clusters are numbered by size, largest first.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions import whole_number
+from shelfwise.operators import cluster_choice as K
 from shelfwise.session import reliable_checkpoint
 from shelfwise.tables import clean_gap
 
@@ -122,17 +121,11 @@ def _nearest(cols: list[str], centers: list[list[float]]):
     return (F.array_position(d, best) - 1).cast("int"), best
 
 
-def _means(points: DataFrame, cols: list[str], label: str):
-    rows = points.groupBy(label).agg(
-        F.count(F.lit(1)).alias("_n"), *[F.avg(c).alias(c) for c in cols]
-    ).collect()
-    return {r[label]: ([float(r[c]) for c in cols], r["_n"]) for r in rows}
-
-
 def lloyd_fixed_point(
     points: DataFrame,
     centers: list[list[float]],
     cols: list[str] = FEATURES,
+    seed: int = 42,
 ) -> list[list[float]]:
     """Lloyd steps from ``centers`` until the means stop moving.
 
@@ -145,23 +138,9 @@ def lloyd_fixed_point(
     Returns the final means; the labelling by nearest mean is then a k-means
     fixed point. Each step lowers the inertia, so the loop ends.
     """
-    k = len(centers)
-    while True:
-        label, dist = _nearest(cols, centers)
-        labelled = points.select(*cols, label.alias("_label"), dist.alias("_dist"))
-        means = _means(labelled, cols, "_label")
-        if len(means) < k:
-            far = labelled.orderBy(F.col("_dist").desc()).limit(k - len(means)).collect()
-            if not far or far[0]["_dist"] == 0:
-                return centers
-            refill = iter([[float(r[c]) for c in cols] for r in far])
-            new = [means[j][0] if j in means else next(refill) for j in range(k)]
-        else:
-            new = [means[j][0] for j in range(k)]
-        moved = max(abs(a - b) / (1.0 + abs(b)) for c_new, c_old in zip(new, centers) for a, b in zip(c_new, c_old))
-        centers = new
-        if moved <= 1e-12:
-            return centers
+    points = points.select(*cols)
+    sample = K.sample_points(points, K.SAMPLE_POINTS, seed)
+    return K.settle(points, {0: np.array(centers, dtype=np.float64)}, sample)[0].tolist()
 
 
 def kmeans_centers(
@@ -169,28 +148,18 @@ def kmeans_centers(
     k: int,
     seed: int = 42,
     cols: list[str] = FEATURES,
-    max_iter: int = 100,
-    n_init: int = 1,
+    n_init: int = 10,
 ) -> list[list[float]]:
-    """k-means centres on scaled features: MLlib fit, then exact Lloyd steps.
+    """k-means centres on scaled features: the best of ``n_init`` starts, then exact Lloyd steps.
 
-    With ``n_init > 1`` the fit is repeated with seeds ``seed``,
-    ``seed + 1``, ... and the centres with the lowest inertia are kept.
+    With fewer distinct points than ``k``, each is a centre and the last is repeated.
     """
-    if n_init > 1 and k > 1:
-        fits = [kmeans_centers(scaled, k, seed + i, cols, max_iter) for i in range(n_init)]
-        return min(fits, key=lambda c: inertia(scaled, c, cols))
-    if k == 1:
-        row = scaled.agg(*[F.avg(c).alias(c) for c in cols]).first()
-        return [[float(row[c]) for c in cols]]
-    vec = VectorAssembler(inputCols=cols, outputCol="_features").transform(scaled)
-    model = KMeans(
-        k=k, seed=seed, maxIter=max_iter, featuresCol="_features", predictionCol="_p"
-    ).fit(vec)
-    start = [[float(x) for x in c] for c in model.clusterCenters()]
-    while len(start) < k:
-        start.append(start[-1])
-    return lloyd_fixed_point(scaled, start, cols)
+    points = scaled.select(*cols)
+    fits = K.fit_many(points, [k], n_init, seed)
+    if fits:
+        return fits[k].tolist()
+    distinct = [list(map(float, row)) for row in points.distinct().limit(k).collect()]
+    return distinct + distinct[-1:] * (k - len(distinct))
 
 
 def label_by_size(assigned: DataFrame, label: str = "_label") -> DataFrame:
@@ -208,7 +177,7 @@ def segment_users(
     k: int = 10,
     seed: int = 42,
     cols: list[str] = FEATURES,
-    n_init: int = 1,
+    n_init: int = 10,
 ) -> DataFrame:
     """``cluster`` for every user, from k-means on the z-scored features.
 
@@ -235,16 +204,14 @@ def inertia(scaled: DataFrame, centers: list[list[float]], cols: list[str] = FEA
 
 
 def elbow_curve(features: DataFrame, max_k: int = 15, seed: int = 42, cols: list[str] = FEATURES) -> list[tuple[int, float]]:
-    """Within-cluster sum of squares for k = 1 .. max_k inclusive."""
-    scaled = standardize(features, cols).persist(StorageLevel.MEMORY_AND_DISK)
+    """Within-cluster sum of squares for k = 1 .. max_k inclusive; 0 if every distinct point has a cluster."""
+    points = standardize(reliable_checkpoint(features), cols).select(*cols).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        out = []
-        for k in range(1, max_k + 1):
-            centers = kmeans_centers(scaled, k, seed, cols)
-            out.append((k, inertia(scaled, centers, cols)))
-        return out
+        fits = K.fit_many(points, list(range(1, max_k + 1)), seed=seed)
+        spread = K.one_step(points, fits)[1] if fits else {}
+        return [(k, float(spread.get(k, 0.0))) for k in range(1, max_k + 1)]
     finally:
-        scaled.unpersist()
+        points.unpersist()
 
 
 # ---------------------------------------------------------------- serving

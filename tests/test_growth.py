@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import numpy as np
+
 from shelfwise import tables
+from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
 
@@ -29,6 +32,22 @@ def test_more_order_lines_are_dealt_into_more_parts(spark, monkeypatch):
         assert dealt.rdd.getNumPartitions() == 50
 
 
+def test_steps_near_borders_equal_steps_over_all_points(spark, monkeypatch):
+    monkeypatch.setattr(K, "BORDER_POINTS", 300)
+    x = np.random.default_rng(5).gamma(2, 1, (4000, 2))
+    points = spark.createDataFrame(x.tolist(), "a double, b double")
+    start = x[:4]
+    passes, steps_at_once = [], K.steps_at_once
+    monkeypatch.setattr(K, "steps_at_once", lambda *args: passes.append(1) or steps_at_once(*args))
+    found = K.settle(points, {4: start, 1: x[:1]}, x[::4])
+    steps, centers, before = 0, start, None
+    while before is None or not np.allclose(centers, before, rtol=0, atol=1e-13):
+        label = ((x[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+        steps, before, centers = steps + 1, centers, np.stack([x[label == j].mean(axis=0) for j in range(4)])
+    assert np.allclose(found[4], centers) and np.allclose(found[1], x.mean(axis=0))
+    assert len(passes) < steps
+
+
 def test_json_lines_are_stored_compressed(spark, tmp_path):
     records = spark.range(1000).selectExpr("id AS order_id", """'{"eval_set":"prior"}' AS record""")
     write_json_records(records, f"{tmp_path}/jsonl")
