@@ -71,7 +71,7 @@ def reorder_prediction_job(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def silhouette_curve(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean silhouette of all customers for 2 to 14 segments, to choose their number."""
-    scaled = S.standardize(features_of(ShopTables(spark, base_dir)))
+    scaled = S.standardize(reliable_checkpoint(features_of(ShopTables(spark, base_dir))))
     points = reliable_checkpoint(scaled.select(*S.FEATURES))
     fits = K.fit_many(points, list(range(LEAST_SEGMENTS, MOST_SEGMENTS + 1)), seed=SEED)
     means = K.silhouettes(points, fits, seed=SEED)
