@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from shelfwise.functions import hex_digest
-from shelfwise.session import reliable_checkpoint
+from shelfwise.session import stored
 from shelfwise.tables import distinct_lines
 
 
@@ -67,6 +67,8 @@ def sample_per_key(
 # Expected survivors of the hash cut per pick; the rare request with fewer
 # than it needs is recomputed without the cut.
 CUT_OVERSAMPLE = 8
+#: Requests, on average, whose candidates one task hashes and ranks.
+REQUESTS_PER_PART = 20_000
 
 
 def sample_candidates(
@@ -86,13 +88,14 @@ def sample_candidates(
     with ``pick`` = 1..min(n, list size).
 
     ``lists`` is a model table of known, small size (k segment lists, one
-    popular list) and is broadcast. Every candidate is hashed in the task
-    that holds its request, as plain generated code. Only hashes below a
-    cut that keeps about ``8 n`` of a list's m candidates (every candidate
-    when ``8 n >= m``) go on to the per-request ranking, so the shuffle
-    carries tens of rows per request, not m. A request with fewer than
-    ``min(n, m)`` survivors is ranked again over all its candidates, which
-    keeps the answer exact.
+    popular list); it is stored first, since it may be counted from all order
+    lines, and broadcast. Requests are dealt by key before they
+    meet their candidates, which are then hashed and ranked in the same task,
+    as plain generated code: only requests are shuffled, never candidates.
+    Hashes above a cut that keeps about ``8 n`` of a list's m candidates
+    (every candidate when ``8 n >= m``) are left out of the sort. A request
+    with fewer than ``min(n, m)`` survivors is ranked again over all its
+    candidates, which keeps the answer exact.
     """
     keyed_lists = lists.select(
         *list_keys,
@@ -105,7 +108,9 @@ def sample_candidates(
             F.lpad(F.hex(F.ceil(F.lit(65536.0 * CUT_OVERSAMPLE * n) / F.col("_m")).cast("long")), 4, "0"),
         ),
     )
-    joined = requests.select(key_col, *list_keys).join(F.broadcast(keyed_lists), list(list_keys), "inner")
+    parts = max(requests.sparkSession.sparkContext.defaultParallelism, -(-requests.count() // REQUESTS_PER_PART))
+    dealt = requests.select(key_col, *list_keys).repartition(parts, key_col)
+    joined = dealt.join(F.broadcast(stored(keyed_lists, "lists")), list(list_keys), "inner")
 
     def ranked(rows: DataFrame) -> DataFrame:
         w = Window.partitionBy(key_col).orderBy("_h", "product_id")
@@ -118,11 +123,10 @@ def sample_candidates(
     cut_rows = hashed(joined).where(F.col("_cut").isNull() | (F.col("_h") < F.lower(F.col("_cut"))))
     # A few rows per request, stored because both the answer and the search
     # for requests left short read them; hashing is what takes the time.
-    first = reliable_checkpoint(
-        ranked(cut_rows).withColumn("_got", F.count(F.lit(1)).over(Window.partitionBy(key_col)))
-    )
+    got = F.count(F.lit(1)).over(Window.partitionBy(key_col))
+    first = stored(ranked(cut_rows).select(key_col, "product_id", "pick", "_m", got.alias("_got")), "picks")
     complete = first.where(F.col("_got") >= F.least(F.lit(n), F.col("_m")))
-    short = joined.join(complete.select(key_col).distinct(), key_col, "left_anti")
+    short = joined.join(complete.where("pick = 1").select(key_col), key_col, "left_anti")
     redo = ranked(hashed(short))
     cols = [key_col, "product_id", F.col("pick").cast("int").alias("pick")]
     return complete.select(*cols).unionByName(redo.select(*cols))

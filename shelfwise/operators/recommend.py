@@ -225,8 +225,8 @@ def recommend_for_visitors(
     smallest MD5 of ``seed:visit_id:product_id`` are taken, then those
     missing from the catalog drop out, so a visit may show fewer than n.
     The lists (k segment lists and one popular list) are broadcast, so
-    visits are only shuffled with the few candidates that survive the hash
-    cut (see :func:`shelfwise.operators.ranking.sample_candidates`).
+    visits are shuffled without their candidates
+    (see :func:`shelfwise.operators.ranking.sample_candidates`).
     """
     seg_lists = bestsellers.groupBy("cluster").agg(F.collect_list("product_id").alias("candidates"))
     seg_lists = seg_lists.select(F.lit(False).alias("anonymous"), "cluster", "candidates")

@@ -99,3 +99,14 @@ def reliable_checkpoint(df):
         return cached.checkpoint(eager=True)
     finally:
         cached.unpersist()
+
+
+def stored(df, purpose: str):
+    """The rows written to a new folder as Parquet and read back.
+
+    For rows that are many but narrow: compressed columns take a small part
+    of what a checkpoint takes, and nothing is kept in memory.
+    """
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

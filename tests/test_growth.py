@@ -5,6 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise import tables
+from shelfwise.operators import ranking
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
@@ -54,3 +55,14 @@ def test_json_lines_are_stored_compressed(spark, tmp_path):
     written = list(tmp_path.glob("jsonl/part-*"))
     assert written and sum(p.stat().st_size for p in written) < 10_000
     assert spark.read.json(f"{tmp_path}/jsonl").where("eval_set = 'prior'").count() == 1000
+
+
+def test_candidates_are_ranked_where_they_are_hashed(spark, monkeypatch):
+    plans, stored = [], ranking.stored
+    monkeypatch.setattr(ranking, "stored", lambda df, purpose: plans.append(df._jdf.queryExecution().executedPlan().toString()) or stored(df, purpose))
+    requests = spark.range(300).selectExpr("id AS visit_id", "1 AS cluster")
+    lists = spark.sql("SELECT 1 AS cluster, sequence(1L, 100L) AS candidates")
+    picks = ranking.sample_candidates(requests, "visit_id", lists, ["cluster"], 4)
+    assert picks.groupBy("visit_id").count().where("count = 4").count() == 300
+    above_candidates, found, _ = plans[-1].partition("Generate")
+    assert found and "Exchange" not in above_candidates
