@@ -186,29 +186,27 @@ def product_cards(products: DataFrame, departments: DataFrame, seed: int = 42) -
     )
 
 
-def line_details(order_lines: DataFrame, products: DataFrame, departments: DataFrame) -> DataFrame:
-    """Distinct lines with product name, aisle id and department name.
+def order_line_details(
+    orders: DataFrame, order_lines: DataFrame, products: DataFrame, departments: DataFrame
+) -> DataFrame:
+    """Distinct lines of the given orders with product name, aisle id and department name.
 
-    Lines whose product or department is unknown drop out.
+    Lines whose product or department is unknown drop out. All lines are dealt
+    by order first and stay there, so a task's share is bounded however many
+    there are. The wanted orders are joined, not semi-joined: Spark would move
+    a semi join, with a shuffle of its own, below the dealing.
     """
     prod = F.broadcast(products.select("product_id", "product_name", "aisle_id", "department_id"))
     dept = F.broadcast(departments.select("department_id", "department"))
     return (
         distinct_lines(order_lines)
+        .join(orders.select("order_id").distinct(), "order_id")
         .join(prod, "product_id", "inner")
         .join(dept, "department_id", "inner")
         .select("order_id", "product_id", "product_name", "aisle_id", "department", "add_to_cart_order")
     )
 
 
-def order_line_details(
-    orders: DataFrame, order_lines: DataFrame, products: DataFrame, departments: DataFrame
-) -> DataFrame:
-    """Lines of the given orders with catalog details, in cart order."""
-    wanted = order_lines.join(orders.select("order_id").distinct(), "order_id", "left_semi")
-    return line_details(wanted, products, departments)
-
-
 def order_history(
     shop_orders: DataFrame,
     order_lines: DataFrame,
@@ -219,9 +217,8 @@ def order_history(
 ) -> DataFrame:
     """One page of every user's orders, newest id first, lines nested.
 
-    Orders are paged first and only the lines of the paged orders are
-    fetched (a semi join), as a database would with an index. An order with
-    no known lines gets an empty list.
+    Orders are paged first and only the lines of the paged orders get their
+    names and are nested. An order with no known lines gets an empty list.
     """
     paged = paginate_by_key(
         shop_orders.select("user_id", "order_id", "order_dow", "order_hour_of_day"),

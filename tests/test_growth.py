@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise import tables
-from shelfwise.operators import ranking
+from shelfwise.operators import catalog, ranking
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
@@ -66,3 +66,12 @@ def test_candidates_are_ranked_where_they_are_hashed(spark, monkeypatch):
     assert picks.groupBy("visit_id").count().where("count = 4").count() == 300
     above_candidates, found, _ = plans[-1].partition("Generate")
     assert found and "Exchange" not in above_candidates
+
+
+def test_details_of_few_orders_stay_dealt_by_order(spark):
+    lines = spark.range(5000).selectExpr("id div 5 AS order_id", "id % 5 AS product_id", "1 AS add_to_cart_order")
+    products = spark.range(5).selectExpr("id AS product_id", "'tea' AS product_name", "1L AS aisle_id", "1L AS department_id")
+    departments = spark.sql("SELECT 1L AS department_id, 'pantry' AS department")
+    details = catalog.order_line_details(spark.range(0, 1000, 2).toDF("order_id"), lines, products, departments)
+    assert details.count() == 2500
+    assert details.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
