@@ -23,7 +23,7 @@ from shelfwise.plans.segments import READ_USER_SEGMENTS_SQL, SEGMENT_BESTSELLERS
 from shelfwise.session import fresh_folder, output_root, reliable_checkpoint
 from shelfwise.sources import files as Files
 from shelfwise.sources import model_store as Store
-from shelfwise.tables import ShopTables, table_path
+from shelfwise.tables import ShopTables, line_parts, table_path
 
 # Thresholds of the basket completion job (all lines, multi-item itemsets).
 COMPLETION_MIN_SUPPORT = 0.0005
@@ -262,7 +262,8 @@ def taste_recommendations_job(spark: SparkSession, base_dir: str) -> DataFrame:
     t = ShopTables(spark, base_dir)
     lines = L.basket_items(t.order_lines).withColumnRenamed("item", "product_id")
     known = lines.join(F.broadcast(t.products.select("product_id")), "product_id", "left_semi")
-    facts = known.join(t.shop_orders.select("order_id", "user_id"), "order_id")
+    facts = known.join(t.shop_orders.select("order_id", "user_id"), "order_id").select("user_id", "product_id")
+    facts = facts.repartition(line_parts(t.order_lines), "user_id")
     params = {"input": _input_state(spark, base_dir, "order_lines", "shop_orders", "products"), "shown": TASTE_PRODUCTS}
     return Store.save_version(
         spark, f"{output_root(spark)}/tastes", params, taste_recommendations(facts, TASTE_PRODUCTS, PS.SEED)

@@ -142,6 +142,12 @@ def typed_orders(shop_orders: DataFrame) -> DataFrame:
 LINES_PER_PART = 1_000_000
 
 
+def line_parts(lines: DataFrame) -> int:
+    """Into how many parts order lines are dealt: more, the more lines there are."""
+    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(usual, -(-lines.count() // LINES_PER_PART))
+
+
 def by_order(lines: DataFrame) -> DataFrame:
     """Lines dealt by ``order_id``, into more parts the more lines there are.
 
@@ -149,8 +155,7 @@ def by_order(lines: DataFrame) -> DataFrame:
     what follows by order (copies, baskets, the order's attributes) needs no
     further shuffle of the lines.
     """
-    usual = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(max(usual, -(-lines.count() // LINES_PER_PART)), "order_id")
+    return lines.repartition(line_parts(lines), "order_id")
 
 
 def distinct_lines(order_lines: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 
 from shelfwise import tables
-from shelfwise.operators import catalog, ranking
+from shelfwise.operators import catalog, ranking, tastes
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
@@ -75,3 +75,14 @@ def test_details_of_few_orders_stay_dealt_by_order(spark):
     details = catalog.order_line_details(spark.range(0, 1000, 2).toDF("order_id"), lines, products, departments)
     assert details.count() == 2500
     assert details.rdd.getNumPartitions() == int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_few_steps_of_the_taste_vectors_see_all_customers(spark, monkeypatch):
+    monkeypatch.setattr(tastes, "STARTING_CUSTOMERS", 500)
+    seen, one_step = [], tastes.one_step
+    monkeypatch.setattr(tastes, "one_step", lambda rows, *args: seen.append(rows.count()) or one_step(rows, *args))
+    taste = "id % 5 * 8 + pmod(xxhash64(id, n), 8 + id % 3)"
+    facts = spark.range(4000).selectExpr("id", "explode(sequence(1, 12)) AS n").selectExpr("id AS user_id", f"{taste} AS product_id")
+    rows = tastes.taste_recommendations(facts, 3, seed=1)
+    assert rows.where("kind = 'customer' AND size(recommended) = 3").count() == 4000
+    assert 1 <= seen.count(4000) <= 5 < len(seen)
