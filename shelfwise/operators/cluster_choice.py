@@ -22,6 +22,7 @@ from heapq import heappop, heappush
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +31,8 @@ SAMPLE_POINTS = 10_000
 CELLS = 2048
 #: Points near the borders of one fit that a task moves between clusters by itself.
 BORDER_POINTS = 50_000
+#: How many times more points each further share has that centres are settled on.
+SHARE_GROWTH = 8
 #: Most distances that a task holds at a time.
 BLOCK = 4_000_000
 
@@ -215,6 +218,27 @@ def settle(points: DataFrame, fits: dict[int, np.ndarray], sample: np.ndarray) -
     return dict(sorted(settled.items()))
 
 
+def settle_by_shares(points: DataFrame, fits: dict[int, np.ndarray], sample: np.ndarray) -> dict[int, np.ndarray]:
+    """:func:`settle`, begun on a share of the points that grows until it is all of them.
+
+    The more points a share has, the less its centres move when others join it, so
+    passes over all points stay few however many there are.
+    """
+    n, share = points.count(), 1
+    while n > BORDER_POINTS * SHARE_GROWTH * share:
+        share *= SHARE_GROWTH
+    while share > 1:
+        part = points.where(F.pmod(F.xxhash64(*points.columns), F.lit(share)) == 0).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            most = max(map(len, fits.values()))
+            if part.distinct().limit(most).count() == most:
+                fits = settle(part, fits, sample)
+        finally:
+            part.unpersist()
+        share //= SHARE_GROWTH
+    return settle(points, fits, sample)
+
+
 def fit_many(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42) -> dict[int, np.ndarray]:
     """k-means centres for each k, the best of ``starts`` by within-cluster sum of squares.
 
@@ -228,7 +252,7 @@ def fit_many(points: DataFrame, ks: list[int], starts: int = 10, seed: int = 42)
     tried = settled_starts(points.sparkSession, sample, ks, starts, seed)
     moved, spread = one_step(points, tried)
     best = {k: min(range(k * starts, (k + 1) * starts), key=lambda fit: (spread[fit], fit)) for k in ks}
-    return settle(points, {k: moved[fit] for k, fit in best.items()}, sample)
+    return settle_by_shares(points, {k: moved[fit] for k, fit in best.items()}, sample)
 
 
 # ---------------------------------------------------------------- silhouettes

@@ -49,6 +49,20 @@ def test_steps_near_borders_equal_steps_over_all_points(spark, monkeypatch):
     assert len(passes) < steps
 
 
+def test_passes_over_all_points_stay_few_as_points_grow(spark, monkeypatch):
+    monkeypatch.setattr(K, "BORDER_POINTS", 300)
+    monkeypatch.setattr(K, "SAMPLE_POINTS", 300)
+    x = np.random.default_rng(5).gamma(2, 1, (40_000, 2))
+    points = spark.createDataFrame(x.tolist(), "a double, b double").persist()
+    passes, steps_at_once = [], K.steps_at_once
+    monkeypatch.setattr(K, "steps_at_once", lambda rows, *args: passes.append(rows.count()) or steps_at_once(rows, *args))
+    centers = K.fit_many(points, [6])[6]
+    label = ((x[:, None] - centers[None]) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose(centers, np.stack([x[label == j].mean(axis=0) for j in range(6)]))
+    assert passes.count(40_000) <= 12
+    points.unpersist()
+
+
 def test_json_lines_are_stored_compressed(spark, tmp_path):
     records = spark.range(1000).selectExpr("id AS order_id", """'{"eval_set":"prior"}' AS record""")
     write_json_records(records, f"{tmp_path}/jsonl")
