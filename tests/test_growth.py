@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from shelfwise import tables
-from shelfwise.operators import catalog, ranking, tastes
+from shelfwise.operators import catalog, ranking, reorders, tastes
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
@@ -100,3 +101,19 @@ def test_few_steps_of_the_taste_vectors_see_all_customers(spark, monkeypatch):
     rows = tastes.taste_recommendations(facts, 3, seed=1)
     assert rows.where("kind = 'customer' AND size(recommended) = 3").count() == 4000
     assert 1 <= seen.count(4000) <= 5 < len(seen)
+
+
+def test_few_passes_over_all_rows_fit_every_reorder_model(spark, monkeypatch):
+    monkeypatch.setattr(reorders, "STARTING_ROWS", 1000)
+    seen, likelihood_sums = [], reorders.likelihood_sums
+    monkeypatch.setattr(reorders, "likelihood_sums", lambda rows, fits: seen.append(rows.count()) or likelihood_sums(rows, fits))
+    names = list(reorders.features())
+    rows = spark.range(20_000).select(
+        (F.col("id") / 5).cast("long").alias("user_id"), *[F.randn(i).alias(name) for i, name in enumerate(names)], F.rand(99).alias("luck")
+    )
+    label = (F.col("luck") < 1 / (1 + F.exp(1 - 2 * F.col(names[0]) + F.col(names[3])))).cast("double")
+    scored, model = reorders.predict_reorders(rows.withColumn("label", label).drop("luck").cache())
+    weights = model.stages[-1].coefficients.toArray()
+    assert np.allclose(weights, [2, 0, 0, -1] + [0] * (len(names) - 4), atol=0.15)
+    assert scored.where("probability BETWEEN 0 AND 1").count() == 20_000
+    assert 1 <= seen.count(20_000) <= 4
