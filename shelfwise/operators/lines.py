@@ -1,8 +1,9 @@
 """Order-line operators: stacking, enrichment, facts and baskets.
 
-A basket is the set of items of one order. Mining works on the long form
-``(order_id, item)`` wherever it can; the array form is built only where an
-operator needs the whole basket in one row (FP-growth input, exports).
+A basket is the set of items of one order, in one of two forms: long, with
+distinct ``(order_id, item)`` pairs, or one row per order with its sorted
+``items``. What is bought together is counted on the second form, since a
+basket's pairs are then found in its own row, without a join.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.session import stored
 from shelfwise.tables import by_order, clean_gap, distinct_lines
 
 
@@ -96,11 +98,28 @@ def baskets(lines: DataFrame, item_col: str = "product_id") -> DataFrame:
 
     ``item_col="aisle_id"`` on enriched lines gives aisle baskets.
     """
-    return (
-        basket_items(lines, item_col)
-        .groupBy("order_id")
-        .agg(F.array_sort(F.collect_list("item")).alias("items"))
-    )
+    dealt = by_order(lines.select("order_id", F.col(item_col).alias("item")))
+    return dealt.groupBy("order_id").agg(F.array_sort(F.collect_set("item")).alias("items"))
+
+
+def stored_baskets(baskets_or_items: DataFrame) -> DataFrame:
+    """``order_id`` and sorted, distinct ``items`` per basket, from either form, written once.
+
+    Compressed, a basket takes a few bytes an item, so that every count reads it
+    anew instead of shuffling lines or keeping them in memory.
+    """
+    if "items" not in baskets_or_items.columns:
+        return stored(baskets(baskets_or_items, "item"), "baskets")
+    order_id = F.col("order_id") if "order_id" in baskets_or_items.columns else F.lit(None).cast("bigint").alias("order_id")
+    items = F.array_sort(F.array_distinct("items")).alias("items")
+    return stored(baskets_or_items.select(order_id, items), "baskets")
+
+
+def each_with_later(rows: DataFrame, name: str) -> DataFrame:
+    """A row for each of a row's ``items``, as column ``name``; ``items`` keeps those after it."""
+    others = [c for c in rows.columns if c != "items"]
+    taken = rows.select(*others, "items", F.posexplode("items").alias("_at", name))
+    return taken.select(*others, name, F.expr("slice(items, _at + 2, size(items))").alias("items"))
 
 
 def named_baskets(order_lines: DataFrame, products: DataFrame, first: int | None = None) -> DataFrame:

@@ -12,10 +12,10 @@ before a threshold is applied, so ``(1/100) / (10/100)`` stays just below
 0.1 as it does in plain floating point.
 
 Itemsets are mined level by level (Agrawal and Srikant, VLDB 1994) with
-DataFrame joins and partial aggregates (see :func:`levelwise_itemsets`):
+partial aggregates over stored baskets (see :func:`levelwise_itemsets`):
 on the shop's baskets it beats MLlib's FP-growth (Li et al., RecSys 2008),
 which remains available as ``method="fpgrowth"``, and it spills like any
-join or aggregate instead of holding FP-trees in memory. A support
+aggregate instead of holding FP-trees in memory. A support
 threshold is first turned into the smallest basket count that meets it, so
 no rounding of ``min_support * N`` can drop an itemset exactly at the
 threshold; a cap on itemset length stops the levels early.
@@ -30,8 +30,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from shelfwise.operators.lines import join_by_item
-from shelfwise.session import reliable_checkpoint
+from shelfwise.operators.lines import each_with_later, join_by_item, stored_baskets
+from shelfwise.session import stored
 
 RULE_COLUMNS = ["antecedent", "consequent", "support", "confidence", "lift"]
 
@@ -66,66 +66,42 @@ def item_supports(items_long: DataFrame, n_baskets: int | None = None) -> DataFr
     )
 
 
-def levelwise_itemsets(items_long: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
+def levelwise_itemsets(baskets: DataFrame, min_count: int, max_length: int | None = None) -> DataFrame:
     """Frequent itemsets level by level (Apriori) as DataFrame operations.
 
-    ``items_long`` holds distinct ``(order_id, item)`` pairs. Level k keeps
+    ``baskets`` holds one row per basket with its distinct ``items``,
+    ascending; it is read several times and should be stored. Level k keeps
     the *occurrences* of frequent k-itemsets, one row per (basket, itemset)
-    with the items as k columns ``i1 < ... < ik``. Level k + 1 extends each
-    occurrence by a larger frequent item of the same basket (an equi-join
-    on ``order_id``) and counts the new itemsets with a partial aggregate
-    on fixed-width columns, so a popular itemset is counted map-side. The
-    occurrence tables stay partitioned by order, so baskets are shuffled
-    once; only the per-itemset counts move between levels.
-
-    Recovery: the occurrence tables and the final itemset table are
-    checkpointed to the session's checkpoint folder, so lineage stays short
-    and a lost executor costs at most one level; the small per-level counts
-    are only cached while the levels run.
+    with the itemset as k columns ``i1 < ... < ik`` and, in ``items``, the
+    basket's larger items. Level k + 1 takes each of these in turn, so
+    baskets are never joined or shuffled. Itemsets whose last k items are not
+    frequent are left out before the rest are counted with a partial
+    aggregate on fixed-width columns; only those counts move.
+
+    Recovery: the occurrences and the counts of every level are stored in the
+    session's output folder, so lineage stays short and a lost executor costs
+    at most one level. The frequent itemsets of a level are few, however many
+    baskets there are, and stored: Spark sees their size and broadcasts them.
     Returns ``(items, freq)`` with items sorted ascending.
     """
-    from pyspark import StorageLevel
-
-    pairs = items_long.select("order_id", "item").persist(StorageLevel.MEMORY_AND_DISK)
-    cached = [pairs]
-    try:
-        counts = pairs.groupBy("item").agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-        counts = counts.persist(StorageLevel.MEMORY_AND_DISK)
-        cached.append(counts)
-        lines = reliable_checkpoint(pairs.join(counts.select("item"), "item", "left_semi").repartition("order_id"))
-        occurrences = lines.select("order_id", F.col("item").alias("i1"))
-        results = [counts.select(F.array("item").alias("items"), "freq")]
-        k = 1
-        while max_length is None or k < max_length:
-            k += 1
-            cols = [f"i{j}" for j in range(1, k + 1)]
-            ext = lines.select("order_id", F.col("item").alias(cols[-1]))
-            candidates = occurrences.join(ext, "order_id").where(F.col(cols[-1]) > F.col(cols[-2]))
-            level = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("freq")).where(F.col("freq") >= min_count)
-            level = level.persist(StorageLevel.MEMORY_AND_DISK)
-            cached.append(level)
-            if level.isEmpty():
-                break
-            results.append(level.select(F.array(*cols).alias("items"), "freq"))
-            occurrences = reliable_checkpoint(candidates.join(level.select(*cols), cols, "left_semi"))
-        out = results[0]
-        for level in results[1:]:
-            out = out.unionByName(level)
-        return reliable_checkpoint(out)
-    finally:
-        for df in cached:
-            df.unpersist()
-
-
-def as_items_long(baskets_or_items: DataFrame) -> DataFrame:
-    """Long-form baskets ``(order_id, item)`` from either form.
-
-    Long-form input must already hold distinct pairs (as
-    :func:`shelfwise.operators.lines.basket_items` makes them).
-    """
-    if "items" in baskets_or_items.columns:
-        return baskets_or_items.select("order_id", F.explode(F.array_distinct("items")).alias("item"))
-    return baskets_or_items.select("order_id", "item")
+    cols, results = ["i1"], []
+    candidates = each_with_later(baskets.select("items"), "i1")
+    while True:
+        counts = candidates.groupBy(*cols).agg(F.count(F.lit(1)).alias("freq"))
+        level = stored(counts.where(F.col("freq") >= min_count), "itemsets")
+        results.append(level.select(F.array(*cols).alias("items"), "freq"))
+        if len(cols) == max_length or level.isEmpty():
+            break
+        occurrences = candidates.where(F.size("items") > 0).join(level.select(*cols), cols, "left_semi")
+        if len(cols) > 1:
+            occurrences = stored(occurrences, "occurrences")
+        cols = [*cols, f"i{len(cols) + 1}"]
+        candidates = each_with_later(occurrences, cols[-1]).join(level.drop("freq").toDF(*cols[1:]), cols[1:], "left_semi")
+        candidates = candidates.select(*cols, "items")
+    out = results[0]
+    for level in results[1:]:
+        out = out.unionByName(level)
+    return stored(out, "itemsets")
 
 
 def frequent_itemsets(
@@ -140,31 +116,30 @@ def frequent_itemsets(
     ``baskets`` is either one row per basket (``order_id``, ``items``) or the
     long form, distinct ``(order_id, item)`` pairs. ``items`` of the result
     are sorted ascending; ``max_length`` of ``None`` or 0 means no cap.
-    ``method`` is ``"levelwise"`` (DataFrame joins and aggregates, see
+    ``method`` is ``"levelwise"`` (DataFrame aggregates, see
     :func:`levelwise_itemsets`) or ``"fpgrowth"`` (MLlib's parallel
     FP-growth). The support threshold is first turned into the smallest
     basket count that meets it in doubles.
     """
     if min_support <= 0:
         raise ValueError("min_support must be positive")
-    array_input = "items" in baskets.columns
+    source = stored_baskets(baskets)
     if n_baskets is None:
-        n_baskets = baskets.count() if array_input else baskets.select("order_id").distinct().count()
+        n_baskets = source.count()
     if n_baskets == 0:
         return baskets.sparkSession.createDataFrame([], "items array<bigint>, freq bigint, support double")
     min_count = min_count_for_support(n_baskets, min_support)
     cap = max_length if max_length else None
     if method == "fpgrowth":
-        source = baskets if array_input else baskets.groupBy("order_id").agg(F.collect_set("item").alias("items"))
         model = FPGrowth(itemsCol="items", minSupport=(min_count - 0.5) / n_baskets, minConfidence=1.0).fit(
-            source.select(F.array_distinct("items").alias("items"))
+            source.select("items")
         )
         out = model.freqItemsets.where(F.col("freq") >= min_count)
         if cap is not None:
             out = out.where(F.size("items") <= cap)
         out = out.select(F.array_sort("items").alias("items"), "freq")
     elif method == "levelwise":
-        out = levelwise_itemsets(as_items_long(baskets), min_count, cap)
+        out = levelwise_itemsets(source, min_count, cap)
     else:
         raise ValueError(f"unknown method {method!r}")
     return out.select(

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise import tables
-from shelfwise.operators import catalog, ranking, reorders, tastes
+from shelfwise.operators import catalog, mining, ranking, reorders, tastes
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.sources.files import write_json_records
@@ -117,3 +117,17 @@ def test_few_passes_over_all_rows_fit_every_reorder_model(spark, monkeypatch):
     assert np.allclose(weights, [2, 0, 0, -1] + [0] * (len(names) - 4), atol=0.15)
     assert scored.where("probability BETWEEN 0 AND 1").count() == 20_000
     assert 1 <= seen.count(20_000) <= 4
+
+
+def growing_baskets(spark):
+    """2,000 baskets of the products 1 to 3, 4 or 5."""
+    return spark.range(2000).selectExpr("id AS order_id", "explode(sequence(1L, 3L + id % 3)) AS item")
+
+
+def test_itemsets_are_found_without_shuffling_baskets(spark, monkeypatch):
+    plans, stored = [], mining.stored
+    monkeypatch.setattr(mining, "stored", lambda df, purpose: plans.append((purpose, df._jdf.queryExecution().executedPlan().toString())) or stored(df, purpose))
+    found = {tuple(r["items"]): r["freq"] for r in mining.frequent_itemsets(growing_baskets(spark), 0.5).collect()}
+    assert len(found) == 15 and found[(1, 2, 3)] == 2000 and found[(1, 2, 3, 4)] == 1333
+    occurrences = [plan for purpose, plan in plans if purpose == "occurrences"]
+    assert occurrences and not any("Exchange hashpartitioning" in plan for plan in occurrences)
