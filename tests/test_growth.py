@@ -9,6 +9,7 @@ from shelfwise import tables
 from shelfwise.operators import catalog, mining, ranking, reorders, tastes
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
+from shelfwise.plans.recommend import multi_item_rules
 from shelfwise.sources.files import write_json_records
 
 
@@ -131,3 +132,11 @@ def test_itemsets_are_found_without_shuffling_baskets(spark, monkeypatch):
     assert len(found) == 15 and found[(1, 2, 3)] == 2000 and found[(1, 2, 3, 4)] == 1333
     occurrences = [plan for purpose, plan in plans if purpose == "occurrences"]
     assert occurrences and not any("Exchange hashpartitioning" in plan for plan in occurrences)
+
+
+def test_rules_read_baskets_that_are_grouped_once(spark, monkeypatch):
+    grouped, stored = [], L.stored
+    monkeypatch.setattr(L, "stored", lambda df, purpose: grouped.append(purpose) or stored(df, purpose))
+    baskets = L.baskets(growing_baskets(spark), "item")
+    assert multi_item_rules(baskets, 0.5, 0.01).where("size(items) = 4").count() == 15
+    assert grouped == ["baskets"]
