@@ -13,6 +13,9 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shelfwise.operators.lines import each_with_later, stored_baskets
+from shelfwise.session import stored
+
 
 class BasketCounts(NamedTuple):
     """``baskets`` (one row, ``n``), ``singles`` (``item, n``) and ``pairs`` (``first < second, n``)."""
@@ -22,21 +25,25 @@ class BasketCounts(NamedTuple):
     pairs: DataFrame
 
 
-def count_baskets(items: DataFrame, min_share: float | None = None) -> BasketCounts:
-    """Counts over long-form baskets, distinct ``(order_id, item)`` pairs.
+def count_baskets(baskets: DataFrame, min_share: float | None = None) -> BasketCounts:
+    """Counts over baskets: distinct ``(order_id, item)`` pairs, or stored baskets with their sorted ``items``.
 
     With ``min_share``, pairs of items that are in a smaller share of the baskets
     are not counted, which saves most of the work where no edge could use them.
     """
-    baskets = items.agg(F.count_distinct("order_id").alias("n"))
-    singles = items.groupBy("item").agg(F.count(F.lit(1)).alias("n"))
-    if min_share is not None:
-        n = baskets.first()["n"]
-        items = items.join(singles.where(at_least(F.col("n"), min_share, F.lit(n))).select("item"), "item", "left_semi")
-    first = items.select("order_id", F.col("item").alias("first"))
-    second = items.select("order_id", F.col("item").alias("second"))
-    pairs = first.join(second, "order_id").where("first < second").groupBy("first", "second").agg(F.count(F.lit(1)).alias("n"))
-    return BasketCounts(baskets, singles, pairs)
+    if "items" not in baskets.columns:
+        baskets = stored_baskets(baskets)
+    total = baskets.agg(F.count("order_id").alias("n"))
+    singles = baskets.select(F.explode("items").alias("item")).groupBy("item").agg(F.count(F.lit(1)).alias("n"))
+    first = each_with_later(baskets.select("items"), "first")
+    if min_share is None:
+        pairs = each_with_later(first, "second")
+    else:
+        singles = stored(singles, "singles")
+        frequent = singles.where(at_least(F.col("n"), min_share, F.lit(total.first()["n"]))).select("item")
+        first = first.join(frequent.toDF("first"), "first", "left_semi")
+        pairs = each_with_later(first, "second").join(frequent.toDF("second"), "second", "left_semi")
+    return BasketCounts(total, singles, pairs.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")))
 
 
 def add_counts(old: BasketCounts, new: BasketCounts) -> BasketCounts:

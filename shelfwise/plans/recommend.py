@@ -20,10 +20,10 @@ from shelfwise.operators.tastes import taste_recommendations
 from shelfwise.plans import segments as PS
 from shelfwise.plans.mining import itemset_ctes
 from shelfwise.plans.segments import READ_USER_SEGMENTS_SQL, SEGMENT_BESTSELLERS_SQL, TOP_PRODUCTS_SQL
-from shelfwise.session import fresh_folder, output_root, reliable_checkpoint
+from shelfwise.session import fresh_folder, output_root, stored
 from shelfwise.sources import files as Files
 from shelfwise.sources import model_store as Store
-from shelfwise.tables import ShopTables, line_parts, table_path
+from shelfwise.tables import ShopTables, by_order, line_parts, table_path
 
 # Thresholds of the basket completion job (all lines, multi-item itemsets).
 COMPLETION_MIN_SUPPORT = 0.0005
@@ -124,22 +124,24 @@ def update_item_to_item(spark: SparkSession, store: str, new_items: DataFrame) -
     """Take a batch of new orders into the stored counts and return the new table of edges.
 
     ``store`` keeps the counts of all orders taken in so far, and ``new_items`` has
-    the distinct ``(order_id, item)`` pairs of orders that are not among them. Old
-    orders are not read. The store notes the batch by its content: taken in
+    the baskets of orders that are not among them, as distinct ``(order_id, item)``
+    pairs or as stored baskets with their sorted ``items``. Old orders are not read. The store notes the batch by its content: taken in
     again, it changes nothing.
     """
     params = {"min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
     content = F.sum(F.xxhash64("order_id", "item").cast("decimal(38,0)")).cast("string")
-    batch = new_items.agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(content, F.lit("")).alias("content"))
+    baskets = new_items if "items" in new_items.columns else L.stored_baskets(new_items)
+    lines = baskets.select("order_id", F.explode("items").alias("item"))
+    batch = lines.agg(F.count(F.lit(1)).alias("n_lines"), F.coalesce(content, F.lit("")).alias("content"))
     batch = spark.createDataFrame(batch.collect(), batch.schema)
-    stored = {name: Store.load_version(spark, store, params, name) for name in [*P.BasketCounts._fields, "batches", "edges"]}
-    counts, batches = P.count_baskets(new_items), batch
-    if stored["batches"] is not None:
-        if not stored["batches"].intersect(batch).isEmpty():
-            return stored["edges"]
-        counts = P.add_counts(P.BasketCounts(*[stored[name] for name in P.BasketCounts._fields]), counts)
-        batches = stored["batches"].unionByName(batch)
-    counts = P.BasketCounts(*[reliable_checkpoint(table) for table in counts])
+    known = {name: Store.load_version(spark, store, params, name) for name in [*P.BasketCounts._fields, "batches", "edges"]}
+    counts, batches = P.count_baskets(baskets), batch
+    if known["batches"] is not None:
+        if not known["batches"].intersect(batch).isEmpty():
+            return known["edges"]
+        counts = P.add_counts(P.BasketCounts(*[known[name] for name in P.BasketCounts._fields]), counts)
+        batches = known["batches"].unionByName(batch)
+    counts = P.BasketCounts(*[stored(table, "counts") for table in counts])
     edges = P.pair_edges(counts, PAIR_MIN_SUPPORT, PAIR_MIN_CONFIDENCE)
     return Store.save_bundle(spark, store, params, {**counts._asdict(), "batches": batches, "edges": edges})["edges"]
 
@@ -147,11 +149,16 @@ def update_item_to_item(spark: SparkSession, store: str, new_items: DataFrame) -
 def item_to_item_update_job(spark: SparkSession, base_dir: str) -> DataFrame:
     """The item-to-item table before and after the train orders come in, edge by edge."""
     t = ShopTables(spark, base_dir)
-    known = L.basket_items(t.order_lines.join(F.broadcast(t.products.select("product_id")), "product_id", "left_semi"))
-    new = t.order_lines.where("eval_set = 'train'").select("order_id").distinct()
+    catalog = t.products.select("product_id", F.col("product_id").alias("item"))
+    lines = t.order_lines.join(F.broadcast(catalog), "product_id", "left")
+    lines = by_order(lines.select("order_id", "item", (F.col("eval_set") == "train").alias("is_train")))
+    orders = lines.groupBy("order_id").agg(
+        F.array_sort(F.collect_set("item")).alias("items"), F.coalesce(F.bool_or("is_train"), F.lit(False)).alias("is_new")
+    )
+    orders = stored(orders.where(F.size("items") > 0), "baskets")
     store = fresh_folder(spark, "item_to_item_counts")
-    old_edges = update_item_to_item(spark, store, known.join(new, "order_id", "left_anti"))
-    new_edges = update_item_to_item(spark, store, known.join(new, "order_id", "left_semi"))
+    old_edges = update_item_to_item(spark, store, orders.where(~F.col("is_new")))
+    new_edges = update_item_to_item(spark, store, orders.where("is_new"))
     pair = ["item", "related_item"]
     return old_edges.withColumnRenamed("confidence", "old_confidence").join(
         new_edges.withColumnRenamed("confidence", "new_confidence"), pair, "full"
@@ -276,9 +283,9 @@ def user_segmentation_job(spark: SparkSession, base_dir: str) -> DataFrame:
     segmented = S.segment_users(PS.features_of(t), k=PS.SEGMENTS, seed=PS.SEED)
     folder = fresh_folder(spark, "user_segmentation")
     segmented.write.mode("errorifexists").parquet(f"{folder}/features")
-    stored = spark.read.parquet(f"{folder}/features")
-    Files.write_user_segments_file(stored.select("user_id", "cluster"), f"{folder}/user_clusters_csv")
-    return stored
+    written = spark.read.parquet(f"{folder}/features")
+    Files.write_user_segments_file(written.select("user_id", "cluster"), f"{folder}/user_clusters_csv")
+    return written
 
 
 def segment_model_bundle(spark: SparkSession, base_dir: str) -> DataFrame:

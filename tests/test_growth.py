@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from shelfwise import tables
-from shelfwise.operators import catalog, mining, ranking, reorders, tastes
+from shelfwise.operators import catalog, mining, pair_counts, ranking, reorders, tastes
 from shelfwise.operators import cluster_choice as K
 from shelfwise.operators import lines as L
 from shelfwise.plans.recommend import multi_item_rules
@@ -140,3 +140,10 @@ def test_rules_read_baskets_that_are_grouped_once(spark, monkeypatch):
     baskets = L.baskets(growing_baskets(spark), "item")
     assert multi_item_rules(baskets, 0.5, 0.01).where("size(items) = 4").count() == 15
     assert grouped == ["baskets"]
+
+
+def test_pairs_are_counted_within_their_basket(spark):
+    pairs = pair_counts.count_baskets(growing_baskets(spark)).pairs
+    assert {(r["first"], r["second"]): r["n"] for r in pairs.collect()}[(3, 5)] == 666
+    assert pairs.count() == 10
+    assert "Join" not in pairs._jdf.queryExecution().executedPlan().toString()
