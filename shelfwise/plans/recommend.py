@@ -125,8 +125,8 @@ def update_item_to_item(spark: SparkSession, store: str, new_items: DataFrame) -
 
     ``store`` keeps the counts of all orders taken in so far, and ``new_items`` has
     the baskets of orders that are not among them, as distinct ``(order_id, item)``
-    pairs or as stored baskets with their sorted ``items``. Old orders are not read. The store notes the batch by its content: taken in
-    again, it changes nothing.
+    pairs or as stored baskets with their sorted ``items``. Old orders are not read.
+    The store notes the batch by its content: taken in again, it changes nothing.
     """
     params = {"min_support": PAIR_MIN_SUPPORT, "min_confidence": PAIR_MIN_CONFIDENCE}
     content = F.sum(F.xxhash64("order_id", "item").cast("decimal(38,0)")).cast("string")
