@@ -22,6 +22,7 @@ SHOP_TABLES = [
     "cluster_exports",
     "basket_file",
 ]
+CORPUS_TABLES = ["documents", "labels"]
 
 
 @pytest.fixture(scope="session")
@@ -63,7 +64,7 @@ def small_dir(data_root):
 
 def run_duckdb(base_dir: str, sql: str):
     con = duckdb.connect()
-    for t in SHOP_TABLES:
+    for t in [*SHOP_TABLES, *CORPUS_TABLES]:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
